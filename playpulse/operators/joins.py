@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
+
+    Counting reads only as many rows as the limit plus one, so the check stays
+    cheap even when the side turns out to be large; a large side then goes
+    through an ordinary shuffle join.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df

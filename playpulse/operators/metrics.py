@@ -93,3 +93,32 @@ def hourly_rollup(rows: DataFrame) -> DataFrame:
 
 
 __all__ = ["METRICS_KEY", "metric_rows", "window_metrics", "with_watermark", "fill_keys"]
+
+
+def late_rows_by_arrival(decoded: DataFrame, unit: str = "minute", delay_seconds: int = 5) -> DataFrame:
+    """Rows a streaming metrics job drops as late when input arrives in broker-time units.
+
+    The watermark in force for a unit is the largest event time among all
+    decoded rows of earlier units minus the delay.  A metrics row is dropped
+    when its window already ended at or before that watermark.  The running
+    maximum is taken over per-unit maxima, whose number follows the broker
+    time span rather than the data volume.
+    """
+    from pyspark.sql import Window
+
+    from playpulse.operators.joins import small_side
+
+    arrival = F.date_trunc(unit, "kafka_ts")
+    per_unit = decoded.groupBy(arrival.alias("unit")).agg(F.max("event_timestamp").alias("mx"))
+    earlier = Window.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_unit.select(
+        "unit",
+        (F.max("mx").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("wm"),
+    )
+    rows = metric_rows(decoded).select(
+        arrival.alias("unit"), F.window("event_timestamp", WINDOW).alias("w")
+    )
+    late = rows.join(small_side(marks), "unit").where(F.col("w.end") <= F.col("wm"))
+    return late.groupBy(F.col("w.start").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("dropped_rows")
+    )

@@ -8,7 +8,7 @@ always done; ``exact=True`` reads the text straight as a decimal instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.functions.columns import (
@@ -24,29 +24,46 @@ from playpulse.functions.columns import (
 from playpulse.schemas import MONEY, REVENUE_KEY
 
 
-def purchases(decoded: DataFrame, exact: bool = False) -> DataFrame:
-    """Purchase events with ``revenue_usd`` text, ``item_id``, ``currency`` and ``amount``.
-
-    The cheap name test runs first; the parameters are parsed once per
-    remaining row.
-    """
-    named = decoded.where(
+def is_purchase_event() -> Column:
+    """Named exactly ``purchase``, with user and platform present and a time after the cutoff."""
+    return (
         (F.col("event_name") == F.lit("purchase"))
         & present("user_id")
         & present("platform")
         & (F.col("event_timestamp") > cutoff())
     )
-    doc = parse_json_doc("event_params")
-    with_doc = named.withColumn("_params", doc)
+
+
+def tag_purchases(decoded: DataFrame, exact: bool = False) -> DataFrame:
+    """Add ``revenue_usd``, ``item_id``, ``currency``, ``amount`` and ``is_purchase``.
+
+    The parameters are parsed only on rows that pass the cheap name test; the
+    rest get NULLs and ``is_purchase`` false.
+    """
+    named = is_purchase_event()
+    doc = F.when(named, parse_json_doc("event_params"))
+    with_doc = decoded.withColumn("_params", doc)
     value_text = json_scalar_text(F.col("_params"), "$.value")
-    extracted = with_doc.select(
-        *[c for c in named.columns],
+    tagged = with_doc.select(
+        *decoded.columns,
         value_text.alias("revenue_usd"),
         json_scalar_text(F.col("_params"), "$.item_id").alias("item_id"),
         json_string(F.col("_params"), "$.currency").alias("currency"),
-    ).where(F.col("revenue_usd").isNotNull())
+    )
+    is_purchase = F.coalesce(named & F.col("revenue_usd").isNotNull(), F.lit(False))
     amount = exact_amount("revenue_usd") if exact else truncated_amount("revenue_usd")
-    return extracted.withColumn("amount", amount)
+    return tagged.withColumn("is_purchase", is_purchase).withColumn(
+        "amount", F.when(F.col("is_purchase"), amount)
+    )
+
+
+def purchases(decoded: DataFrame, exact: bool = False) -> DataFrame:
+    """Purchase events with ``revenue_usd`` text, ``item_id``, ``currency`` and ``amount``.
+
+    The cheap name test runs first, so the parameters are parsed only for
+    purchase events.
+    """
+    return tag_purchases(decoded.where(is_purchase_event()), exact).where(F.col("is_purchase"))
 
 
 def published_purchases(decoded: DataFrame) -> DataFrame:
