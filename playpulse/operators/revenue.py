@@ -79,9 +79,10 @@ def published_purchases(decoded: DataFrame) -> DataFrame:
     )
 
 
-def revenue_deltas(purchase_rows: DataFrame) -> DataFrame:
+def revenue_deltas(purchase_rows: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One table row per purchase: NULL text as '', the amount and a count of 1."""
     return purchase_rows.select(
+        *(carry or []),
         F.coalesce("user_id", F.lit("")).alias("user_id"),
         F.coalesce("username", F.lit("")).alias("username"),
         F.coalesce("country", F.lit("")).alias("country"),

@@ -46,7 +46,7 @@ class TableSpec:
     name: str
     schema: T.StructType
     merge: str  # append | latest | sum
-    partition_column: str
+    partition_column: str | None
     partition_expr: str | None  # derived partition column, or None when it is a table column
     sort_columns: list[str]
     key: list[str] = field(default_factory=list)
@@ -78,6 +78,21 @@ PLAYER_REVENUE = TableSpec(
     ["user_id", "platform"],
     REVENUE_KEY,
 )
+RUNNING_REVENUE = TableSpec(
+    "running_revenue",
+    T.StructType(
+        [
+            T.StructField("user_id", T.StringType()),
+            T.StructField("total_revenue_usd", REVENUE_SCHEMA["total_revenue_usd"].dataType),
+            T.StructField("purchase_count", T.LongType()),
+        ]
+    ),
+    "latest",
+    None,
+    None,
+    ["user_id"],
+    ["user_id"],
+)
 DEAD_LETTER_EVENTS = TableSpec(
     "dead_letter_events",
     DEAD_LETTER_SCHEMA,
@@ -87,7 +102,11 @@ DEAD_LETTER_EVENTS = TableSpec(
     ["received_at"],
 )
 
-SPECS = {s.name: s for s in (RAW_EVENTS, SESSION_METRICS, PLAYER_REVENUE, DEAD_LETTER_EVENTS)}
+SPECS = {
+    s.name: s
+    for s in (RAW_EVENTS, SESSION_METRICS, PLAYER_REVENUE, DEAD_LETTER_EVENTS, RUNNING_REVENUE)
+}
+STORED_TABLES = ["raw_events", "session_metrics", "player_revenue", "dead_letter_events"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -139,14 +158,14 @@ class BatchTable:
         No shuffle: every task sorts its own rows by partition column and key,
         which is the order the partitioned writer needs anyway.
         """
-        out = self._stored_form(df).sortWithinPartitions(
-            self.spec.partition_column, *self.spec.sort_columns
-        )
-        (
-            out.write.mode("overwrite")
-            .partitionBy(self.spec.partition_column)
-            .parquet(f"{self.root}/batch_id={int(batch_id)}")
-        )
+        self._write(self._stored_form(df), f"{self.root}/batch_id={int(batch_id)}")
+
+    def _write(self, out: DataFrame, path: str) -> None:
+        order = [self.spec.partition_column] if self.spec.partition_column else []
+        writer = out.sortWithinPartitions(*order, *self.spec.sort_columns).write.mode("overwrite")
+        if self.spec.partition_column:
+            writer = writer.partitionBy(self.spec.partition_column)
+        writer.parquet(path)
 
     # -- reading ---------------------------------------------------------
     def _committed(self, prefix: str, parent: str) -> list[tuple[int, str]]:
@@ -230,8 +249,10 @@ class BatchTable:
         names = [f.name for f in self.spec.schema.fields]
         if self.spec.merge == "append":
             return rows.select(*names)
-        if self.spec.merge == "latest":
+        if self.spec.merge == "latest" and self.spec.name == "session_metrics":
             return latest_per_key(rows)
+        if self.spec.merge == "latest":
+            return latest_by_batch(rows, self.spec.key, names)
         if self.spec.merge == "sum":
             # An empty country partition value reads back as NULL; it was ''.
             fixed = rows.withColumn("country", F.coalesce(F.col("country"), F.lit("")))
@@ -248,11 +269,8 @@ class BatchTable:
         snapshot = self.latest_snapshot()
         upto = max(committed + ([snapshot[0]] if snapshot else []), default=-1)
         merged = self.read()
-        out = self._stored_form(merged).sortWithinPartitions(
-            self.spec.partition_column, *self.spec.sort_columns
-        )
         path = f"{self.root}/snapshot/upto={upto}"
-        out.write.mode("overwrite").partitionBy(self.spec.partition_column).parquet(path)
+        self._write(self._stored_form(merged), path)
         names = [f.name for f in self.spec.schema.fields]
         snap = self._read_folder(path).select(*names)
         if self.spec.name == "player_revenue":
@@ -260,6 +278,15 @@ class BatchTable:
         return snap
 
 
+def latest_by_batch(rows: DataFrame, key: list[str], names: list[str]) -> DataFrame:
+    """Per key, the row written by the latest batch."""
+    values = [c for c in names if c not in key]
+    picked = rows.groupBy(*key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("r")
+    )
+    return picked.select(*key, *[F.col(f"r.{c}").alias(c) for c in values])
+
+
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """Per metrics key, the row from the latest batch; ties to the greatest measures."""
     order = F.struct(F.col("batch_id"), *[F.col(c) for c in METRICS_MEASURES])
@@ -275,17 +302,20 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def raw_load(valid: DataFrame, keep_profile: bool = False) -> DataFrame:
+def raw_load(valid: DataFrame, keep_profile: bool = False, carry: list[str] | None = None) -> DataFrame:
     """Stored raw event rows: time to the second, level wrapped, NULL text as ''.
 
     Username and device model are not sent by the raw-events job, so they are
-    stored empty unless ``keep_profile`` carries them through.
+    stored empty unless ``keep_profile`` carries them through.  ``carry``
+    names input columns to keep in front (such as the record position).
     """
+    carry = carry or []
     def text(c: str):
         return F.coalesce(F.col(c), F.lit(""))
 
     ts = F.date_trunc("second", "event_timestamp")
     return valid.select(
+        *carry,
         ts.alias("event_timestamp"),
         F.to_date(ts).alias("event_date"),
         text("event_name").alias("event_name"),
@@ -298,7 +328,7 @@ def raw_load(valid: DataFrame, keep_profile: bool = False) -> DataFrame:
         wrap_uint16("level").alias("level"),
         (text("device_model") if keep_profile else F.lit("")).alias("device_model"),
         text("event_params").alias("event_params"),
-    ).select(*RAW_EVENTS_COLUMNS)
+    ).select(*carry, *RAW_EVENTS_COLUMNS)
 
 
 def table(spark: SparkSession, root: str, name: str, owner: str | None = None) -> BatchTable:
@@ -307,5 +337,5 @@ def table(spark: SparkSession, root: str, name: str, owner: str | None = None) -
 
 def register_views(spark: SparkSession, root: str) -> None:
     """Expose the four tables by name for ad hoc SQL; missing tables read as empty."""
-    for name in SPECS:
+    for name in STORED_TABLES:
         table(spark, root, name).read().createOrReplaceTempView(name)

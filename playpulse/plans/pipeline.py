@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playpulse.functions.columns import parse_event_time
-from playpulse.operators import metrics, quality, reports, revenue, tables
+from pyspark.sql import functions as F
+
+from playpulse.operators import broker, metrics, quality, reports, revenue, tables
 from playpulse.plans import inputs
 from playpulse.schemas import PROCESSED_RAW_SCHEMA, RAW_EVENTS_COLUMNS
 from playpulse.session import run_folder
 from playpulse.sources import topics
-from playpulse.sources.messages import decoded_events
+from playpulse.sources.messages import decode_messages, decoded_events, stream_landed
+from playpulse.streaming import jobs
 
 
 def decode_game_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +38,11 @@ def purchase_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.published_purchases(inputs.decoded(spark, tables_dir))
 
 
+def streams_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    jobs.prepare_streaming(spark)
+    return stream_landed(spark, tables_dir)
+
+
 def _write_and_read(spark: SparkSession, name: str, rows: DataFrame, job: str) -> DataFrame:
     root = run_folder(spark, job)
     table = tables.table(spark, root, name, owner=f"{root}/batch")
@@ -177,4 +185,47 @@ def replay_idempotent_revenue(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.read()
 
 
-__all__ = ["RAW_EVENTS_COLUMNS"]
+def metrics_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the metrics job into session_metrics, then compact its batches into one snapshot."""
+    root = run_folder(spark, "metrics_compaction")
+    errors = jobs.fanout(streams_source(spark, tables_dir), root, names=["session_metrics"])
+    if errors["session_metrics"]:
+        raise RuntimeError(errors["session_metrics"])
+    return tables.table(spark, root, "session_metrics").compact()
+
+
+def revenue_table_compaction(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """Write purchase partial sums as several batches (split by topic partition), then compact."""
+    root = run_folder(spark, "revenue_compaction")
+    table = tables.table(spark, root, "player_revenue", owner=f"{root}/batch")
+    deltas = revenue.revenue_deltas(
+        revenue.purchases(decode_messages(inputs.messages(spark, tables_dir))), carry=["kafka_partition"]
+    )
+    for batch_id in range(batches):
+        part = deltas.where(F.pmod(F.col("kafka_partition"), F.lit(batches)) == batch_id)
+        table.write_batch(revenue.rollup(part.drop("kafka_partition")), batch_id)
+    return table.compact()
+
+
+RESUME_GROUP = "telemetry-raw"
+
+
+def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = RESUME_GROUP) -> DataFrame:
+    """Load the records after the group's committed offsets into raw_events, then commit.
+
+    Returns the loaded rows with their partition and offset.
+    """
+    root = run_folder(spark, "resume_from_commits")
+    messages = inputs.messages(spark, tables_dir)
+    commits = inputs.load(spark, tables_dir, "offset_commits")
+    pending = broker.unread_records(messages, broker.resume_positions(commits, messages, group_id))
+    position = ["kafka_partition", "kafka_offset"]
+    valid = quality.valid_events(decode_messages(pending, ["topic", *position, "kafka_ts"]))
+    loaded = tables.raw_load(valid, carry=["topic", *position])
+    out = f"{root}/loaded"
+    loaded.write.mode("overwrite").parquet(out)
+    stored = spark.read.parquet(out)
+    raw = tables.table(spark, root, "raw_events", owner=f"{root}/resume")
+    raw.write_batch(stored.drop("topic", *position), 0)
+    broker.next_commits(stored, group_id).write.mode("append").parquet(f"{root}/offset_commits")
+    return stored.drop("topic")

@@ -41,6 +41,15 @@ def stream_messages(spark: SparkSession, directory: str, files_per_trigger: int
     return reader.parquet(directory)
 
 
+def stream_landed(spark: SparkSession, tables_dir: str, name: str = "game_messages") -> DataFrame:
+    """The landed topic file inside a tables folder, read as a file stream in place."""
+    return (
+        spark.readStream.schema(MESSAGE_SCHEMA)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(tables_dir)
+    )
+
+
 def stream_kafka(spark: SparkSession, brokers: str, topic: str = "game_events") -> DataFrame:
     """The live topic read from the earliest offset, in the record layout used here.
 
@@ -64,22 +73,21 @@ def stream_kafka(spark: SparkSession, brokers: str, topic: str = "game_events")
     )
 
 
-def land_for_replay(messages: DataFrame, directory: str, slices: int = 1) -> list[str]:
-    """Write broker records as time-ordered slices that a file stream replays in order.
+def land_for_replay(messages: DataFrame, directory: str, slices: int = 1) -> None:
+    """Append broker records to a folder as time-ordered slices a file stream replays in order.
 
     Slice ``k`` holds the records whose broker time falls in the ``k``-th equal
-    span between the first and last broker time.  Each slice is its own write,
-    so a file stream with ``maxFilesPerTrigger`` reads the slices in broker-time
-    order.  Returns the slice directories.
+    span between the first and last broker time.  Each slice is its own
+    append, so a file stream with ``maxFilesPerTrigger`` reads the slices in
+    broker-time order.  Appending more records later lets a stopped stream
+    resume on them.
     """
-    bounds = messages.agg(
-        F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi")
-    ).first()
-    paths = []
-    if bounds is None or bounds["lo"] is None or slices <= 1:
-        path = f"{directory}/slice=00000"
-        messages.write.mode("overwrite").parquet(path)
-        return [path]
+    if slices <= 1:
+        messages.write.mode("append").parquet(directory)
+        return
+    bounds = messages.agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return
     lo = F.lit(bounds["lo"]).cast("timestamp")
     span = max((bounds["hi"] - bounds["lo"]).total_seconds(), 1e-6)
     position = F.least(
@@ -88,10 +96,7 @@ def land_for_replay(messages: DataFrame, directory: str, slices: int = 1) -> lis
     )
     tagged = messages.withColumn("_slice", position.cast("int"))
     for k in range(slices):
-        path = f"{directory}/slice={k:05d}"
-        tagged.where(F.col("_slice") == k).drop("_slice").write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return paths
+        tagged.where(F.col("_slice") == k).drop("_slice").write.mode("append").parquet(directory)
 
 
 def parse_messages(messages: DataFrame, keep: list[str] | None = None, keep_undecodable: bool = False) -> DataFrame:
