@@ -27,6 +27,10 @@ JSON_OPTIONS = {
 
 RECORD_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts"]
 
+# A JSON object starts with '{' after optional JSON whitespace.  The JSON
+# reader alone would take an empty or blank message for an empty object.
+OBJECT_START = r"^[ \t\r\n]*\{"
+
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The landed topic as a batch DataFrame with the declared record schema."""
@@ -112,7 +116,7 @@ def parse_messages(messages: DataFrame, keep: list[str] | None = None, keep_unde
     source = messages if keep_undecodable else messages.where(F.col("value").isNotNull())
     parsed = source.select(
         *keep,
-        F.col("value").isNotNull().alias("_has_value"),
+        F.coalesce(F.col("value").rlike(OBJECT_START), F.lit(False)).alias("_has_value"),
         F.inline_outer(F.array(F.from_json("value", EVENT_TEXT_SCHEMA, JSON_OPTIONS))),
     )
     decodable = F.col("_has_value") & F.col(CORRUPT_COLUMN).isNull()
