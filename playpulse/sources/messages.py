@@ -34,7 +34,20 @@ OBJECT_START = r"^[ \t\r\n]*\{"
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The landed topic as a batch DataFrame with the declared record schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Spread records over all cores when the scan yields fewer splits than cores.
+
+    Decoding JSON is the expensive step; a file with a single row group would
+    otherwise be decoded by one task.  A large input already has more splits
+    than cores and is left as it is, so this never adds a shuffle at scale.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "kafka_partition", "kafka_offset")
 
 
 def stream_messages(spark: SparkSession, directory: str, files_per_trigger: int | None = None) -> DataFrame:
