@@ -90,7 +90,7 @@ def stream_kafka(spark: SparkSession, brokers: str, topic: str = "game_events")
     )
 
 
-def land_for_replay(messages: DataFrame, directory: str, slices: int = 1) -> None:
+def land_for_replay(messages: DataFrame, directory: str, slices: int = 1, exact_order: bool = False) -> None:
     """Append broker records to a folder as time-ordered slices a file stream replays in order.
 
     Slice ``k`` holds the records whose broker time falls in the ``k``-th equal
@@ -98,9 +98,20 @@ def land_for_replay(messages: DataFrame, directory: str, slices: int = 1) -> Non
     append, so a file stream with ``maxFilesPerTrigger`` reads the slices in
     broker-time order.  Appending more records later lets a stopped stream
     resume on them.
+
+    The files of one slice carry no order among themselves; ``exact_order``
+    writes each slice as a single file sorted by broker time, for replays
+    whose consumers hold broker-time watermarks.  That puts a whole slice in
+    one task, so keep such slices small.
     """
+
+    def write(part: DataFrame) -> None:
+        if exact_order:
+            part = part.coalesce(1).sortWithinPartitions("kafka_ts")
+        part.write.mode("append").parquet(directory)
+
     if slices <= 1:
-        messages.write.mode("append").parquet(directory)
+        write(messages)
         return
     bounds = messages.agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -113,7 +124,7 @@ def land_for_replay(messages: DataFrame, directory: str, slices: int = 1) -> Non
     )
     tagged = messages.withColumn("_slice", position.cast("int"))
     for k in range(slices):
-        tagged.where(F.col("_slice") == k).drop("_slice").write.mode("append").parquet(directory)
+        write(tagged.where(F.col("_slice") == k).drop("_slice"))
 
 
 def parse_messages(messages: DataFrame, keep: list[str] | None = None, keep_undecodable: bool = False) -> DataFrame:

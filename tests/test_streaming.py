@@ -171,13 +171,16 @@ def test_running_revenue_stream_equals_summed_table(spark, sf_small):
     assert same(spark_rows(streamed), spark_rows(per_user))
 
 
-def test_stream_dedup_equals_batch_dedup(spark, sf_small, landed):
+def test_stream_dedup_equals_batch_dedup(spark, sf_small):
     from playpulse.operators import broker
 
     root = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(root, "landing")
+    messages = read_messages(spark, os.path.join(sf_small, "game_messages.parquet"))
+    land_for_replay(messages, landing, 6, exact_order=True)
     out = os.path.join(root, "out")
     query = (
-        jobs.dedup_stream(stream_messages(spark, landed, files_per_trigger=2))
+        jobs.dedup_stream(stream_messages(spark, landing, files_per_trigger=2))
         .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", os.path.join(root, "ck"))
