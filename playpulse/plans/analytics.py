@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playpulse.operators import (
+    anomalies,
     approx,
     audit,
     broker,
@@ -12,6 +13,7 @@ from playpulse.operators import (
     metrics,
     monetization,
     players,
+    propensity,
     revenue,
 )
 from playpulse.plans import inputs
@@ -202,3 +204,22 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commit_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return broker.commit_rewinds(inputs.load(spark, tables_dir, "offset_commits"))
+
+
+# -- models -------------------------------------------------------------------
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day purchase probability for each player active on the last day."""
+    profiles = players.latest_profiles(inputs.load(spark, tables_dir, "players"))
+    keep = ["kafka_partition", "kafka_offset", "kafka_ts"]
+    rows = propensity.player_days(revenue.tag_purchases(inputs.valid(spark, tables_dir, keep)), profiles)
+    # Training passes over the features many times: store them once and cut the lineage.
+    folder = f"{run_folder(spark, 'purchase_propensity')}/player_days"
+    rows.write.mode("overwrite").parquet(folder)
+    return propensity.fit_and_score(spark.read.parquet(folder))
+
+
+def event_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Platform minutes whose volume departs from the usual level for that time of day."""
+    return anomalies.flag_anomalies(anomalies.minute_volumes(inputs.valid(spark, tables_dir)))
