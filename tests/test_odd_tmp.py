@@ -1,0 +1,15 @@
+import os
+import pytest
+from playpulse.plans import analytics, pipeline
+from playpulse.plans.statements import BY_QUERY
+from tests.compare import diff, duck, duck_rows, same, spark_rows
+from tests.conftest import DATA_DIR
+ODD = os.path.join(DATA_DIR, "odd")
+JOBS = {n: getattr(m, n) for m in (pipeline, analytics) for n in BY_QUERY if hasattr(m, n)}
+
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
+def test_odd(spark, name):
+    df = JOBS[name](spark, ODD)
+    got = spark_rows(df)
+    want = duck_rows(duck(ODD), BY_QUERY[name], df.columns)
+    assert same(got, want), diff(got, want)
