@@ -1,10 +1,17 @@
-"""Each job's result equals an independent SQL statement of it, at the 0.01 scale."""
+"""Each job's result equals an independent SQL statement of it.
+
+Checked at the 0.01 scale and on the small odd copy of the tables, which
+holds NULLs, repeated rows and repeated keys in every table.
+"""
+
+import os
 
 import pytest
 
 from playpulse.plans import analytics, pipeline
 from playpulse.plans.statements import BY_QUERY
 from tests.compare import diff, duck, duck_rows, same, spark_rows
+from tests.conftest import DATA_DIR
 
 JOBS = {}
 for module in (pipeline, analytics):
@@ -12,15 +19,30 @@ for module in (pipeline, analytics):
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
+ODD_DIR = os.path.join(DATA_DIR, "odd")
+
 
 @pytest.fixture(scope="module")
 def con(sf_small):
     return duck(sf_small)
 
 
+@pytest.fixture(scope="module")
+def odd_con():
+    return duck(ODD_DIR)
+
+
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_job_matches_statement(spark, sf_small, con, name):
     df = JOBS[name](spark, sf_small)
     got = spark_rows(df)
     want = duck_rows(con, BY_QUERY[name], df.columns)
     assert same(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
+def test_job_matches_statement_on_odd_rows(spark, odd_con, name):
+    df = JOBS[name](spark, ODD_DIR)
+    got = spark_rows(df)
+    want = duck_rows(odd_con, BY_QUERY[name], df.columns)
+    assert same(got, want), diff(got, want)
