@@ -18,6 +18,9 @@ WINDOW = "1 minute"
 WATERMARK_DELAY = "5 seconds"
 DIMENSIONS = ["event_name", "platform", "country"]
 
+# A streamed event enters the window state as this many id rows (user, session).
+ID_ROWS_PER_EVENT = 2
+
 
 def metrics_filter() -> Column:
     """User and platform present and event time after the cutoff; event name unchecked."""
@@ -33,22 +36,17 @@ def window_metrics(rows: DataFrame, window: str = WINDOW, streaming: bool = Fals
 
     Batch uses ``count_distinct``, which splits a hot group across tasks by
     the distinct value before counting.  A stream cannot count distinct
-    directly, so it keeps the exact id sets per open window instead.
+    directly; see ``_streaming_counts``.
     """
-    grouped = rows.groupBy(F.window("event_timestamp", window).alias("w"), *DIMENSIONS)
     if streaming:
-        measures = [
-            F.count(F.lit(1)).alias("event_count"),
-            F.size(F.collect_set("user_id")).cast("long").alias("unique_users"),
-            F.size(F.collect_set("session_id")).cast("long").alias("unique_sessions"),
-        ]
+        counted = _streaming_counts(rows, window)
     else:
-        measures = [
+        counted = rows.groupBy(F.window("event_timestamp", window).alias("w"), *DIMENSIONS).agg(
             F.count(F.lit(1)).alias("event_count"),
             F.count_distinct("user_id").alias("unique_users"),
             F.count_distinct("session_id").alias("unique_sessions"),
-        ]
-    return grouped.agg(*measures).select(
+        )
+    return counted.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         *DIMENSIONS,
@@ -56,6 +54,36 @@ def window_metrics(rows: DataFrame, window: str = WINDOW, streaming: bool = Fals
     )
 
 
+def _streaming_counts(rows: DataFrame, window: str) -> DataFrame:
+    """Exact window counts on a stream as two chained stateful aggregations.
+
+    Each event becomes two id rows, its user (carrying the event) and its
+    session.  The first aggregation keeps one state row per (window,
+    dimensions, kind, id); the second, fed as windows close, counts those rows
+    per (window, dimensions).  No state row ever holds a set of ids, so a hot
+    group (one bot sending a large share of all traffic) is spread over many
+    small rows and partitions instead of growing one set.  Both aggregations
+    close a window in the same micro-batch, so each window is still emitted
+    once, when the watermark passes its end.
+    """
+    ids = F.array(
+        F.struct(F.lit("u").alias("kind"), F.col("user_id").alias("id"), F.lit(1).alias("n")),
+        F.struct(F.lit("s").alias("kind"), F.col("session_id").alias("id"), F.lit(0).alias("n")),
+    )
+    per_id = (
+        rows.select("event_timestamp", *DIMENSIONS, F.inline(ids))
+        .groupBy(F.window("event_timestamp", window).alias("w"), *DIMENSIONS, "kind", "id")
+        .agg(F.sum("n").alias("n"))
+    )
+    is_user = F.col("kind") == F.lit("u")
+    is_session = (F.col("kind") == F.lit("s")) & F.col("id").isNotNull()
+    return per_id.groupBy("w", *DIMENSIONS).agg(
+        F.coalesce(F.sum(F.when(is_user, F.col("n"))), F.lit(0)).cast("long").alias("event_count"),
+        F.count(F.when(is_user, 1)).alias("unique_users"),
+        F.count(F.when(is_session, 1)).alias("unique_sessions"),
+    )
+
+
 def with_watermark(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Event-time watermark on the decoded source, before any filter."""
     return decoded.withWatermark("event_timestamp", delay)

@@ -25,12 +25,21 @@ TABLE_NAMES = ["raw_events", "session_metrics", "player_revenue", "dead_letter_e
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def prepare_streaming(spark: SparkSession) -> None:
-    """Keep large keyed state off the JVM heap unless the session chose a store already."""
+    """Keep large keyed state off the JVM heap unless the session chose a store already.
+
+    With the RocksDB store, each micro-batch commits a changelog of its state
+    changes instead of uploading a snapshot, unless the session says otherwise.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, STATE_STORE)
+    if spark.conf.get(CHANGELOG, None) is None:
+        spark.conf.set(CHANGELOG, "true")
 
 
 @dataclass
@@ -143,12 +152,18 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
-def dropped_by_watermark(query: StreamingQuery) -> list[tuple[int, int]]:
-    """Rows each micro-batch dropped as late, from the engine's progress reports."""
+def late_events_dropped(query: StreamingQuery) -> list[tuple[int, int]]:
+    """Events of a metrics query each micro-batch dropped as late, from the progress reports.
+
+    The engine counts dropped input rows per stateful operator.  Only the
+    first aggregation of the metrics job can drop rows, and it sees each event
+    as ``metrics.ID_ROWS_PER_EVENT`` id rows that share one window, so they
+    are dropped together.
+    """
     out = []
     for progress in query.recentProgress:
         dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", []))
-        out.append((progress["batchId"], dropped))
+        out.append((progress["batchId"], dropped // metrics.ID_ROWS_PER_EVENT))
     return out
 
 

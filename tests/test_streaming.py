@@ -64,7 +64,7 @@ def test_watermark_script_with_restarts(spark):
         assert new == EXPECTED[step], f"step {step + 1}"
         seen = emitted
         if step == 3:
-            dropped = sum(d for _, d in jobs.dropped_by_watermark(query))
+            dropped = sum(d for _, d in jobs.late_events_dropped(query))
             assert dropped == 1
 
 
