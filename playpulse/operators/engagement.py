@@ -83,8 +83,14 @@ def sessionize(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
     A minute is shorter than the gap, so all of one player's events inside one
     minute belong to one session.  The events are first summed per (player,
     minute, event name) with map-side combine; sessions are then found by
-    ordering each player's active minutes, which are bounded by the time span
-    rather than by the player's event volume.
+    ordering each player's rows of that grain, which are bounded by the time
+    span rather than by the player's event volume.
+
+    One ordering per player does all the work: a minute opens a session when
+    its first event comes more than ``gap_seconds`` after the last event of
+    all earlier minutes, and each row belongs to the latest opening minute at
+    or before it.  The final grouping keeps the player partitioning of that
+    ordering, so the job has one shuffle after the per-minute sums.
     """
     if gap_seconds < 60:
         raise ValueError("the gap must be at least one minute")
@@ -94,22 +100,26 @@ def sessionize(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
         F.count(F.lit(1)).alias("n"),
         F.min("event_timestamp").alias("first"),
         F.max("event_timestamp").alias("last"),
+    ).withColumn("_m", F.unix_seconds("minute"))
+    by_player = Window.partitionBy("user_id").orderBy("_m")
+    earlier_minutes = by_player.rangeBetween(Window.unboundedPreceding, -1)
+    same_minute = by_player.rangeBetween(0, 0)
+    gap = F.unix_micros(F.min("first").over(same_minute)) - F.unix_micros(
+        F.max("last").over(earlier_minutes)
     )
-    minutes = names.groupBy("user_id", "minute").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
+    opens = names.withColumn("_opens", gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
+    tagged = opens.withColumn(
+        "_session",
+        F.max(F.when(F.col("_opens"), F.col("minute"))).over(
+            by_player.rangeBetween(Window.unboundedPreceding, 0)
+        ),
     )
-    by_player = Window.partitionBy("user_id").orderBy("minute")
-    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_player))
-    starts = minutes.withColumn(
-        "_new", F.when(gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
-    ).withColumn("session_no", F.sum("_new").over(by_player.rowsBetween(Window.unboundedPreceding, 0)))
-    tagged = names.join(starts.select("user_id", "minute", "session_no"), ["user_id", "minute"])
-    return tagged.groupBy("user_id", "session_no").agg(
+    return tagged.groupBy("user_id", "_session").agg(
         F.min("first").alias("session_start"),
         F.max("last").alias("session_end"),
         F.sum("n").cast("long").alias("events"),
         F.count_distinct("event_name").alias("distinct_event_names"),
-    ).drop("session_no")
+    ).drop("_session")
 
 
 def retention_cohorts(valid: DataFrame) -> DataFrame:
@@ -166,14 +176,14 @@ def event_mix(valid: DataFrame) -> DataFrame:
 
 
 def top_users_by_events(valid: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` players with most valid events and their share of all valid events."""
-    total = valid.agg(F.count(F.lit(1))).scalar()
-    top = (
-        valid.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .orderBy(F.desc("events"), F.asc("user_id"))
-        .limit(n)
-    )
+    """The ``n`` players with most valid events and their share of all valid events.
+
+    The total is summed from the per-player counts, so its subquery reuses
+    the per-player aggregation instead of decoding the events a second time.
+    """
+    per_player = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
+    total = per_player.agg(F.sum("events")).scalar()
+    top = per_player.orderBy(F.desc("events"), F.asc("user_id")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("events"), F.asc("user_id")))
     return top.select(
         rank.cast("int").alias("rank"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playpulse.operators.joins import small_side
 from playpulse.schemas import MONEY
 
-# Purchases per (player, hour) chunk bound the work of one ordering task.
-RUNNING_CHUNK = "hour"
+# Purchases per (player, minute) chunk bound the work of one ordering task.
+RUNNING_CHUNK = "minute"
 
 
 def revenue_by_day_country(purchases: DataFrame) -> DataFrame:
@@ -91,10 +91,13 @@ def first_purchase_per_player(tagged_valid: DataFrame) -> DataFrame:
 def running_revenue(purchases: DataFrame) -> DataFrame:
     """Running revenue per player after each purchase, in event-time order.
 
-    A prefix sum split into (player, hour) chunks: chunk totals are summed
-    first, each chunk then orders only its own rows and adds the totals of the
-    player's earlier chunks.  A player with a huge purchase volume is thus
-    spread over many tasks instead of one.
+    A prefix sum split into (player, minute) chunks, so that a player with a
+    huge purchase volume is spread over many tasks instead of one.  One
+    shuffle by chunk feeds a single ordering per chunk, which gives each
+    purchase its place and running sum inside the chunk and the chunk's
+    totals.  The totals (one row per chunk) are then summed per player over
+    earlier chunks and added back; both branches share the chunk shuffle, so
+    the purchases are decoded once.
     """
     rows = purchases.select(
         "user_id",
@@ -102,26 +105,30 @@ def running_revenue(purchases: DataFrame) -> DataFrame:
         "kafka_partition",
         "kafka_offset",
         F.col("amount").cast(MONEY).alias("amount"),
-        F.date_trunc(RUNNING_CHUNK, "event_timestamp").alias("chunk"),
+        # Never NULL (purchases have a time); declared so, the optimizer adds no
+        # NULL filter on one branch only, and both branches share one shuffle.
+        F.coalesce(F.date_trunc(RUNNING_CHUNK, "event_timestamp"), F.lit(0).cast("timestamp")).alias("chunk"),
     )
-    chunks = rows.groupBy("user_id", "chunk").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")
+    inside = Window.partitionBy("user_id", "chunk").orderBy(
+        "event_timestamp", "kafka_partition", "kafka_offset"
+    )
+    whole_chunk = Window.partitionBy("user_id", "chunk")
+    local = rows.select(
+        "*",
+        F.row_number().over(inside).alias("pos"),
+        F.sum("amount").over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+        F.count(F.lit(1)).over(whole_chunk).alias("n"),
+        F.sum("amount").over(whole_chunk).alias("s"),
     )
     earlier = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = chunks.select(
+    offsets = local.where(F.col("pos") == 1).select(
         "user_id",
         "chunk",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
         F.coalesce(F.sum("s").over(earlier), F.lit(0)).alias("s_before"),
     )
-    inside = Window.partitionBy("user_id", "chunk").orderBy(
-        "event_timestamp", "kafka_partition", "kafka_offset"
-    )
-    local = rows.withColumn("pos", F.row_number().over(inside)).withColumn(
-        "run", F.sum("amount").over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    )
     joined = local.join(offsets, ["user_id", "chunk"])
     return joined.select(
         "user_id",
