@@ -128,25 +128,44 @@ def late_rows_by_arrival(decoded: DataFrame, unit: str = "minute", delay_seconds
 
     The watermark in force for a unit is the largest event time among all
     decoded rows of earlier units minus the delay.  A metrics row is dropped
-    when its window already ended at or before that watermark.  The running
-    maximum is taken over per-unit maxima, whose number follows the broker
-    time span rather than the data volume.
+    when its window already ended at or before that watermark.
+
+    One aggregation per (arrival unit, window) gives both the metrics rows
+    per window and the largest event time per unit; it is stored once, so the
+    events are decoded once.  The running maximum runs over per-unit maxima, whose number follows
+    the broker time span rather than the data volume; the join of the
+    watermarks back onto the cells is left to adaptive execution, which
+    broadcasts them once their measured size is small.
     """
     from pyspark.sql import Window
 
-    from playpulse.operators.joins import small_side
+    from playpulse.session import materialize
 
-    arrival = F.date_trunc(unit, "kafka_ts")
-    per_unit = decoded.groupBy(arrival.alias("unit")).agg(F.max("event_timestamp").alias("mx"))
+    ok = F.coalesce(metrics_filter(), F.lit(False))
+    window = F.window("event_timestamp", WINDOW)
+    cells = decoded.select(
+        F.date_trunc(unit, "kafka_ts").alias("unit"),
+        "event_timestamp",
+        ok.alias("ok"),
+        window.alias("w"),
+    ).groupBy(
+        "unit",
+        F.when(F.col("ok"), F.col("w.start")).alias("window_start"),
+        F.when(F.col("ok"), F.col("w.end")).alias("window_end"),
+    ).agg(
+        F.count(F.when(F.col("ok"), 1)).alias("rows"),
+        F.max("event_timestamp").alias("mx"),
+    )
+    cells = materialize(cells)
+    per_unit = cells.groupBy("unit").agg(F.max("mx").alias("mx"))
     earlier = Window.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_unit.select(
         "unit",
         (F.max("mx").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("wm"),
     )
-    rows = metric_rows(decoded).select(
-        arrival.alias("unit"), F.window("event_timestamp", WINDOW).alias("w")
-    )
-    late = rows.join(small_side(marks), "unit").where(F.col("w.end") <= F.col("wm"))
-    return late.groupBy(F.col("w.start").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("dropped_rows")
+    late = (
+        cells.where(F.col("rows") > 0)
+        .join(marks, "unit")
+        .where(F.col("window_end") <= F.col("wm"))
     )
+    return late.groupBy("window_start").agg(F.sum("rows").cast("long").alias("dropped_rows"))

@@ -551,6 +551,31 @@ FROM e
 """)
 
 # Query name -> statement of its result.
+# Rows the streaming metrics job drops when the topic arrives one broker
+# minute at a time: the watermark of a minute is the largest event time of all
+# decoded rows of earlier minutes, less five seconds.
+LATE_ROWS_DROPPED = _with("""
+, units AS (
+    SELECT date_trunc('minute', kafka_ts) AS unit, max(event_timestamp) AS mx FROM dec GROUP BY 1
+),
+  marks AS (
+    SELECT unit,
+           max(mx) OVER (ORDER BY unit ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 5 SECOND AS wm
+    FROM units
+),
+  cells AS (
+    SELECT date_trunc('minute', kafka_ts) AS unit,
+           time_bucket(INTERVAL 1 MINUTE, event_timestamp) AS window_start
+    FROM metric_rows
+)
+SELECT window_start, count(*) AS dropped_rows
+FROM cells JOIN marks USING (unit)
+WHERE window_start + INTERVAL 1 MINUTE <= wm
+GROUP BY window_start
+""")
+
+
 BY_QUERY = {
     "decode_game_messages": DECODED_EVENTS,
     "valid_events": VALID_EVENTS,
@@ -597,4 +622,5 @@ BY_QUERY = {
     "commit_rewinds": COMMIT_REWINDS,
     "purchase_price_check": PRICE_CHECK,
     "event_params_extract": EVENT_PARAMS_COLUMNS,
+    "late_rows_dropped": LATE_ROWS_DROPPED,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -34,3 +34,15 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job: its tables, checkpoints and landing files."""
     return f"{shared_folder(spark)}/playpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back from there.
+
+    For small aggregates that feed more than one branch of a plan: each branch
+    then reads the stored rows instead of recomputing (and re-decoding) what
+    lies below them.  The copy sits in shared storage, so it survives the loss
+    of the executors that computed it.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -190,3 +190,49 @@ def test_stream_dedup_equals_batch_dedup(spark, sf_small):
     query.awaitTermination()
     batch = broker.dedup_records(read_messages(spark, os.path.join(sf_small, "game_messages.parquet")))
     assert same(spark_rows(spark.read.parquet(out)), spark_rows(batch))
+
+
+# Made-up arrivals per broker minute: (event time, user).  A row without a user
+# is no metrics row, but its event time still moves the watermark.
+LATE_UNITS = [
+    [("2024-01-01 00:10:10", "a"), ("2024-01-01 00:12:30", None)],
+    [("2024-01-01 00:11:20", "b"), ("2024-01-01 00:12:10", "c"), ("2024-01-01 00:10:59", "d")],
+    [("2024-01-01 00:12:40", "e"), ("2024-01-01 00:20:00", "f")],
+    [("2024-01-01 00:12:59", "g"), ("not-a-date", "h")],
+]
+
+
+def _unit_topic(spark, unit, arrivals, first_offset):
+    from playpulse.schemas import MESSAGE_SCHEMA
+    from tests.messages import BROKER_START
+
+    rows = [
+        (0, first_offset + i, BROKER_START + dt.timedelta(minutes=unit, seconds=i), "game_events", None,
+         _event(ts, user, "s"))
+        for i, (ts, user) in enumerate(arrivals)
+    ]
+    return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+
+def test_late_rows_formula_equals_the_engine_count(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(root, "landing")
+    offset = 0
+    engine = []
+    for unit, arrivals in enumerate(LATE_UNITS):
+        _unit_topic(spark, unit, arrivals, offset).coalesce(1).write.mode("append").parquet(landing)
+        offset += len(arrivals)
+        query = (
+            jobs.metrics_stream(stream_messages(spark, landing))
+            .writeStream.format("noop")
+            .option("checkpointLocation", os.path.join(root, "ck"))
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        engine.append(sum(d for _, d in jobs.late_events_dropped(query)))
+    formula = metrics.late_rows_by_arrival(decode_messages(read_messages(spark, landing)))
+    got = sorted((r.window_start.strftime("%H:%M"), r.dropped_rows) for r in formula.collect())
+    assert got == [("00:10", 1), ("00:11", 1), ("00:12", 1)]
+    assert engine == [0, 2, 0, 1]
