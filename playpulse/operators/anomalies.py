@@ -15,15 +15,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playpulse.session import materialize
+
 SLOT_MINUTES = 15
 THRESHOLD = 4.0
 MAD_TO_SIGMA = 1.4826
 
 
 def minute_volumes(valid: DataFrame) -> DataFrame:
-    """Valid events per platform and broker minute, zero-filled between the first and last minute."""
-    counts = valid.groupBy("platform", F.date_trunc("minute", "kafka_ts").alias("minute")).agg(
-        F.count(F.lit(1)).alias("events")
+    """Valid events per platform and broker minute, zero-filled between the first and last minute.
+
+    The per-minute counts (bounded by platforms times minutes, not by the
+    event volume) are stored once, as both the range and the fill read them.
+    """
+    counts = materialize(
+        valid.groupBy("platform", F.date_trunc("minute", "kafka_ts").alias("minute")).agg(
+            F.count(F.lit(1)).alias("events")
+        )
     )
     per_platform = counts.groupBy("platform").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
     # One row per platform: the window spreads the overall first and last minute to each.

@@ -123,17 +123,19 @@ def sessionize(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
 
 
 def retention_cohorts(valid: DataFrame) -> DataFrame:
-    """Players by first active day, and how many are active again N days later."""
+    """Players by first active day, and how many are active again N days later.
+
+    Every player is active on their first day, so a cohort's size is its
+    count at day 0; a window over the few rows of each cohort spreads it to
+    the later days, without a second aggregation or a join.
+    """
     active = valid.select("user_id", F.to_date("event_timestamp").alias("day")).distinct()
-    per_player = Window.partitionBy("user_id")
-    with_cohort = active.withColumn("cohort_day", F.min("day").over(per_player))
-    sizes = with_cohort.where(F.col("day") == F.col("cohort_day")).groupBy("cohort_day").agg(
-        F.count(F.lit(1)).alias("cohort_size")
-    )
+    with_cohort = active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
     retained = with_cohort.groupBy(
         "cohort_day", F.datediff("day", "cohort_day").alias("day_n")
     ).agg(F.count(F.lit(1)).alias("retained"))
-    return retained.join(sizes, "cohort_day").select(
+    size = F.max(F.when(F.col("day_n") == 0, F.col("retained"))).over(Window.partitionBy("cohort_day"))
+    return retained.withColumn("cohort_size", size).select(
         "cohort_day",
         F.col("day_n").cast("int").alias("day_n"),
         "cohort_size",
@@ -143,16 +145,22 @@ def retention_cohorts(valid: DataFrame) -> DataFrame:
 
 
 def version_adoption_daily(valid: DataFrame) -> DataFrame:
-    """Distinct players per day and client version, and their share of the day's players."""
-    pairs = valid.select(
-        F.to_date("event_timestamp").alias("day"), "game_version", "user_id"
-    ).distinct()
-    per_version = pairs.groupBy("day", "game_version").agg(F.count(F.lit(1)).alias("users"))
-    per_day = pairs.select("day", "user_id").distinct().groupBy("day").agg(
-        F.count(F.lit(1)).alias("day_users")
+    """Distinct players per day and client version, and their share of the day's players.
+
+    One aggregation with two grouping sets, (day, version) and (day), counts
+    both kinds of distinct players in a single pass; the day's total is then
+    spread to its version rows by a window over the few rows of each day.
+    """
+    days = valid.select(F.to_date("event_timestamp").alias("day"), "game_version", "user_id")
+    counted = days.groupingSets([["day", "game_version"], ["day"]], "day", "game_version").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.grouping_id().alias("_set"),
     )
-    return per_version.join(per_day, "day").select(
-        "day", "game_version", "users", (F.col("users") / F.col("day_users")).alias("share")
+    per_day = F.max(F.when(F.col("_set") == 1, F.col("users"))).over(Window.partitionBy("day"))
+    return (
+        counted.withColumn("day_users", per_day)
+        .where(F.col("_set") == 0)
+        .select("day", "game_version", "users", (F.col("users") / F.col("day_users")).alias("share"))
     )
 
 
