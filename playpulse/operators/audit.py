@@ -16,10 +16,22 @@ from playpulse.functions.columns import (
 from playpulse.schemas import EVENT_FIELDS
 
 
-def _field_check(doc: Column, name: str) -> Column:
+def _probes(doc: Column, name: str) -> list[Column]:
+    """The JSON type of the field and its text, probed once per record."""
     path = f"$.{name}"
-    kind = json_kind(doc, path)
-    text = F.try_variant_get(doc, path, "string")
+    probes = [
+        json_kind(doc, path).alias(f"{name}__kind"),
+        F.try_variant_get(doc, path, "string").alias(f"{name}__text"),
+    ]
+    if name == "level":
+        probes.append(F.try_variant_get(doc, path, "int").alias(f"{name}__int"))
+    return probes
+
+
+def _field_flags(name: str) -> tuple[Column, Column, Column]:
+    """Missing, empty and wrong-type flags of one field, from its probes."""
+    kind = F.col(f"{name}__kind")
+    text = F.col(f"{name}__text")
     missing = kind.isNull() | (kind == F.lit("VOID"))
     is_string = kind == F.lit("STRING")
     empty = is_string & (text == F.lit(""))
@@ -27,7 +39,7 @@ def _field_check(doc: Column, name: str) -> Column:
         well_formed = is_string & parse_event_time(text).isNotNull()
     elif name == "level":
         is_int = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-        well_formed = (is_int & F.try_variant_get(doc, path, "int").isNotNull()) | (
+        well_formed = (is_int & F.col(f"{name}__int").isNotNull()) | (
             is_string & text.try_cast("int").isNotNull()
         )
     elif name == "event_params":
@@ -35,30 +47,37 @@ def _field_check(doc: Column, name: str) -> Column:
     else:
         well_formed = is_string
     bad = ~missing & ~empty & ~F.coalesce(well_formed, F.lit(False))
-    return F.struct(
-        F.lit(name).alias("field"),
-        missing.cast("int").alias("missing"),
-        empty.cast("int").alias("empty"),
-        bad.cast("int").alias("bad_type"),
-    )
+    return missing, empty, bad
 
 
 def field_audit(decodable: DataFrame) -> DataFrame:
     """Per event field: rows, and how many are missing, empty or of the wrong type.
 
     Takes the decodable records with their ``value``.  Each record is parsed
-    once into a variant; the eleven checks become eleven rows by one
-    generator, and a single aggregate sums them.
+    once into a variant and each field probed once; a single aggregate then
+    sums all the flags (map-side, one row per task), and its one result row
+    is turned into a row per field.
     """
     doc = parse_json_doc("value")
-    checks = decodable.select(doc.alias("_doc")).select(
-        F.inline(F.array(*[_field_check(F.col("_doc"), name) for name in EVENT_FIELDS]))
+    probed = decodable.select(doc.alias("_doc")).select(
+        *[probe for name in EVENT_FIELDS for probe in _probes(F.col("_doc"), name)]
+    )
+    sums = [F.count(F.lit(1)).alias("rows")]
+    for i, name in enumerate(EVENT_FIELDS):
+        for flag, label in zip(_field_flags(name), ("missing", "empty", "bad")):
+            sums.append(F.count(F.when(flag, 1)).alias(f"{label}_{i}"))
+    totals = probed.agg(*sums)
+    pairs = ", ".join(
+        f"'{name}', rows, missing_{i}, empty_{i}, bad_{i}" for i, name in enumerate(EVENT_FIELDS)
     )
-    return checks.groupBy("field").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("missing").cast("long").alias("missing"),
-        F.sum("empty").cast("long").alias("empty"),
-        F.sum("bad_type").cast("long").alias("bad_type"),
+    return totals.selectExpr(
+        f"stack({len(EVENT_FIELDS)}, {pairs}) AS (field, rows, missing, empty, bad_type)"
+    ).select(
+        "field",
+        F.col("rows").cast("long").alias("rows"),
+        F.col("missing").cast("long").alias("missing"),
+        F.col("empty").cast("long").alias("empty"),
+        F.col("bad_type").cast("long").alias("bad_type"),
     )
 
 

@@ -576,6 +576,46 @@ GROUP BY window_start
 """)
 
 
+# Per event field over decodable messages: absent or JSON null, the empty
+# string, and values that are not of the field's form.
+SCHEMA_FIELD_AUDIT = _with(r"""
+, per_field AS (
+    SELECT unnest(['event_timestamp', 'user_id', 'username', 'session_id', 'platform', 'country',
+                   'game_version', 'level', 'event_name', 'device_model', 'event_params']) AS field,
+           value
+    FROM msg WHERE decodable
+),
+  probed AS (
+    SELECT field,
+           json_type(value, '$.' || field) AS kind,
+           json_extract_string(value, '$.' || field) AS txt
+    FROM per_field
+),
+  flagged AS (
+    SELECT field,
+           kind IS NULL OR kind = 'NULL' AS missing,
+           coalesce(kind = 'VARCHAR' AND txt = '', false) AS empty,
+           CASE field
+               WHEN 'event_timestamp' THEN kind = 'VARCHAR'
+                    AND regexp_full_match(txt, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+                    AND TRY_CAST(txt AS TIMESTAMP) IS NOT NULL
+               WHEN 'level' THEN (kind IN ('BIGINT', 'UBIGINT') AND TRY_CAST(txt AS INTEGER) IS NOT NULL)
+                    OR (kind = 'VARCHAR' AND regexp_full_match(trim(txt), '[+-]?\d+')
+                        AND TRY_CAST(trim(txt) AS INTEGER) IS NOT NULL)
+               WHEN 'event_params' THEN kind = 'VARCHAR' AND json_valid(txt)
+               ELSE kind = 'VARCHAR'
+           END AS well_formed
+    FROM probed
+)
+SELECT field, count(*) AS rows,
+       count(*) FILTER (WHERE missing) AS missing,
+       count(*) FILTER (WHERE empty) AS empty,
+       count(*) FILTER (WHERE NOT missing AND NOT empty AND NOT coalesce(well_formed, false)) AS bad_type
+FROM flagged
+GROUP BY field
+""")
+
+
 BY_QUERY = {
     "decode_game_messages": DECODED_EVENTS,
     "valid_events": VALID_EVENTS,
@@ -623,4 +663,5 @@ BY_QUERY = {
     "purchase_price_check": PRICE_CHECK,
     "event_params_extract": EVENT_PARAMS_COLUMNS,
     "late_rows_dropped": LATE_ROWS_DROPPED,
+    "schema_field_audit": SCHEMA_FIELD_AUDIT,
 }
