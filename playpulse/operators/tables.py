@@ -153,15 +153,21 @@ class BatchTable:
         return out
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write (or rewrite) batch ``batch_id``; rows sorted inside each partition.
-
-        No shuffle: every task sorts its own rows by partition column and key,
-        which is the order the partitioned writer needs anyway.
-        """
+        """Write (or rewrite) batch ``batch_id``; rows sorted inside each partition."""
         self._write(self._stored_form(df), f"{self.root}/batch_id={int(batch_id)}")
 
     def _write(self, out: DataFrame, path: str) -> None:
+        """Rebalance by the partition column, then sort each task's rows and write.
+
+        Without the rebalance every task would write one file for each date it
+        holds, and event dates from wrong client clocks spread over years: the
+        file count would grow as tasks times dates.  The rebalance lets
+        adaptive execution merge small dates into few tasks and split large
+        ones into pieces of the advisory size, so files follow the data size.
+        """
         order = [self.spec.partition_column] if self.spec.partition_column else []
+        if self.spec.partition_column:
+            out = out.hint("rebalance", self.spec.partition_column)
         writer = out.sortWithinPartitions(*order, *self.spec.sort_columns).write.mode("overwrite")
         if self.spec.partition_column:
             writer = writer.partitionBy(self.spec.partition_column)
