@@ -6,7 +6,7 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.schemas import MONEY
@@ -66,6 +66,19 @@ def parse_json_doc(c: str | Column) -> Column:
     return F.try_parse_json(col(c))
 
 
+def with_json_doc(df: DataFrame, text: str | Column, name: str, only: Column | None = None) -> DataFrame:
+    """``df`` with column ``name``: the JSON text parsed once per row into a variant.
+
+    The parse sits in a generator, so the optimizer cannot copy it into each
+    predicate and projection that reads the document.  ``only`` limits the
+    parse to rows where it holds; the others get NULL.
+    """
+    doc = parse_json_doc(text)
+    if only is not None:
+        doc = F.when(only, doc)
+    return df.select("*", F.inline_outer(F.array(F.struct(doc.alias(name)))))
+
+
 def _json_member(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 

@@ -11,7 +11,7 @@ from playpulse.functions.columns import (
     json_number,
     json_string,
     parse_event_time,
-    parse_json_doc,
+    with_json_doc,
 )
 from playpulse.schemas import EVENT_FIELDS
 
@@ -58,8 +58,7 @@ def field_audit(decodable: DataFrame) -> DataFrame:
     sums all the flags (map-side, one row per task), and its one result row
     is turned into a row per field.
     """
-    doc = parse_json_doc("value")
-    probed = decodable.select(doc.alias("_doc")).select(
+    probed = with_json_doc(decodable.select("value"), "value", "_doc").select(
         *[probe for name in EVENT_FIELDS for probe in _probes(F.col("_doc"), name)]
     )
     sums = [F.count(F.lit(1)).alias("rows")]
@@ -84,7 +83,7 @@ def field_audit(decodable: DataFrame) -> DataFrame:
 def params_columns(valid: DataFrame) -> DataFrame:
     """Typed columns from ``event_params`` of valid events; absent or broken give NULL."""
     is_object = F.col("event_params").rlike(r"^\s*\{")
-    with_doc = valid.withColumn("_p", F.when(is_object, parse_json_doc("event_params")))
+    with_doc = with_json_doc(valid, "event_params", "_p", only=is_object)
     p = F.col("_p")
     return with_doc.select(
         "kafka_partition",

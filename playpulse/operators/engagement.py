@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.columns import json_integer, json_string, parse_json_doc, present
+from playpulse.functions.columns import json_integer, json_string, present, with_json_doc
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -28,10 +28,8 @@ def daily_active_users(valid: DataFrame) -> DataFrame:
 def level_funnel(valid: DataFrame) -> DataFrame:
     """Starts, completions, failures and distinct starters per level and difficulty."""
     level_names = ["level_start", "level_complete", "level_fail"]
-    doc = parse_json_doc("event_params")
     levels = (
-        valid.where(F.col("event_name").isin(*level_names))
-        .withColumn("_p", doc)
+        with_json_doc(valid.where(F.col("event_name").isin(*level_names)), "event_params", "_p")
         .select(
             "user_id",
             "event_name",
@@ -165,8 +163,7 @@ def version_adoption_daily(valid: DataFrame) -> DataFrame:
 
 
 def ad_impressions(valid: DataFrame) -> DataFrame:
-    doc = parse_json_doc("event_params")
-    ads = valid.where(F.col("event_name") == F.lit("ad_impression")).withColumn("_p", doc)
+    ads = with_json_doc(valid.where(F.col("event_name") == F.lit("ad_impression")), "event_params", "_p")
     return ads.groupBy(
         F.to_date("event_timestamp").alias("day"),
         json_string(F.col("_p"), "$.ad_network").alias("ad_network"),

@@ -16,10 +16,10 @@ from playpulse.functions.columns import (
     exact_amount,
     json_scalar_text,
     json_string,
-    parse_json_doc,
     present,
     time_text,
     truncated_amount,
+    with_json_doc,
 )
 from playpulse.schemas import MONEY, REVENUE_KEY
 
@@ -41,8 +41,7 @@ def tag_purchases(decoded: DataFrame, exact: bool = False) -> DataFrame:
     rest get NULLs and ``is_purchase`` false.
     """
     named = is_purchase_event()
-    doc = F.when(named, parse_json_doc("event_params"))
-    with_doc = decoded.withColumn("_params", doc)
+    with_doc = with_json_doc(decoded, "event_params", "_params", only=named)
     value_text = json_scalar_text(F.col("_params"), "$.value")
     tagged = with_doc.select(
         *decoded.columns,

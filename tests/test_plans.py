@@ -65,3 +65,33 @@ def test_partition_filter_reaches_the_table_scan(spark, sf_small):
 def test_value_filter_is_pushed_to_the_topic_scan(spark, sf_small):
     plan = _plan(pipeline.decode_game_messages(spark, sf_small))
     assert "PushedFilters: [IsNotNull(value)]" in plan
+
+
+ESTIMATE_AND_MODEL_JOBS = [
+    "approx_daily_active_users",
+    "approx_window_distinct_users",
+    "purchase_amount_quantiles",
+    "event_delay_quantiles",
+    "approx_top_items",
+    "event_volume_anomalies",
+    "purchase_propensity",
+]
+
+
+def _batch_jobs():
+    from playpulse.plans.statements import BY_QUERY
+
+    names = sorted(set(BY_QUERY) | set(ESTIMATE_AND_MODEL_JOBS))
+    return [(n, getattr(pipeline, n, None) or getattr(analytics, n)) for n in names]
+
+
+@pytest.mark.parametrize("name,job", _batch_jobs(), ids=[n for n, _ in _batch_jobs()])
+def test_each_job_parses_the_topic_at_most_once(spark, sf_tiny, name, job):
+    # JSON decoding is the dominant cost at scale: a second parse doubles a job.
+    df = job(spark, sf_tiny)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("from_json(") <= 1
