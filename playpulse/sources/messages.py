@@ -67,19 +67,29 @@ def stream_landed(spark: SparkSession, tables_dir: str, name: str = "game_messag
     )
 
 
-def stream_kafka(spark: SparkSession, brokers: str, topic: str = "game_events") -> DataFrame:
+def stream_kafka(
+    spark: SparkSession,
+    brokers: str,
+    topic: str = "game_events",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
     """The live topic read from the earliest offset, in the record layout used here.
 
-    Needs the Kafka connector on the classpath.
+    ``max_offsets_per_trigger`` caps the records of one micro-batch, so that a
+    backfill from the earliest offset runs as many bounded batches (each
+    retried on its own after a failure) instead of one batch of the whole
+    topic.  Needs the Kafka connector on the classpath.
     """
-    raw = (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("failOnDataLoss", "false")
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(int(max_offsets_per_trigger)))
+    raw = reader.load()
     return raw.select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
