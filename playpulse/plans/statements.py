@@ -89,6 +89,16 @@ def _with(body: str) -> str:
     return "WITH " + _DECODE.strip() + "\n" + body.strip() + "\n"
 
 
+def _with_stored_text(body: str) -> str:
+    """As ``_with``, but the decodable messages' fields are computed once and kept.
+
+    For statements that read the decoded rows along several paths: the
+    optimizer could otherwise apply JSON functions to a malformed message
+    before the decodability filter removes it.
+    """
+    return _with(body).replace("txt AS (", "txt AS MATERIALIZED (", 1)
+
+
 DECODED_EVENTS = _with("""
 SELECT kafka_partition, kafka_offset, event_timestamp, user_id, username, session_id, platform,
        country, game_version, level, event_name, device_model, event_params
@@ -616,6 +626,110 @@ GROUP BY field
 """)
 
 
+# The final event-time watermark of a stream that has read every message:
+# the largest parsed event time of all decoded rows, less five seconds.
+_FINAL_WATERMARK = """
+, mark AS (SELECT max(event_timestamp) - INTERVAL 5 SECOND AS wm FROM dec)
+"""
+
+# Window metrics a stream has emitted once every message has arrived.
+SESSION_METRICS_CLOSED = _with(_FINAL_WATERMARK + """
+, per_minute AS (
+    SELECT time_bucket(INTERVAL 1 MINUTE, event_timestamp) AS window_start,
+           event_name, platform, country,
+           count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+           count(DISTINCT session_id) AS unique_sessions
+    FROM metric_rows
+    GROUP BY ALL
+)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, event_name, platform, country,
+       event_count, unique_users, unique_sessions
+FROM per_minute, mark
+WHERE window_start + INTERVAL 1 MINUTE <= wm
+""")
+
+# The same closed windows as published messages read back: bounds as text.
+SESSION_METRICS_TOPIC = _with(_FINAL_WATERMARK + """
+, per_minute AS (
+    SELECT time_bucket(INTERVAL 1 MINUTE, event_timestamp) AS window_start,
+           event_name, platform, country,
+           count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+           count(DISTINCT session_id) AS unique_sessions
+    FROM metric_rows
+    GROUP BY ALL
+)
+SELECT strftime(window_start, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(window_start + INTERVAL 1 MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end,
+       event_name, platform, country, event_count, unique_users, unique_sessions
+FROM per_minute, mark
+WHERE window_start + INTERVAL 1 MINUTE <= wm
+""")
+
+# Closed windows as stored: NULL dimensions as '', one row per key.
+_STORED_CLOSED_METRICS = _FINAL_WATERMARK + """
+, m AS (
+    SELECT time_bucket(INTERVAL 1 MINUTE, event_timestamp) AS window_start,
+           coalesce(event_name, '') AS event_name, coalesce(platform, '') AS platform,
+           coalesce(country, '') AS country,
+           count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+           count(DISTINCT session_id) AS unique_sessions
+    FROM metric_rows
+    GROUP BY time_bucket(INTERVAL 1 MINUTE, event_timestamp), event_name, platform, country
+),
+closed AS (
+    SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, event_name, platform, country,
+           max(struct_pack(event_count := event_count, unique_users := unique_users,
+                           unique_sessions := unique_sessions)) AS r
+    FROM m, mark
+    WHERE window_start + INTERVAL 1 MINUTE <= wm
+    GROUP BY ALL
+),
+closed_metrics AS (
+    SELECT window_start, window_end, event_name, platform, country,
+           r.event_count AS event_count, r.unique_users AS unique_users, r.unique_sessions AS unique_sessions
+    FROM closed
+)
+"""
+
+METRICS_SNAPSHOT = _with(_STORED_CLOSED_METRICS + "SELECT * FROM closed_metrics")
+
+# Rows per stored table after the four streaming jobs have read every message.
+TABLE_ROW_COUNTS = _with_stored_text(_STORED_CLOSED_METRICS + _STORED_REVENUE + """
+SELECT 'raw_events' AS table_name, count(*)::BIGINT AS row_count FROM valid
+UNION ALL SELECT 'session_metrics', count(*)::BIGINT FROM closed_metrics
+UNION ALL SELECT 'player_revenue', count(*)::BIGINT FROM player_revenue
+UNION ALL SELECT 'dead_letter_events', count(*)::BIGINT FROM rej
+""")
+
+# Valid events per UTC day and platform for the days a stream has closed.
+DAILY_ACTIVE_USERS_CLOSED = _with(_FINAL_WATERMARK + """
+SELECT CAST(event_timestamp AS DATE) AS day, platform,
+       count(DISTINCT user_id) AS active_users, count(*) AS events
+FROM valid, mark
+WHERE CAST(CAST(event_timestamp AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) <= wm
+GROUP BY ALL
+""")
+
+# Per player, the revenue and purchases summed over the whole stream.
+RUNNING_REVENUE_TOTALS = _with("""
+SELECT user_id, CAST(sum(amount) AS DECIMAL(18,4)) AS total_revenue_usd, count(*)::BIGINT AS purchase_count
+FROM pur GROUP BY user_id
+""")
+
+# The raw events load with the username and device model carried through.
+RAW_EVENTS_WITH_PROFILE = _with("""
+SELECT date_trunc('second', event_timestamp) AS event_timestamp,
+       CAST(event_timestamp AS DATE) AS event_date,
+       coalesce(event_name, '') AS event_name, coalesce(user_id, '') AS user_id,
+       coalesce(username, '') AS username,
+       coalesce(session_id, '') AS session_id, coalesce(platform, '') AS platform,
+       coalesce(country, '') AS country, coalesce(game_version, '') AS game_version,
+       CAST(((coalesce(level, 0) % 65536) + 65536) % 65536 AS INTEGER) AS level,
+       coalesce(device_model, '') AS device_model, coalesce(event_params, '') AS event_params
+FROM valid
+""")
+
+
 BY_QUERY = {
     "decode_game_messages": DECODED_EVENTS,
     "valid_events": VALID_EVENTS,
@@ -664,4 +778,21 @@ BY_QUERY = {
     "event_params_extract": EVENT_PARAMS_COLUMNS,
     "late_rows_dropped": LATE_ROWS_DROPPED,
     "schema_field_audit": SCHEMA_FIELD_AUDIT,
+    "raw_events_with_profile": RAW_EVENTS_WITH_PROFILE,
+    "replay_idempotent_revenue": PLAYER_REVENUE_STORED,
+    "revenue_table_compaction": PLAYER_REVENUE_STORED,
+}
+
+# Streaming jobs: what a reader sees once a stream has read every message.
+STREAM_BY_QUERY = {
+    "session_metrics_stream": SESSION_METRICS_CLOSED,
+    "stream_session_metrics_topic": SESSION_METRICS_TOPIC,
+    "metrics_table_compaction": METRICS_SNAPSHOT,
+    "telemetry_fanout": TABLE_ROW_COUNTS,
+    "backfill_available_now": TABLE_ROW_COUNTS,
+    "stream_daily_active_users": DAILY_ACTIVE_USERS_CLOSED,
+    "stream_running_revenue": RUNNING_REVENUE_TOTALS,
+    "stream_raw_events": RAW_EVENTS_ROWS,
+    "stream_player_revenue_upsert": PLAYER_REVENUE_STORED,
+    "stream_dedup_messages": DEDUPLICATED_MESSAGES,
 }

@@ -1,5 +1,8 @@
 """Each job's result equals an independent SQL statement of it.
 
+Streaming jobs are compared by what a reader sees once the stream has read
+every message.
+
 Checked at the 0.01 scale and on the small odd copy of the tables, which
 holds NULLs, repeated rows and repeated keys in every table.
 """
@@ -8,14 +11,15 @@ import os
 
 import pytest
 
-from playpulse.plans import analytics, pipeline
-from playpulse.plans.statements import BY_QUERY
+from playpulse.plans import analytics, pipeline, streams
+from playpulse.plans.statements import BY_QUERY, STREAM_BY_QUERY
 from tests.compare import diff, duck, duck_rows, same, spark_rows
 from tests.conftest import DATA_DIR
 
+STATEMENTS = {**BY_QUERY, **STREAM_BY_QUERY}
 JOBS = {}
-for module in (pipeline, analytics):
-    for name in BY_QUERY:
+for module in (pipeline, analytics, streams):
+    for name in STATEMENTS:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
@@ -32,17 +36,17 @@ def odd_con():
     return duck(ODD_DIR)
 
 
-@pytest.mark.parametrize("name", sorted(BY_QUERY))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_statement(spark, sf_small, con, name):
     df = JOBS[name](spark, sf_small)
     got = spark_rows(df)
-    want = duck_rows(con, BY_QUERY[name], df.columns)
+    want = duck_rows(con, STATEMENTS[name], df.columns)
     assert same(got, want), diff(got, want)
 
 
-@pytest.mark.parametrize("name", sorted(BY_QUERY))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_statement_on_odd_rows(spark, odd_con, name):
     df = JOBS[name](spark, ODD_DIR)
     got = spark_rows(df)
-    want = duck_rows(odd_con, BY_QUERY[name], df.columns)
+    want = duck_rows(odd_con, STATEMENTS[name], df.columns)
     assert same(got, want), diff(got, want)
