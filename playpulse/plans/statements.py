@@ -730,6 +730,69 @@ FROM valid
 """)
 
 
+# Valid events published as JSON with explicit nulls and read back with
+# column defaults: '' for text, 0 for level (not wrapped).
+PROCESSED_RAW_ROUND_TRIP = _with("""
+SELECT date_trunc('second', event_timestamp) AS event_timestamp,
+       coalesce(event_name, '') AS event_name, coalesce(user_id, '') AS user_id,
+       coalesce(session_id, '') AS session_id, coalesce(platform, '') AS platform,
+       coalesce(country, '') AS country, coalesce(game_version, '') AS game_version,
+       coalesce(level, 0) AS level, coalesce(event_params, '') AS event_params
+FROM valid
+""")
+
+# The revenue table with amounts read straight from text as decimals,
+# rounded half away from zero to four places; anything else counts 0.
+PLAYER_REVENUE_EXACT = _with("""
+, exact AS (
+    SELECT *, coalesce(TRY_CAST(round(TRY_CAST(revenue_usd AS DECIMAL(38,10)), 4) AS DECIMAL(18,4)),
+                       0::DECIMAL(18,4)) AS exact_amount
+    FROM pur
+)
+SELECT coalesce(user_id, '') AS user_id, max(coalesce(username, '')) AS username,
+       coalesce(country, '') AS country, coalesce(platform, '') AS platform,
+       CAST(sum(exact_amount) AS DECIMAL(18,4)) AS total_revenue_usd, count(*)::BIGINT AS purchase_count
+FROM exact
+GROUP BY coalesce(country, ''), coalesce(user_id, ''), coalesce(platform, '')
+""")
+
+# Records from the raw-events group's resume offsets on, each record once,
+# loaded as raw events with their position.
+_RESUME_POSITIONS = """
+WITH latest AS (
+    SELECT kafka_partition,
+           arg_max(committed_offset, struct_pack(t := commit_ts, o := committed_offset)) AS committed_offset
+    FROM offset_commits WHERE group_id = 'telemetry-raw' GROUP BY ALL
+),
+firsts AS (SELECT kafka_partition, min(kafka_offset) AS first_offset FROM game_messages GROUP BY ALL),
+positions AS (
+    SELECT f.kafka_partition, coalesce(l.committed_offset, f.first_offset) AS resume_offset
+    FROM firsts f LEFT JOIN latest l USING (kafka_partition)
+),
+pending AS (
+    SELECT DISTINCT g.kafka_partition, g.kafka_offset, g.kafka_ts, g.topic, g.value
+    FROM game_messages g JOIN positions p USING (kafka_partition)
+    WHERE g.kafka_offset >= p.resume_offset
+),
+"""
+
+RESUMED_RAW_EVENTS = (
+    _RESUME_POSITIONS
+    + _DECODE.strip().replace("FROM game_messages", "FROM pending", 1)
+    + """
+SELECT kafka_partition, kafka_offset,
+       date_trunc('second', event_timestamp) AS event_timestamp,
+       CAST(event_timestamp AS DATE) AS event_date,
+       coalesce(event_name, '') AS event_name, coalesce(user_id, '') AS user_id, '' AS username,
+       coalesce(session_id, '') AS session_id, coalesce(platform, '') AS platform,
+       coalesce(country, '') AS country, coalesce(game_version, '') AS game_version,
+       CAST(((coalesce(level, 0) % 65536) + 65536) % 65536 AS INTEGER) AS level,
+       '' AS device_model, coalesce(event_params, '') AS event_params
+FROM valid
+"""
+)
+
+
 BY_QUERY = {
     "decode_game_messages": DECODED_EVENTS,
     "valid_events": VALID_EVENTS,
@@ -781,6 +844,9 @@ BY_QUERY = {
     "raw_events_with_profile": RAW_EVENTS_WITH_PROFILE,
     "replay_idempotent_revenue": PLAYER_REVENUE_STORED,
     "revenue_table_compaction": PLAYER_REVENUE_STORED,
+    "processed_topic_round_trip": PROCESSED_RAW_ROUND_TRIP,
+    "revenue_exact_decimal": PLAYER_REVENUE_EXACT,
+    "resume_from_commits": RESUMED_RAW_EVENTS,
 }
 
 # Streaming jobs: what a reader sees once a stream has read every message.
