@@ -160,3 +160,27 @@ def test_message_outcomes_add_up(spark):
     classified = dm(topic(spark, GOLDEN), keep_undecodable=True)
     got = {r.outcome: r.messages for r in quality.message_outcomes(classified).collect()}
     assert got == {"skipped": 1, "valid": 9, "rejected": 7, "no_output": 1}
+
+
+def test_commit_rewinds_across_chunk_boundaries(spark):
+    import datetime as dt
+
+    from playpulse.operators import broker
+
+    t = dt.datetime(2026, 5, 4, 10, 59, 58)
+    # Made-up commits of one group and partition: a repeat, a reset right after
+    # an hour boundary, one inside an hour, and one after hours of silence.
+    commits = [
+        (t, 100), (t + dt.timedelta(seconds=1), 200), (t + dt.timedelta(seconds=1), 200),
+        (t + dt.timedelta(seconds=3), 50),
+        (t + dt.timedelta(minutes=10), 300), (t + dt.timedelta(minutes=11), 250),
+        (t + dt.timedelta(hours=5), 10),
+    ]
+    rows = [("g", "game_events", 0, off, ts, None, None) for (ts, off) in commits]
+    df = spark.createDataFrame(
+        rows,
+        "group_id string, topic string, kafka_partition int, committed_offset bigint, "
+        "commit_ts timestamp, leader_epoch int, commit_metadata string",
+    )
+    got = sorted((r.previous_offset, r.committed_offset, r.reread) for r in broker.commit_rewinds(df).collect())
+    assert got == [(200, 50, 150), (250, 10, 240), (300, 250, 50)]
