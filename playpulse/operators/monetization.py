@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from playpulse.operators.joins import small_side
 from playpulse.schemas import MONEY
 
-# Purchases per (player, minute) chunk bound the work of one ordering task.
-RUNNING_CHUNK = "minute"
+# Purchases per (player, second) chunk bound the work of one ordering task; the
+# chunks of one player (at most the seconds of the time span) are ordered in one.
+RUNNING_CHUNK = "second"
 
 
 def revenue_by_day_country(purchases: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def first_purchase_per_player(tagged_valid: DataFrame) -> DataFrame:
 def running_revenue(purchases: DataFrame) -> DataFrame:
     """Running revenue per player after each purchase, in event-time order.
 
-    A prefix sum split into (player, minute) chunks, so that a player with a
+    A prefix sum split into (player, second) chunks, so that a player with a
     huge purchase volume is spread over many tasks instead of one.  One
     shuffle by chunk feeds a single ordering per chunk, which gives each
     purchase its place and running sum inside the chunk and the chunk's
