@@ -161,6 +161,7 @@ def message_outcomes(classified: DataFrame) -> DataFrame:
     )
     counts = classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))
     every = classified.sparkSession.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    # One row per outcome: at most four rows, whatever the data size.
     return every.join(F.broadcast(counts), "outcome", "left").select(
         "outcome", F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages")
     )
