@@ -124,6 +124,34 @@ SELECT '{"user_id":"' || coalesce(user_id, '') || '","event_name":"' || coalesce
 FROM rej
 """)
 
+# Dead letters keeping the message text and its real position.
+DEAD_LETTER_SOURCES = _with("""
+SELECT value AS raw_payload, error_reason, kafka_offset, kafka_partition
+FROM rej
+""")
+
+# Dead letters that also take events whose time does not parse.
+DEAD_LETTER_REASONS_WITH_NULL_TIME = _with("""
+SELECT '{"user_id":"' || coalesce(user_id, '') || '","event_name":"' || coalesce(event_name, '')
+       || '","platform":"' || coalesce(platform, '') || '"}' AS raw_payload,
+       CASE WHEN coalesce(user_id, '') = '' THEN 'missing_user_id'
+            WHEN coalesce(event_name, '') = '' THEN 'missing_event_name'
+            WHEN coalesce(platform, '') = '' THEN 'missing_platform'
+            ELSE 'invalid_timestamp' END AS error_reason,
+       CAST(-1 AS BIGINT) AS kafka_offset, CAST(-1 AS INTEGER) AS kafka_partition
+FROM dec
+WHERE coalesce(user_id, '') = '' OR coalesce(event_name, '') = '' OR coalesce(platform, '') = ''
+   OR event_timestamp <= TIMESTAMP '2020-01-01 00:00:00' OR event_timestamp IS NULL
+""")
+
+# Dead-letter jobs, compared on every column but the receipt time (the wall clock).
+REJECTS_BY_QUERY = {
+    "dead_letter_events": DEAD_LETTER_REASONS,
+    "stream_dead_letters": DEAD_LETTER_REASONS,
+    "rejects_with_source": DEAD_LETTER_SOURCES,
+    "rejects_null_timestamp": DEAD_LETTER_REASONS_WITH_NULL_TIME,
+}
+
 DEAD_LETTER_BREAKDOWN = _with("""
 SELECT error_reason, count(*) AS cnt FROM rej GROUP BY error_reason
 """)
