@@ -86,7 +86,7 @@ def _batch_jobs():
 
 
 @pytest.mark.parametrize("name,job", _batch_jobs(), ids=[n for n, _ in _batch_jobs()])
-def test_each_job_parses_the_topic_at_most_once(spark, sf_tiny, name, job):
+def test_each_job_parses_the_topic_at_most_once_and_runs_no_python(spark, sf_tiny, name, job):
     # JSON decoding is the dominant cost at scale: a second parse doubles a job.
     df = job(spark, sf_tiny)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -95,3 +95,4 @@ def test_each_job_parses_the_topic_at_most_once(spark, sf_tiny, name, job):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("from_json(") <= 1
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
