@@ -93,3 +93,16 @@ def test_resume_loads_only_unread_records(spark, sf_small):
     assert rows
     assert all(r.kafka_offset >= lag.get(r.kafka_partition, -1) for r in rows)
     assert len(rows) == len({(r.kafka_partition, r.kafka_offset) for r in rows})
+
+
+def test_partitioned_write_does_not_multiply_files_by_tasks(spark, sf_small):
+    import glob
+
+    root = tempfile.mkdtemp(prefix="run-")
+    table = tables.table(spark, root, "raw_events", owner="files")
+    table.write_batch(pipeline.raw_events_rows(spark, sf_small), 0)
+    dates = glob.glob(os.path.join(root, "raw_events", "batch_id=0", "event_date=*"))
+    files = glob.glob(os.path.join(root, "raw_events", "batch_id=0", "event_date=*", "*.parquet"))
+    # Small dates are merged into few tasks, so files track dates, not tasks times dates.
+    assert len(dates) > 8
+    assert len(files) <= 2 * len(dates)
