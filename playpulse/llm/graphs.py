@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.llm.storage import stored
@@ -53,3 +55,31 @@ def paired_blocks(members: DataFrame, group: str, node: str, size: int) -> DataF
         F.least("block", "other").alias("left"),
         F.greatest("block", "other").alias("right"),
     )
+
+
+#: Bits of the filter that thins out rows before a join (8 MB), and of one stored part of it.
+FILTER_BITS, PART_BITS = 2**26, 2**15
+
+
+def may_be_among(members: DataFrame, column: str) -> Column:
+    """Condition that holds for all rows whose ``column`` is in ``members``, and for few others.
+
+    Rows with long texts that a join would drop need not be shuffled for it.
+    The filter has one bit for each hash of ``column``, so its size is fixed;
+    with very many members it lets more rows through, never fewer.
+    """
+
+    slot = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    part = F.floor(slot / PART_BITS).alias("part")
+    parts = members.groupBy(part).agg(F.bitmap_construct_agg(slot % PART_BITS).alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for row in parts:
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    shared = members.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_set(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return is_set(slot)

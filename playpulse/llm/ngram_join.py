@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.llm.graphs import connected_components, paired_blocks
+from playpulse.llm.graphs import connected_components, may_be_among, paired_blocks
 from playpulse.llm.storage import stored
 
 WORDS = re.compile(r"\w+").findall
@@ -161,7 +161,9 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, reca
     candidates = heads.join(buckets, ["pos", "col"]).select(F.col("head").alias("a"), F.col("low").alias("b"))
     groups = connected_components(candidates).withColumnRenamed("node", "head")
 
-    members = docs.select(F.col("doc_id").alias("head"), "text").join(groups, "head").dropDuplicates(["head"])
+    groups = stored(groups, "candidates")
+    members = docs.select(F.col("doc_id").alias("head"), "text").where(may_be_among(groups, "head"))
+    members = members.join(groups, "head").dropDuplicates(["head"])
     members = members.join(classes.select("head", "copies"), "head")
 
     def compare(table: pa.Table) -> pa.Table:
