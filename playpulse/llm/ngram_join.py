@@ -27,12 +27,14 @@ def choose_bands(similarity: float, recall: float, hashes: int = 128) -> tuple[i
     Two texts of just ``similarity`` agree in some band with probability
     ``recall`` at least; more rows a band leave fewer dissimilar candidates.
     """
-    fits = (1, math.ceil(math.log(1 - recall) / math.log(1 - similarity)))
-    for rows in range(1, hashes + 1):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
-        if bands * rows <= hashes:
-            fits = (rows, bands)
-    return fits[1], fits[0]
+
+    def bands(rows: int) -> int:
+        return math.ceil(math.log(1 - recall) / math.log1p(-(similarity**rows)))
+
+    rows = 1
+    while (rows + 1) * bands(rows + 1) <= hashes:
+        rows += 1
+    return bands(rows), rows
 
 
 class WordHashes(dict):

@@ -88,6 +88,20 @@ def learned_spans(texts: list[str], plain: list[list[Span]], field: SkipChainFie
     return out
 
 
+def with_echoes(text: str) -> tuple[str, list[tuple[int, int, int]]]:
+    """A text to learn from and its known spans, with each phone number once more but without its country code.
+
+    The repeats show how far one mention speaks for another that lacks the usual form.
+    """
+    spans = by_place(plain_spans(text))
+    for start, end, label in list(spans):
+        if label == 4:
+            bare = re.sub(r"^\+[0-9]+[ .-]*", "", text[start:end])
+            spans.append((len(text) + 1, len(text) + 1 + len(bare), label))
+            text += "\n" + bare
+    return text, spans
+
+
 def learn_field(docs: DataFrame, max_docs: int = 5000) -> SkipChainField:
     """The field fitted on what the fixed patterns find in at most ``max_docs`` texts, taken by a hash of their id."""
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
@@ -95,7 +109,8 @@ def learn_field(docs: DataFrame, max_docs: int = 5000) -> SkipChainField:
     lines = sample.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where("line rlike '[0-9@]'")
     texts = lines.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "line"))).alias("lines"))
     texts = texts.select(F.array_join("lines.line", "\n")).toArrow().column(0).to_pylist()
-    return fit_field(candidate_tokens(texts, [by_place(plain_spans(text)) for text in texts]))
+    texts, spans = zip(*map(with_echoes, texts)) if texts else ((), ())
+    return fit_field(candidate_tokens(texts, spans))
 
 
 def find_personal_data(docs: DataFrame, certain: float = 0.95) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,7 +52,7 @@ class Tokens:
     skips: np.ndarray
 
 
-def candidate_tokens(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Tokens:
+def candidate_tokens(texts: Sequence[str], spans: Sequence[list[tuple[int, int, int]]]) -> Tokens:
     """Tokens with a digit or an at sign; all others are never personal data of these kinds.
 
     ``spans`` holds sorted (start, end, label) of what is already known.
@@ -115,7 +116,7 @@ class SkipChainField:
         return np.exp(own - np.logaddexp.reduce(own, axis=1, keepdims=True))
 
 
-def fit_field(tokens: Tokens, steps: int = 400, rate: float = 0.5, penalty: float = 1e-3) -> SkipChainField:
+def fit_field(tokens: Tokens, steps: int = 3000, rate: float = 0.5, penalty: float = 1e-4) -> SkipChainField:
     """Maximise the pseudo-likelihood of the known labels by gradient steps.
 
     A third of the tokens is learned from its neighbours alone, so that the
@@ -129,6 +130,7 @@ def fit_field(tokens: Tokens, steps: int = 400, rate: float = 0.5, penalty: floa
         np.add.at(near[kind], a, known[b])
         np.add.at(near[kind], b, known[a])
     seen = tokens.looks * (np.random.default_rng(5).random((n, 1)) > 1 / 3)
+    seen[:, 0] = 1
     x = np.c_[seen, near[0], near[1]]
     weights = np.zeros((x.shape[1], LABELS))
     for _ in range(steps if n else 0):
