@@ -124,6 +124,15 @@ def json_number(doc: Column, path: str) -> Column:
     )
 
 
+def total_money(total: Column) -> Column:
+    """A sum of amounts as decimal(18,4); one beyond its range becomes the nearest value inside it.
+
+    Clients choose the amounts, so a huge total must not stop the job.
+    """
+    most = F.lit("99999999999999.9999").cast(MONEY)
+    return F.greatest(F.least(total, most), -most).cast(MONEY)
+
+
 def truncated_amount(text: str | Column) -> Column:
     """Money text to decimal(18,4) through double precision, truncating toward zero.
 
@@ -131,7 +140,9 @@ def truncated_amount(text: str | Column) -> Column:
     decimal range.  19.99 becomes 19.9899 because 19.99 * 10000 is just below
     199900 in double precision.
     """
-    amount = F.coalesce(col(text).try_cast("double"), F.lit(0.0))
+    # The cast alone would also take a Java type letter after the number, as in "4.99d".
+    number = F.when(col(text).rlike(r"[0-9.]\s*$"), col(text).try_cast("double"))
+    amount = F.coalesce(number, F.lit(0.0))
     scaled = (amount * F.lit(10000.0)).try_cast("long")
     exact = scaled.cast("decimal(20,0)") * F.lit(0.0001).cast("decimal(5,4)")
     return F.coalesce(exact.try_cast(MONEY), F.lit(0).cast(MONEY))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.columns import json_integer, json_string, present, with_json_doc
+from playpulse.functions.columns import json_integer, json_string, present, total_money, with_json_doc
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -200,8 +200,6 @@ def top_users_by_events(valid: DataFrame, n: int = 20) -> DataFrame:
 
 def player_activity_summary(valid_with_amounts: DataFrame) -> DataFrame:
     """One row per player; needs the ``is_purchase`` and ``amount`` columns of purchase tagging."""
-    from playpulse.schemas import MONEY
-
     return valid_with_amounts.groupBy("user_id").agg(
         F.min("event_timestamp").alias("first_seen"),
         F.max("event_timestamp").alias("last_seen"),
@@ -209,7 +207,5 @@ def player_activity_summary(valid_with_amounts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_distinct(F.when(present("session_id"), F.col("session_id"))).alias("sessions"),
         F.count(F.when(F.col("is_purchase"), 1)).alias("purchases"),
-        F.coalesce(F.sum(F.when(F.col("is_purchase"), F.col("amount"))), F.lit(0))
-        .cast(MONEY)
-        .alias("revenue"),
+        total_money(F.coalesce(F.sum(F.when(F.col("is_purchase"), F.col("amount"))), F.lit(0))).alias("revenue"),
     )

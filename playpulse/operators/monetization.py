@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.operators.joins import small_side
+from playpulse.functions.columns import total_money
 from playpulse.schemas import MONEY
 
 # Purchases per (player, second) chunk bound the work of one ordering task; the
@@ -18,7 +18,7 @@ def revenue_by_day_country(purchases: DataFrame) -> DataFrame:
         F.to_date("event_timestamp").alias("day"),
         F.coalesce(F.col("country"), F.lit("")).alias("country"),
     ).agg(
-        F.sum("amount").cast(MONEY).alias("revenue"),
+        total_money(F.sum("amount")).alias("revenue"),
         F.count(F.lit(1)).alias("purchases"),
         F.count_distinct("user_id").alias("payers"),
     )
@@ -27,11 +27,11 @@ def revenue_by_day_country(purchases: DataFrame) -> DataFrame:
 def revenue_by_item(purchases: DataFrame, store_items: DataFrame) -> DataFrame:
     """Per item: revenue, purchases, buyers and the catalogue type of an equal item id."""
     per_item = purchases.groupBy("item_id").agg(
-        F.sum("amount").cast(MONEY).alias("revenue"),
+        total_money(F.sum("amount")).alias("revenue"),
         F.count(F.lit(1)).alias("purchases"),
         F.count_distinct("user_id").alias("buyers"),
     )
-    catalogue = small_side(store_items.select("item_id", "item_type"))
+    catalogue = store_items.select("item_id", "item_type")
     return per_item.join(catalogue, "item_id", "left").select(
         "item_id", "item_type", "revenue", "purchases", "buyers"
     )
@@ -46,9 +46,7 @@ def daily_monetization(tagged_valid: DataFrame) -> DataFrame:
     per_day = tagged_valid.groupBy(F.to_date("event_timestamp").alias("day")).agg(
         F.count_distinct("user_id").alias("dau"),
         F.count_distinct(F.when(F.col("is_purchase"), F.col("user_id"))).alias("payers"),
-        F.coalesce(F.sum(F.when(F.col("is_purchase"), F.col("amount"))), F.lit(0))
-        .cast(MONEY)
-        .alias("revenue"),
+        total_money(F.coalesce(F.sum(F.when(F.col("is_purchase"), F.col("amount"))), F.lit(0))).alias("revenue"),
     )
     revenue = F.col("revenue").cast("double")
     return per_day.select(
@@ -138,14 +136,14 @@ def running_revenue(purchases: DataFrame) -> DataFrame:
         "kafka_partition",
         "kafka_offset",
         "amount",
-        (F.col("run") + F.col("s_before")).cast(MONEY).alias("running_revenue"),
+        total_money(F.col("run") + F.col("s_before")).alias("running_revenue"),
     )
 
 
 def currency_mix(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("currency").agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.sum("amount").cast(MONEY).alias("revenue"),
+        total_money(F.sum("amount")).alias("revenue"),
         F.count_distinct("user_id").alias("payers"),
     )
 
@@ -157,9 +155,7 @@ def price_check(purchases: DataFrame, store_items: DataFrame) -> DataFrame:
     sees one row per distinct price paid, not one per purchase.
     """
     per_price = purchases.groupBy("item_id", "revenue_usd").agg(F.count(F.lit(1)).alias("n"))
-    catalogue = small_side(
-        store_items.select("item_id", F.col("price_usd").alias("list_price"), F.lit(True).alias("_known"))
-    )
+    catalogue = store_items.select("item_id", F.col("price_usd").alias("list_price"), F.lit(True).alias("_known"))
     joined = per_price.join(catalogue, "item_id", "left")
     paid = F.col("revenue_usd").try_cast("decimal(38,10)")
     off = F.col("_known").isNotNull() & (paid.isNull() | (paid != F.col("list_price")))

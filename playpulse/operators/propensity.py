@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.columns import present, seconds_between
+from playpulse.functions.columns import present
 
 FEATURES = [
     "events",
@@ -37,18 +37,16 @@ FEATURES = [
     "known_player",
 ]
 
-MAX_AHEAD_SECONDS = 300
-
-
 def player_days(tagged_valid: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per (player, active day) with features and the next-day label.
 
     Needs valid events tagged with ``is_purchase`` and ``amount``.  Every
     per-player window runs over day rows, whose number follows the time span,
-    not the player's event volume.
+    not the player's event volume.  An event of a clock that runs ahead counts
+    on the day the broker received it.
     """
-    trusted = tagged_valid.where(seconds_between("event_timestamp", "kafka_ts") <= MAX_AHEAD_SECONDS)
-    daily = trusted.groupBy("user_id", F.to_date("event_timestamp").alias("day")).agg(
+    happened = F.least("event_timestamp", "kafka_ts")
+    daily = tagged_valid.groupBy("user_id", F.to_date(happened).alias("day")).agg(
         F.count(F.lit(1)).cast("double").alias("events"),
         F.count_distinct(F.when(present("session_id"), F.col("session_id"))).cast("double").alias("sessions"),
         F.count(F.when(F.col("is_purchase"), 1)).cast("double").alias("purchases"),

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.schemas import MONEY
+from playpulse.functions.columns import total_money
 
 
 def revenue_per_player(player_revenue: DataFrame) -> DataFrame:
     return player_revenue.groupBy("user_id", "username").agg(
-        F.sum("total_revenue_usd").cast(MONEY).alias("revenue"),
+        total_money(F.sum("total_revenue_usd")).alias("revenue"),
         F.sum("purchase_count").cast("long").alias("purchases"),
     )
 

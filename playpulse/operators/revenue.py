@@ -18,6 +18,7 @@ from playpulse.functions.columns import (
     json_string,
     present,
     time_text,
+    total_money,
     truncated_amount,
     with_json_doc,
 )
@@ -99,6 +100,6 @@ def rollup(rows: DataFrame) -> DataFrame:
     """
     return rows.groupBy(*REVENUE_KEY).agg(
         F.max("username").alias("username"),
-        F.sum("total_revenue_usd").cast(MONEY).alias("total_revenue_usd"),
+        total_money(F.sum("total_revenue_usd")).alias("total_revenue_usd"),
         F.sum("purchase_count").cast("long").alias("purchase_count"),
     ).select("user_id", "username", "country", "platform", "total_revenue_usd", "purchase_count")

@@ -115,6 +115,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 class BatchTable:
     """One stored table in a folder, with per-batch idempotent writes."""
 
@@ -174,7 +179,7 @@ class BatchTable:
         writer.parquet(path)
 
     # -- reading ---------------------------------------------------------
-    def _committed(self, prefix: str, parent: str) -> list[tuple[int, str]]:
+    def _committed(self, prefix: str, parent: str, after: int = -1) -> list[tuple[int, str]]:
         fs, path = _fs(self.spark, parent)
         if not fs.exists(path):
             return []
@@ -187,6 +192,8 @@ class BatchTable:
                 number = int(name[len(prefix):])
             except ValueError:
                 continue
+            if number <= after:
+                continue
             full = f"{parent}/{name}"
             marker_fs, marker = _fs(self.spark, f"{full}/_SUCCESS")
             if marker_fs.exists(marker):
@@ -230,7 +237,7 @@ class BatchTable:
             parts.append(
                 self._read_folder(snapshot[1]).withColumn("batch_id", F.lit(upto).cast("long"))
             )
-        paths = [path for number, path in self._committed("batch_id=", self.root) if number > upto]
+        paths = [path for _, path in self._committed("batch_id=", self.root, after=upto)]
         if paths:
             parts.append(
                 self.spark.read.schema(self._read_schema(True))
@@ -269,14 +276,15 @@ class BatchTable:
         """Write a snapshot of the merged table covering every committed batch.
 
         Returns the snapshot as written.  Later batches stay readable on top of
-        it; compacting again without new batches rewrites the same content.
+        it; compacting again without new batches returns it untouched.
         """
-        committed = self.batches()
         snapshot = self.latest_snapshot()
-        upto = max(committed + ([snapshot[0]] if snapshot else []), default=-1)
-        merged = self.read()
-        path = f"{self.root}/snapshot/upto={upto}"
-        self._write(self._stored_form(merged), path)
+        newer = self._committed("batch_id=", self.root, after=snapshot[0] if snapshot else -1)
+        if snapshot and not newer:
+            path = snapshot[1]
+        else:
+            path = f"{self.root}/snapshot/upto={newer[-1][0] if newer else -1}"
+            self._write(self._stored_form(self.read()), path)
         names = [f.name for f in self.spec.schema.fields]
         snap = self._read_folder(path).select(*names)
         if self.spec.name == "player_revenue":

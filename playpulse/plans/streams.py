@@ -74,7 +74,9 @@ def stream_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_dedup_messages")
-    return _to_folder(jobs.dedup_stream(_source(spark, tables_dir)), root, "game_messages")
+    records = _source(spark, tables_dir)
+    jobs.dedup_query(records, f"{root}/game_messages", f"{root}/_checkpoints/game_messages").awaitTermination()
+    return jobs.read_deduplicated(records, f"{root}/game_messages")
 
 
 def _one_job(spark: SparkSession, tables_dir: str, name: str, job: str) -> DataFrame:
@@ -147,8 +149,14 @@ def checkpoint_restart(spark: SparkSession, tables_dir: str, stop_after: float =
     bounds = messages.agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi")).first()
     cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) * (first / slices)
     land_for_replay(messages.where(F.col("kafka_ts") < F.lit(cut)), landing)
-    source = stream_messages(spark, landing)
-    errors = jobs.fanout(source, root)
+    # Stopped part-way: without the closing batch that only moves the watermark.
+    closing = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(closing)
+    spark.conf.set(closing, "false")
+    try:
+        errors = jobs.fanout(stream_messages(spark, landing), root)
+    finally:
+        spark.conf.set(closing, before)
     land_for_replay(messages.where(F.col("kafka_ts") >= F.lit(cut)), landing)
     errors2 = jobs.fanout(stream_messages(spark, landing), root)
     failed = {k: v for k, v in {**errors, **errors2}.items() if v}

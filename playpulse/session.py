@@ -22,10 +22,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local folder only when unset."""
+    """The session's checkpoint folder; a local session without one gets a new local folder.
+
+    On a cluster the folder must be set: executors would each write to a disk
+    of their own, and results would be incomplete.
+    """
     context = spark.sparkContext
     folder = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="playpulse-"))
         folder = context.getCheckpointDir()
     return folder.rstrip("/")

@@ -34,20 +34,7 @@ OBJECT_START = r"^[ \t\r\n]*\{"
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The landed topic as a batch DataFrame with the declared record schema."""
-    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
-
-
-def spread(records: DataFrame) -> DataFrame:
-    """Spread records over all cores when the scan yields fewer splits than cores.
-
-    Decoding JSON is the expensive step; a file with a single row group would
-    otherwise be decoded by one task.  A large input already has more splits
-    than cores and is left as it is, so this never adds a shuffle at scale.
-    """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores, "kafka_partition", "kafka_offset")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
 def stream_messages(spark: SparkSession, directory: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -59,12 +46,12 @@ def stream_messages(spark: SparkSession, directory: str, files_per_trigger: int
 
 
 def stream_landed(spark: SparkSession, tables_dir: str, name: str = "game_messages") -> DataFrame:
-    """The landed topic file inside a tables folder, read as a file stream in place."""
-    return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+    """The landed topic inside a tables folder, one file or a folder of files, read as a file stream in place.
+
+    A file stream takes a folder or a pattern; the pattern here matches the
+    topic's own path alone.
+    """
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{tables_dir}/{name}.parque[t]")
 
 
 def stream_kafka(
@@ -85,7 +72,6 @@ def stream_kafka(
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(int(max_offsets_per_trigger)))
@@ -100,7 +86,7 @@ def stream_kafka(
     )
 
 
-def land_for_replay(messages: DataFrame, directory: str, slices: int = 1, exact_order: bool = False) -> None:
+def land_for_replay(messages: DataFrame, directory: str, slices: int = 1) -> None:
     """Append broker records to a folder as time-ordered slices a file stream replays in order.
 
     Slice ``k`` holds the records whose broker time falls in the ``k``-th equal
@@ -109,19 +95,10 @@ def land_for_replay(messages: DataFrame, directory: str, slices: int = 1, exact_
     broker-time order.  Appending more records later lets a stopped stream
     resume on them.
 
-    The files of one slice carry no order among themselves; ``exact_order``
-    writes each slice as a single file sorted by broker time, for replays
-    whose consumers hold broker-time watermarks.  That puts a whole slice in
-    one task, so keep such slices small.
+    The files of one slice carry no order among themselves.
     """
-
-    def write(part: DataFrame) -> None:
-        if exact_order:
-            part = part.coalesce(1).sortWithinPartitions("kafka_ts")
-        part.write.mode("append").parquet(directory)
-
     if slices <= 1:
-        write(messages)
+        messages.write.mode("append").parquet(directory)
         return
     bounds = messages.agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -134,7 +111,7 @@ def land_for_replay(messages: DataFrame, directory: str, slices: int = 1, exact_
     )
     tagged = messages.withColumn("_slice", position.cast("int"))
     for k in range(slices):
-        write(tagged.where(F.col("_slice") == k).drop("_slice"))
+        tagged.where(F.col("_slice") == k).drop("_slice").write.mode("append").parquet(directory)
 
 
 def parse_messages(messages: DataFrame, keep: list[str] | None = None, keep_undecodable: bool = False) -> DataFrame:

@@ -135,10 +135,13 @@ def run_to_end(queries: dict[str, StreamingQuery]) -> dict[str, str | None]:
 def fanout(records: DataFrame, root: str, trigger: Trigger = Trigger(), names=TABLE_NAMES) -> dict[str, str | None]:
     """Start the four jobs on one source definition, each with its own checkpoint."""
     prepare_streaming(records.sparkSession)
-    queries = {}
+    queries, failed = {}, {}
     for name in names:
-        queries[name] = JOBS[name](records, root, trigger)
-    return run_to_end(queries)
+        try:
+            queries[name] = JOBS[name](records, root, trigger)
+        except Exception as exc:  # the other jobs still start
+            failed[name] = str(exc)
+    return run_to_end(queries) | failed
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -198,12 +201,34 @@ def running_revenue_stream(records: DataFrame) -> DataFrame:
     )
 
 
-def dedup_stream(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Drop re-delivered records by (topic, partition, offset).
+RECORD_ID = ["topic", "kafka_partition", "kafka_offset"]
+
+
+def dedup_query(records: DataFrame, folder: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Store each broker record once, however late or often its copies arrive.
 
-    Copies carry the same broker time, so seen ids are kept only until the
-    broker-time watermark passes them, which bounds the state.
+    Copies share their broker time, so a micro-batch is compared only with what
+    is stored for the same broker hours.  A retried batch rewrites its own
+    folder and ignores what that held.  ``read_deduplicated`` returns the rows.
     """
-    return records.withWatermark("kafka_ts", horizon).dropDuplicatesWithinWatermark(
-        ["topic", "kafka_partition", "kafka_offset"]
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark, keys = batch.sparkSession, ["broker_hour", *RECORD_ID]
+        rows = batch.dropDuplicates(RECORD_ID).withColumn("broker_hour", F.date_format("kafka_ts", "yyyy-MM-dd-HH"))
+        if tables.exists(spark, folder):
+            hours = [row[0] for row in rows.select("broker_hour").distinct().collect()]
+            stored = spark.read.schema(f"{batch_columns(batch)}, batch_id long, broker_hour string").parquet(folder)
+            stored = stored.where(F.col("broker_hour").isin(hours) & (F.col("batch_id") != batch_id))
+            rows = rows.join(stored.select(keys), keys, "left_anti")
+        rows.write.mode("overwrite").partitionBy("broker_hour").parquet(f"{folder}/batch_id={batch_id}")
+
+    return start_query(records, "deduplicated", checkpoint, store, trigger)
+
+
+def batch_columns(rows: DataFrame) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+
+
+def read_deduplicated(records: DataFrame, folder: str) -> DataFrame:
+    """The records that ``dedup_query`` has stored in ``folder``, in the columns of ``records``."""
+    return records.sparkSession.read.parquet(folder).select(records.columns)

@@ -171,25 +171,56 @@ def test_running_revenue_stream_equals_summed_table(spark, sf_small):
     assert same(spark_rows(streamed), spark_rows(per_user))
 
 
-def test_stream_dedup_equals_batch_dedup(spark, sf_small):
+def test_stream_dedup_keeps_every_record_whatever_the_order(spark, sf_small):
+    """Partitions arrive one after another, and the stream stops and restarts in between."""
     from playpulse.operators import broker
 
     root = tempfile.mkdtemp(prefix="run-")
-    landing = os.path.join(root, "landing")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
     messages = read_messages(spark, os.path.join(sf_small, "game_messages.parquet"))
-    land_for_replay(messages, landing, 6, exact_order=True)
-    out = os.path.join(root, "out")
-    query = (
-        jobs.dedup_stream(stream_messages(spark, landing, files_per_trigger=2))
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", os.path.join(root, "ck"))
-        .trigger(availableNow=True)
-        .start()
+    partitions = sorted(r[0] for r in messages.select("kafka_partition").distinct().collect())
+    for partition in [*partitions, partitions[0]]:
+        messages.where(messages.kafka_partition == partition).write.mode("append").parquet(landing)
+        records = stream_messages(spark, landing)
+        jobs.dedup_query(records, out, os.path.join(root, "ck")).awaitTermination()
+    assert same(spark_rows(jobs.read_deduplicated(records, out)), spark_rows(broker.dedup_records(messages)))
+
+
+def test_topic_stored_as_a_folder_streams_like_one_file(spark, sf_small):
+    from playpulse.sources.messages import stream_landed
+
+    root = tempfile.mkdtemp(prefix="run-")
+    messages = read_messages(spark, os.path.join(sf_small, "game_messages.parquet"))
+    messages.repartition(5).write.parquet(os.path.join(root, "game_messages.parquet"))
+    for tables_dir, name in ((root, "folder"), (sf_small, "file")):
+        errors = jobs.fanout(stream_landed(spark, tables_dir), os.path.join(root, name), names=["raw_events"])
+        assert errors == {"raw_events": None}
+    folder, file = (tables.table(spark, os.path.join(root, n), "raw_events").read() for n in ("folder", "file"))
+    assert folder.count() == file.count() > 0
+
+
+def test_a_job_that_cannot_start_leaves_the_others_running(spark, landed, monkeypatch):
+    def broken(*_):
+        raise ValueError("no start")
+
+    monkeypatch.setitem(jobs.JOBS, "raw_events", broken)
+    root = tempfile.mkdtemp(prefix="run-")
+    errors = jobs.fanout(stream_messages(spark, landed), root, names=["raw_events", "dead_letter_events"])
+    assert errors == {"raw_events": "no start", "dead_letter_events": None}
+    assert tables.table(spark, root, "dead_letter_events").read().count() > 0
+
+
+def test_huge_purchases_do_not_stop_revenue(spark):
+    from playpulse.functions.columns import truncated_amount
+    from playpulse.operators import revenue
+
+    # Made-up purchases: two that together leave the range of the stored totals, and odd amount texts.
+    rows = [("a", "90000000000000"), ("a", "90000000000000"), ("b", "2.5"), ("b", "4.99d"), ("b", "1f")]
+    bought = spark.createDataFrame(rows, "user_id string, paid string").selectExpr(
+        "user_id", "user_id as username", "'DE' as country", "'web' as platform", "paid"
     )
-    query.awaitTermination()
-    batch = broker.dedup_records(read_messages(spark, os.path.join(sf_small, "game_messages.parquet")))
-    assert same(spark_rows(spark.read.parquet(out)), spark_rows(batch))
+    totals = revenue.rollup(revenue.revenue_deltas(bought.withColumn("amount", truncated_amount("paid"))))
+    assert {r.user_id: str(r.total_revenue_usd) for r in totals.collect()} == {"a": "99999999999999.9999", "b": "2.5000"}
 
 
 # Made-up arrivals per broker minute: (event time, user).  A row without a user
