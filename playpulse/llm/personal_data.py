@@ -113,7 +113,7 @@ def learn_field(docs: DataFrame, max_docs: int = 5000) -> SkipChainField:
     return fit_field(candidate_tokens(texts, spans))
 
 
-def find_personal_data(docs: DataFrame, certain: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, certain: float = 0.9) -> DataFrame:
     """Spans of personal data in every text.
 
     Fixed patterns find what has the usual form.  A skip-chain conditional
@@ -146,7 +146,7 @@ def find_personal_data(docs: DataFrame, certain: float = 0.95) -> DataFrame:
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("plain", pa.bool_())]))
 
 
-def mask_personal_data(docs: DataFrame, certain: float = 0.95) -> DataFrame:
+def mask_personal_data(docs: DataFrame, certain: float = 0.9) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced by its kind, as in ``<email>``.
 
     Finds what ``find_personal_data`` finds.  Where spans overlap, the first one
