@@ -15,6 +15,9 @@ from playpulse.llm.token_ids import word_encoder
 
 Layout = list[tuple[tuple[int, ...], int]]
 
+#: Texts that are split into words together.
+TOGETHER = 256
+
 #: Rows of one length that are numbered in one task.
 NUMBERED = 200_000
 
@@ -31,7 +34,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
-        for batch in batches:
+        # Few texts at a time: split into words they take many times their size.
+        for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, b.num_rows, TOGETHER)):
             rows = []
             texts = [text or "" for text in batch.column(1).to_pylist()]
             for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):

@@ -120,7 +120,8 @@ def fit_field(tokens: Tokens, steps: int = 3000, rate: float = 0.5, penalty: flo
     """Maximise the pseudo-likelihood of the known labels by gradient steps.
 
     A third of the tokens is learned from its neighbours alone, so that the
-    edges carry weight of their own.
+    edges carry weight of their own.  A token without a known label that
+    resembles a known one may be either, so nothing is learned from it.
     """
     n = len(tokens.label)
     known = np.eye(LABELS)[tokens.label]
@@ -133,10 +134,11 @@ def fit_field(tokens: Tokens, steps: int = 3000, rate: float = 0.5, penalty: flo
     seen[:, 0] = 1
     x = np.c_[seen, near[0], near[1]]
     weights = np.zeros((x.shape[1], LABELS))
+    sure = (tokens.label > 0) | (near[1][:, 1:].sum(axis=1) == 0)
     for _ in range(steps if n else 0):
         score = x @ weights
         p = np.exp(score - np.logaddexp.reduce(score, axis=1, keepdims=True))
-        step = x.T @ (known - p) / n - penalty * weights
+        step = x.T @ ((known - p) * sure[:, None]) / n - penalty * weights
         for block in (step[-2 * LABELS : -LABELS], step[-LABELS:]):
             block[:] = (block + block.T) / 2
         weights += rate * step
