@@ -1,18 +1,20 @@
-"""Minutes whose event volume per platform departs from the usual time-of-day level.
+"""Times whose event volume per platform departs from the usual time-of-day level.
 
-Volumes are counted per platform and broker minute (arrival time, so wrong
-client clocks do not move events around), with silent minutes filled in as
-zero.  The usual level for a platform at a time of day is the median of its
-per-minute volumes in the same quarter hour across all days; the spread is
-the median absolute deviation.  A minute is flagged when it lies more than
-``threshold`` robust standard deviations from the median, with a Poisson
-floor on the spread so that quiet platforms are not flagged for single
-events.
+Volumes are counted per platform by broker time (arrival time, so wrong client
+clocks do not move events around), once per minute and once per quarter hour.
+The usual level of a platform at a time of day is the median volume of the same
+quarter hour across all days; the spread is the median absolute deviation, with
+a Poisson floor so that quiet platforms are not flagged for single events.
+Minutes show short bursts; quarter hours show outages of platforms that send
+only a few events a minute, where one silent minute means nothing.
+
+Silent times count as zero without being stored: they enter the medians as a
+weight, and only those where events are usual become rows of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.session import materialize
@@ -23,47 +25,58 @@ MAD_TO_SIGMA = 1.4826
 
 
 def minute_volumes(valid: DataFrame) -> DataFrame:
-    """Valid events per platform and broker minute, zero-filled between the first and last minute.
+    """Valid events per platform and broker minute; minutes without events have no row.
 
-    The per-minute counts (bounded by platforms times minutes, not by the
-    event volume) are stored once, as both the range and the fill read them.
+    Stored once, as each later step reads them: at most one row for each event,
+    far fewer where platforms are busy.
     """
-    counts = materialize(
-        valid.groupBy("platform", F.date_trunc("minute", "kafka_ts").alias("minute")).agg(
-            F.count(F.lit(1)).alias("events")
-        )
-    )
-    per_platform = counts.groupBy("platform").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    # One row per platform: the window spreads the overall first and last minute to each.
-    everyone = Window.partitionBy(F.lit(0))
-    spans = per_platform.select(
-        "platform", F.min("lo").over(everyone).alias("lo"), F.max("hi").over(everyone).alias("hi")
-    )
-    grid = spans.select(
-        "platform", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute")
+    minute = F.date_trunc("minute", "kafka_ts").alias("at")
+    return materialize(valid.groupBy("platform", minute).agg(F.count(F.lit(1)).alias("events")))
+
+
+def calendar(volumes: DataFrame, minutes: int) -> DataFrame:
+    """Every period of ``minutes`` that lies wholly between the first and last counted minute, and its slot of the day."""
+    seconds, step = 60 * minutes, F.expr(f"INTERVAL {minutes} MINUTES")
+    span = volumes.agg(F.min("at").alias("first"), (F.max("at") + F.expr("INTERVAL 1 MINUTE")).alias("end"))
+    start = F.timestamp_seconds(F.floor(F.unix_timestamp("first") / seconds) * seconds)
+    periods = span.where("first is not null").select("first", "end", F.explode(F.sequence(start, "end", step)).alias("at"))
+    slot = F.floor((F.hour("at") * 60 + F.minute("at")) / F.lit(SLOT_MINUTES)).cast("int").alias("slot")
+    return periods.where((F.col("at") >= F.col("first")) & (F.col("at") + step <= F.col("end"))).select("at", slot)
+
+
+def departures(volumes: DataFrame, periods: DataFrame, threshold: float) -> DataFrame:
+    """Periods whose volume lies more than ``threshold`` robust standard deviations from the usual one."""
+    key = ["platform", "slot"]
+    counted = volumes.join(periods, "at")
+    silent = counted.groupBy(*key).agg(F.count("*").alias("n")).join(periods.groupBy("slot").agg(F.count("*").alias("all")), "slot")
+    silent = silent.select(*key, F.lit(0).cast("long").alias("events"), (F.col("all") - F.col("n")).alias("times"))
+    weighted = counted.select(*key, "events", F.lit(1).cast("long").alias("times")).unionByName(silent)
+    usual = weighted.groupBy(*key).agg(F.percentile("events", 0.5, F.col("times")).alias("expected"))
+    apart = F.abs(F.col("events") - F.col("expected"))
+    spread = weighted.join(usual, key).groupBy(*key).agg(
+        F.first("expected").alias("expected"), F.percentile(apart, 0.5, F.col("times")).alias("mad")
     )
-    return grid.join(counts, ["platform", "minute"], "left").select(
-        "platform", "minute", F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events")
+    # Silent periods matter only where the median is above zero, so at least half of the periods have events.
+    zeros = spread.where("expected > 0").join(periods, "slot").join(counted.select("platform", "at"), ["platform", "at"], "left_anti")
+    judged = counted.join(spread, key).select("platform", "at", "events", "expected", "mad").unionByName(
+        zeros.select("platform", "at", F.lit(0).cast("long").alias("events"), "expected", "mad")
     )
+    scale = F.greatest(F.col("mad") * MAD_TO_SIGMA, F.sqrt(F.col("expected") + 1.0))
+    return judged.withColumn("score", (F.col("events") - F.col("expected")) / scale).where(F.abs("score") > threshold)
 
 
 def flag_anomalies(volumes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    slot = (F.hour("minute") * 60 + F.minute("minute")) / F.lit(SLOT_MINUTES)
-    with_slot = volumes.withColumn("slot", F.floor(slot).cast("int"))
-    medians = with_slot.groupBy("platform", "slot").agg(
-        F.percentile("events", 0.5).alias("expected")
-    )
-    deviations = with_slot.join(medians, ["platform", "slot"])
-    spread = deviations.groupBy("platform", "slot").agg(
-        F.percentile(F.abs(F.col("events") - F.col("expected")), 0.5).alias("mad")
-    )
-    scored = deviations.join(spread, ["platform", "slot"]).withColumn(
-        "scale",
-        F.greatest(F.col("mad") * MAD_TO_SIGMA, F.sqrt(F.col("expected") + 1.0), F.lit(1.0)),
-    ).withColumn("score", (F.col("events") - F.col("expected")) / F.col("scale"))
-    return scored.where(F.abs(F.col("score")) > threshold).select(
+    """Unusual minutes and quarter hours: ``minute`` is the start, ``minutes`` the length (1 or 15)."""
+    quarter = F.window("at", f"{SLOT_MINUTES} minutes")["start"].alias("at")
+    quarters = volumes.groupBy("platform", quarter).agg(F.sum("events").alias("events"))
+    found = [
+        departures(counts, calendar(volumes, minutes), threshold).withColumn("minutes", F.lit(minutes))
+        for counts, minutes in ((volumes, 1), (quarters, SLOT_MINUTES))
+    ]
+    return found[0].unionByName(found[1]).select(
         "platform",
-        "minute",
+        F.col("at").alias("minute"),
+        "minutes",
         "events",
         F.col("expected").cast("double").alias("expected"),
         F.col("score").cast("double").alias("score"),

@@ -16,15 +16,14 @@ from playpulse.functions.columns import (
 from playpulse.schemas import EVENT_FIELDS
 
 
-def _probes(doc: Column, name: str) -> list[Column]:
+def _probes(name: str) -> list[Column]:
     """The JSON type of the field and its text, probed once per record."""
-    path = f"$.{name}"
     probes = [
-        json_kind(doc, path).alias(f"{name}__kind"),
-        F.try_variant_get(doc, path, "string").alias(f"{name}__text"),
+        json_kind(F.col(name), "$").alias(f"{name}__kind"),
+        F.try_variant_get(name, "$", "string").alias(f"{name}__text"),
     ]
     if name == "level":
-        probes.append(F.try_variant_get(doc, path, "int").alias(f"{name}__int"))
+        probes.append(F.try_variant_get(name, "$", "int").alias(f"{name}__int"))
     return probes
 
 
@@ -53,14 +52,12 @@ def _field_flags(name: str) -> tuple[Column, Column, Column]:
 def field_audit(decodable: DataFrame) -> DataFrame:
     """Per event field: rows, and how many are missing, empty or of the wrong type.
 
-    Takes the decodable records with their ``value``.  Each record is parsed
-    once into a variant and each field probed once; a single aggregate then
+    Takes the decodable records with every field as a variant, so no record is
+    parsed twice.  Each field is probed once; a single aggregate then
     sums all the flags (map-side, one row per task), and its one result row
     is turned into a row per field.
     """
-    probed = with_json_doc(decodable.select("value"), "value", "_doc").select(
-        *[probe for name in EVENT_FIELDS for probe in _probes(F.col("_doc"), name)]
-    )
+    probed = decodable.select(*[probe for name in EVENT_FIELDS for probe in _probes(name)])
     sums = [F.count(F.lit(1)).alias("rows")]
     for i, name in enumerate(EVENT_FIELDS):
         for flag, label in zip(_field_flags(name), ("missing", "empty", "bad")):

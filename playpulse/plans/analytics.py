@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import VariantType
 
 from playpulse.operators import (
     anomalies,
@@ -168,8 +169,7 @@ def retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decodable = parse_messages(inputs.messages(spark, tables_dir), keep=["value"])
-    return audit.field_audit(decodable.select("value"))
+    return audit.field_audit(parse_messages(inputs.messages(spark, tables_dir), keep=[], field_type=VariantType()))
 
 
 def broker_silent_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,5 +221,5 @@ def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Platform minutes whose volume departs from the usual level for that time of day."""
+    """Platform minutes and quarter hours whose volume departs from the usual level for that time of day."""
     return anomalies.flag_anomalies(anomalies.minute_volumes(inputs.valid(spark, tables_dir)))

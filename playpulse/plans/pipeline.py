@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playpulse.functions.columns import parse_event_time
+from playpulse.functions.columns import time_text
 from pyspark.sql import functions as F
 
 from playpulse.operators import broker, metrics, quality, reports, revenue, tables
 from playpulse.plans import inputs
-from playpulse.schemas import PROCESSED_RAW_SCHEMA, RAW_EVENTS_COLUMNS
+from playpulse.schemas import PROCESSED_DEAD_LETTER_SCHEMA, PROCESSED_RAW_SCHEMA, PROCESSED_REVENUE_SCHEMA
 from playpulse.session import run_folder
 from playpulse.sources import topics
 from playpulse.sources.messages import decode_messages, decoded_events, stream_landed
@@ -34,8 +34,10 @@ def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purchase_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchase messages with amount and item text, as the revenue job publishes them."""
-    return revenue.published_purchases(inputs.decoded(spark, tables_dir))
+    """Purchases with amount and item text, published as JSON to the processed revenue topic and read back."""
+    folder = f"{run_folder(spark, 'purchase_events')}/processed_player_revenue"
+    topics.publish(revenue.published_purchases(inputs.decoded(spark, tables_dir)), folder)
+    return topics.read_topic(spark, folder, PROCESSED_REVENUE_SCHEMA)
 
 
 def streams_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,10 +73,11 @@ def dead_letter_rows(spark: SparkSession, tables_dir: str, **options) -> DataFra
 
 
 def dead_letter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected events with the first failing rule, appended to dead_letter_events."""
-    return _write_and_read(
-        spark, "dead_letter_events", dead_letter_rows(spark, tables_dir), "dead_letter_events"
-    )
+    """Rejected events with the first failing rule, published to their topic and from there appended to dead_letter_events."""
+    folder = f"{run_folder(spark, 'dead_letters')}/processed_dead_letter"
+    topics.publish(dead_letter_rows(spark, tables_dir).withColumn("received_at", time_text("received_at")), folder)
+    rows = topics.ingest(spark, folder, PROCESSED_DEAD_LETTER_SCHEMA, ["received_at"])
+    return _write_and_read(spark, "dead_letter_events", rows, "dead_letter_events")
 
 
 def rejects_with_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,8 +174,7 @@ def processed_topic_round_trip(spark: SparkSession, tables_dir: str) -> DataFram
     published = quality.published_valid_events(inputs.decoded(spark, tables_dir))
     folder = f"{run_folder(spark, 'round_trip')}/processed_raw_events"
     topics.publish(published, folder)
-    ingested = topics.with_defaults(topics.read_topic(spark, folder, PROCESSED_RAW_SCHEMA))
-    return ingested.withColumn("event_timestamp", parse_event_time("event_timestamp"))
+    return topics.ingest(spark, folder, PROCESSED_RAW_SCHEMA, ["event_timestamp"])
 
 
 def replay_idempotent_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +213,7 @@ RESUME_GROUP = "telemetry-raw"
 
 
 def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = RESUME_GROUP) -> DataFrame:
-    """Load the records after the group's committed offsets into raw_events, then commit.
+    """Load the records after the group's committed offsets into raw_events, then commit the end of what was read.
 
     Returns the loaded rows with their partition and offset.
     """
@@ -220,12 +222,13 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = RE
     commits = inputs.load(spark, tables_dir, "offset_commits")
     pending = broker.unread_records(messages, broker.resume_positions(commits, messages, group_id))
     position = ["kafka_partition", "kafka_offset"]
-    valid = quality.valid_events(decode_messages(pending, ["topic", *position, "kafka_ts"]))
+    records = broker.dedup_records(pending)
+    valid = quality.valid_events(decode_messages(records, ["topic", *position, "kafka_ts"]))
     loaded = tables.raw_load(valid, carry=["topic", *position])
     out = f"{root}/loaded"
     loaded.write.mode("overwrite").parquet(out)
     stored = spark.read.parquet(out)
     raw = tables.table(spark, root, "raw_events", owner=f"{root}/resume")
     raw.write_batch(stored.drop("topic", *position), 0)
-    broker.next_commits(stored, group_id).write.mode("append").parquet(f"{root}/offset_commits")
+    broker.next_commits(pending, group_id).write.mode("append").parquet(f"{root}/offset_commits")
     return stored.drop("topic")

@@ -17,15 +17,6 @@ EVENT_FIELDS = [
     "event_params",
 ]
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-# Every field is decoded as text first; typed parsing happens afterwards with
-# the try_* functions, so one odd field never spoils the rest of the record.
-EVENT_TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in EVENT_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
-
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("kafka_partition", T.IntegerType()),
@@ -135,3 +126,25 @@ PROCESSED_METRICS_SCHEMA = T.StructType(
         T.StructField("unique_sessions", T.LongType()),
     ]
 )
+
+PROCESSED_REVENUE_SCHEMA = T.StructType(
+    [
+        T.StructField("event_timestamp", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("username", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("platform", T.StringType()),
+        T.StructField("revenue_usd", T.StringType()),
+        T.StructField("item_id", T.StringType()),
+    ]
+)
+
+PROCESSED_DEAD_LETTER_SCHEMA = T.StructType(
+    [
+        T.StructField("received_at", T.StringType()),
+        T.StructField("raw_payload", T.StringType()),
+        T.StructField("error_reason", T.StringType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("kafka_partition", T.IntegerType()),
+    ]
+)

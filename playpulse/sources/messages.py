@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playpulse.functions.columns import parse_event_time, parse_int
-from playpulse.schemas import CORRUPT_COLUMN, EVENT_FIELDS, EVENT_TEXT_SCHEMA, MESSAGE_SCHEMA
+from playpulse.schemas import EVENT_FIELDS, MESSAGE_SCHEMA
 
 # Strict JSON: anything a lenient parser would accept but JSON does not is a
 # corrupt record and is skipped.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -27,10 +27,6 @@ JSON_OPTIONS = {
 
 RECORD_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts"]
 
-# A JSON object starts with '{' after optional JSON whitespace.  The JSON
-# reader alone would take an empty or blank message for an empty object.
-OBJECT_START = r"^[ \t\r\n]*\{"
-
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The landed topic as a batch DataFrame with the declared record schema."""
@@ -114,8 +110,14 @@ def land_for_replay(messages: DataFrame, directory: str, slices: int = 1) -> Non
         tagged.where(F.col("_slice") == k).drop("_slice").write.mode("append").parquet(directory)
 
 
-def parse_messages(messages: DataFrame, keep: list[str] | None = None, keep_undecodable: bool = False) -> DataFrame:
-    """Parse ``value`` once into text fields; keep only rows that are one JSON object.
+def parse_messages(
+    messages: DataFrame, keep: list[str] | None = None, keep_undecodable: bool = False, field_type: T.DataType = T.StringType()
+) -> DataFrame:
+    """Parse ``value`` once into fields of ``field_type``; keep only rows that are one JSON object.
+
+    The JSON reader ignores whatever follows the first value of a text.  So the
+    message is read as the first of two elements of an array, which only one
+    whole object in its place leaves intact.
 
     NULL values, invalid JSON, arrays, ``null`` and bare scalars are skipped,
     unless ``keep_undecodable`` is set: then every record stays and the
@@ -125,15 +127,18 @@ def parse_messages(messages: DataFrame, keep: list[str] | None = None, keep_unde
     """
     keep = RECORD_COLUMNS if keep is None else keep
     source = messages if keep_undecodable else messages.where(F.col("value").isNotNull())
+    event = T.StructType([T.StructField(name, field_type) for name in EVENT_FIELDS])
+    framed = F.concat(F.lit("["), "value", F.lit(",null]"))
     parsed = source.select(
         *keep,
-        F.coalesce(F.col("value").rlike(OBJECT_START), F.lit(False)).alias("_has_value"),
-        F.inline_outer(F.array(F.from_json("value", EVENT_TEXT_SCHEMA, JSON_OPTIONS))),
+        F.inline_outer(F.array(F.struct(F.from_json(framed, T.ArrayType(event), JSON_OPTIONS).alias("_parts")))),
     )
-    decodable = F.col("_has_value") & F.col(CORRUPT_COLUMN).isNull()
+    message = F.get("_parts", F.lit(0))
+    decodable = F.coalesce((F.size("_parts") == 2) & message.isNotNull(), F.lit(False))
+    fields = [message[name].alias(name) for name in EVENT_FIELDS]
     if keep_undecodable:
-        return parsed.withColumn("decodable", decodable).drop(CORRUPT_COLUMN, "_has_value")
-    return parsed.where(decodable).drop(CORRUPT_COLUMN, "_has_value")
+        return parsed.select(*keep, *fields, decodable.alias("decodable"))
+    return parsed.where(decodable).select(*keep, *fields)
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None, keep_undecodable: bool = False) -> DataFrame:

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from playpulse.functions.columns import parse_event_time
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -36,6 +39,18 @@ def publish_kafka(df: DataFrame, brokers: str, topic: str) -> None:
     )
 
 
+def stream_to_kafka(df: DataFrame, brokers: str, topic: str, checkpoint: str) -> StreamingQuery:
+    """Publish a stream to a broker topic as its rows arrive (needs the Kafka connector)."""
+    return (
+        to_messages(df)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def read_topic(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Messages of a file-backed topic parsed with a declared schema, NULLs kept."""
     return (
@@ -56,3 +71,9 @@ def with_defaults(df: DataFrame) -> DataFrame:
         else:
             out.append(F.col(f.name))
     return df.select(*out)
+
+
+def ingest(spark: SparkSession, folder: str, schema: T.StructType, times: list[str]) -> DataFrame:
+    """Messages of a topic as typed table rows: column defaults for NULLs, and ``times`` parsed from their text."""
+    rows = with_defaults(read_topic(spark, folder, schema))
+    return rows.withColumns({name: parse_event_time(name) for name in times})
