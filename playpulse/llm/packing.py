@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playpulse.llm.storage import stored
-from playpulse.llm.token_ids import word_encoder
+from playpulse.llm.token_ids import byte_encoder
 
 Layout = list[tuple[tuple[int, ...], int]]
 
-#: Texts that are split into words together.
+#: Texts whose ids are held together.
 TOGETHER = 256
 
 #: Rows of one length that are numbered in one task.
@@ -33,13 +33,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_path)
-        # Few texts at a time: split into words they take many times their size.
+        encode = byte_encoder(tokenizer_path).encode
         for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, b.num_rows, TOGETHER)):
             rows = []
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
-                ids += end
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = encode(text.as_py() or "") + end
                 n = len(ids) // 4
                 stops = range(n % capacity or capacity, n + 1, capacity) if n > capacity else [n]
                 start = 0

@@ -1,43 +1,52 @@
-"""Byte-level BPE ids of texts, remembered for each word."""
+"""Byte-level BPE ids of texts."""
 
 from __future__ import annotations
 
-import os
-import re
+import json
 from functools import lru_cache
 
 import numpy as np
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
-#: Unicode white space, as the split rule of byte-level BPE vocabularies sees it.
-WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: How byte-level BPE vocabularies cut a text before merging; no token spans two parts.
+PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
+#: Bytes that such vocabularies write as the character of that number; the others follow from 256 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-class WordEncoder:
-    """Encodes texts word by word; no token of a byte-level BPE spans two words.
 
-    A word here is a run of other characters with the one white-space character
-    before it.  White space beyond that one stands for itself.
-    """
-
-    def __init__(self, path: str, most: int = 500_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+class ByteEncoder:
+    """The byte-level BPE vocabulary of a ``tokenizers`` JSON file.
 
-        self.tokenizer, self.most, self.ids = Tokenizer.from_file(path), most, {}
-        self.words = re.compile(f"[{WHITE}]+(?![^{WHITE}])|[{WHITE}]?[^{WHITE}]+").findall
+    Gives the ids that ``tokenizers`` gives without special tokens around the
+    text; the strings of special tokens inside a text count as those tokens.
+    """
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text as little-endian unsigned 32-bit numbers."""
-        split = [self.words(text) for text in texts]
-        if len(self.ids) > self.most:
-            self.ids.clear()
-        new = list(set().union(*split).difference(self.ids))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
+        merged = [vocabulary["".join(m).replace(" ", "")] for m in merges]
+        if merged != sorted(merged):
+            raise ValueError(f"{path}: ids don't follow the order of merges")
+        others = sorted(set(range(256)).difference(PRINTABLE))
+        byte = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(others)}
+        special = {token["content"]: token["id"] for token in content["added_tokens"]}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+        self.encoding = Encoding("bytes", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit numbers."""
+        try:
+            ids = self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # very long runs of white space exceed the stack of its pattern search
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=4)
-def word_encoder(path: str) -> WordEncoder:
+def byte_encoder(path: str) -> ByteEncoder:
     """The encoder for the vocabulary at ``path``, kept by each Python worker."""
-    return WordEncoder(path)
+    return ByteEncoder(path)

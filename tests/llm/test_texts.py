@@ -14,6 +14,7 @@ from playpulse.llm.personal_data import find_personal_data, mask_personal_data,
 from playpulse.llm.pieces import piece_model
 from playpulse.llm.quality import score_quality
 from playpulse.llm.token_counts import count_tokens
+from playpulse.llm.token_ids import byte_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PIECES, BYTES = os.path.join(FOLDER, "piece_bpe_32k.model"), os.path.join(FOLDER, "byte_bpe_50k.json")
@@ -66,6 +67,16 @@ def test_pieces_hold_the_library_ids_and_fill_sequences(spark):
     assert pack(token_pieces(frame(spark, ODD).limit(0), BYTES)).count() == 0
 
 
+def test_byte_ids_equal_the_library():
+    from tokenizers import Tokenizer
+
+    tokenizer, encoder, draw = Tokenizer.from_file(BYTES), byte_encoder(BYTES), random.Random(3)
+    parts = ["a", "S", "'", "'s", "ll", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\u3000", "\x85", "\x1c", "<|endoftext|>", "é", "½", "中", "🙂", "\0", "12", "_"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(3000)]
+    for text in [*texts, " " * 1_500_000 + "a", "\n" * 100_000, "ab" * 100_000]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plans_hold_every_length_once():
     for seed in range(5):
         rng = np.random.default_rng(seed)
