@@ -22,9 +22,10 @@ class DropoutEncoder:
     Whether a merge is skipped follows from a hash keyed by the seed, the
     variant, the word and the two symbols, so an encoding can be repeated at any
     time and on any machine.  Each of ``variants`` segments words in its own way.
+    Up to ``most`` words are remembered (about 200 bytes each).
     """
 
-    def __init__(self, model: PieceModel, rate: float, seed: int, most: int = 600_000):
+    def __init__(self, model: PieceModel, rate: float, seed: int, most: int = 2_000_000):
         self.model, self.rate, self.seed, self.most = model, int(rate * 2**64), seed, most
         score = model.processor.get_score
         self.rank = {p: (-score(i), i) for i, p in enumerate(model.pieces) if model.is_text(i)}
