@@ -39,22 +39,25 @@ def first_neighbours(vectors: DataFrame, tables: int, near: int, cell: int = 64)
 
     Each of ``tables`` orderings splits a label by the signs of random
     projections into cells of about ``cell`` vectors and sorts every cell by one
-    more projection; each vector is paired with the ``near`` next ones.
+    more projection; each vector is paired with the ``near`` next ones.  The
+    number of signs follows from the label's own size, so other labels don't
+    change its pairs.
     """
-    largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    signs = max(0, int(np.ceil(np.log2(largest / cell))))
+    signs = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / cell))).cast("int")
+    sizes = vectors.groupBy("label").agg(signs.alias("signs"))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = matrix(batch.column("unit"), batch.num_rows)
+            unit, signs = matrix(batch.column("unit"), batch.num_rows), batch.column("signs").to_numpy()
+            bits = np.arange(signs.max(), dtype=np.int64)
             for table in range(tables):
-                plane = np.random.default_rng(table).standard_normal((unit.shape[1], signs + 1))
-                side = unit @ plane
-                code = (side[:, 1:] > 0) @ (1 << np.arange(signs, dtype=np.int64))
+                planes = np.random.default_rng(table).standard_normal((len(bits) + 1, unit.shape[1]))
+                side = unit @ planes.T
+                code = ((side[:, 1:] > 0) & (bits < signs[:, None])) @ (1 << bits)
                 columns = [pa.array(np.full(len(unit), table, np.int32)), batch.column("label"), pa.array(code.astype(np.int64)), pa.array(side[:, 0])]
                 yield pa.RecordBatch.from_arrays([*columns, batch.column("head")], ["table", "label", "code", "side", "a"])
 
-    rows = vectors.select("label", "head", "unit").mapInArrow(project, "table int, label int, code long, side double, a long")
+    rows = vectors.join(sizes, "label").select("label", "signs", "head", "unit").mapInArrow(project, "table int, label int, code long, side double, a long")
     order = Window.partitionBy("table", "label", "code").orderBy("side", "a")
     next_ones = F.array(*(F.lead("a", i + 1).over(order) for i in range(near)))
     pairs = rows.select("a", next_ones.alias("next")).select("a", F.explode("next").alias("b"))

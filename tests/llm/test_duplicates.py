@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from playpulse.llm.embedding_dedup import similar_embeddings
+from playpulse.llm.embedding_dedup import first_neighbours, similar_embeddings, usable_vectors
 from playpulse.llm.exact_dedup import exact_duplicates
 from playpulse.llm.graphs import connected_components
 from playpulse.llm.line_dedup import drop_repeated_lines
@@ -115,5 +115,16 @@ def test_similar_embeddings_equal_brute_force(spark, monkeypatch):
     assert got == want | {i: (0, i, True) for i, _, _ in odd}
 
 
+def test_first_neighbours_do_not_depend_on_other_labels(spark):
+    vectors = np.random.default_rng(4).standard_normal((4100, 8))
+    rows = [(i, v.tolist(), int(i >= 100)) for i, v in enumerate(vectors)]
+
+    def pairs(rows):
+        table = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+        return {tuple(r) for r in first_neighbours(table, 2, near=4).where("a < 100").collect()}
+
+    assert pairs(rows) == pairs(rows[:100])
+
+
 def test_similar_embeddings_of_an_empty_table(spark):
     assert similar_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
