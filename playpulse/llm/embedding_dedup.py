@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.llm.graphs import connected_components, paired_blocks
@@ -34,14 +34,24 @@ def matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
 
 
-def first_neighbours(vectors: DataFrame, tables: int, near: int, cell: int = 64) -> DataFrame:
-    """Pairs ``a``, ``b`` of vectors that lie close together in some random ordering.
+def with_groups(vectors: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``vectors`` with ``component``, the linked group found so far; a vector without links is its own."""
+    if links is None:
+        return vectors.withColumn("component", F.col("head"))
+    joined = vectors.join(links.withColumnRenamed("node", "head"), "head", "left")
+    return joined.withColumn("component", F.coalesce("component", "head"))
 
-    Each of ``tables`` orderings splits a label by the signs of random
+
+def first_neighbours(vectors: DataFrame, tables: range, near: int, cell: int = 64) -> DataFrame:
+    """Pairs ``a``, ``b`` of vectors of different groups that lie close together in some random ordering.
+
+    Each ordering, numbered by ``tables``, splits a label by the signs of random
     projections into cells of about ``cell`` vectors and sorts every cell by one
     more projection; each vector is paired with the ``near`` next ones.  The
     number of signs follows from the label's own size, so other labels don't
-    change its pairs.
+    change its pairs.  In every other ordering a cell holds one vector of each
+    group (``component``), drawn anew each time: members of a large group lie
+    next to one another and would hide the groups beside it.
     """
     signs = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / cell))).cast("int")
     sizes = vectors.groupBy("label").agg(signs.alias("signs"))
@@ -50,51 +60,64 @@ def first_neighbours(vectors: DataFrame, tables: int, near: int, cell: int = 64)
         for batch in batches:
             unit, signs = matrix(batch.column("unit"), batch.num_rows), batch.column("signs").to_numpy()
             bits = np.arange(signs.max(), dtype=np.int64)
-            for table in range(tables):
+            for table in tables:
                 planes = np.random.default_rng(table).standard_normal((len(bits) + 1, unit.shape[1]))
                 side = unit @ planes.T
                 code = ((side[:, 1:] > 0) & (bits < signs[:, None])) @ (1 << bits)
                 columns = [pa.array(np.full(len(unit), table, np.int32)), batch.column("label"), pa.array(code.astype(np.int64)), pa.array(side[:, 0])]
-                yield pa.RecordBatch.from_arrays([*columns, batch.column("head")], ["table", "label", "code", "side", "a"])
-
-    rows = vectors.join(sizes, "label").select("label", "signs", "head", "unit").mapInArrow(project, "table int, label int, code long, side double, a long")
+                columns += [batch.column("head"), batch.column("component")]
+                yield pa.RecordBatch.from_arrays(columns, ["table", "label", "code", "side", "a", "component"])
+
+    rows = vectors.join(sizes, "label").select("label", "signs", "head", "component", "unit")
+    rows = rows.mapInArrow(project, "table int, label int, code long, side double, a long, component long")
+    drawn = F.struct(F.xxhash64("a", "table"), "side", "a", "component")
+    one_each = rows.where("table % 2 = 1").groupBy("table", "label", "code", "component").agg(F.min(drawn).alias("drawn"))
+    rows = rows.where("table % 2 = 0").unionByName(one_each.select("table", "label", "code", "drawn.side", "drawn.a", "component"))
     order = Window.partitionBy("table", "label", "code").orderBy("side", "a")
-    next_ones = F.array(*(F.lead("a", i + 1).over(order) for i in range(near)))
-    pairs = rows.select("a", next_ones.alias("next")).select("a", F.explode("next").alias("b"))
-    return pairs.where("b is not null").distinct()
+    next_ones = F.array(*(F.lead(F.struct(F.col("a").alias("b"), F.col("component").alias("of_b")), i + 1).over(order) for i in range(near)))
+    pairs = rows.select("a", "component", next_ones.alias("next")).select("a", "component", F.inline("next"))
+    return pairs.where("component <> of_b").select("a", "b").distinct()
+
+
+def nearest(candidates: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
+    """For every ``a`` its ``size`` most similar ``b`` of its own group and as many of others, as the array ``near``."""
+    of_a = vectors.select(F.col("head").alias("a"), F.col("component").alias("of_a"))
+    of_b = vectors.select(F.col("head").alias("b"), F.col("component").alias("of_b"))
 
+    def best(among: str) -> Column:
+        return F.slice(F.sort_array(F.collect_set(F.when(F.expr(among), F.struct("similarity", "b"))), asc=False), 1, size)
 
-def nearest(candidates: DataFrame, size: int) -> DataFrame:
-    """For every ``a`` its ``size`` most similar ``b``, as the array ``near``."""
-    best = F.slice(F.sort_array(F.collect_set(F.struct("similarity", "b")), asc=False), 1, size)
-    return candidates.groupBy("a").agg(best.alias("near"))
+    joined = candidates.join(of_a, "a").join(of_b, "b")
+    return joined.groupBy("a").agg(F.concat(best("of_a = of_b"), best("of_a <> of_b")).alias("near"))
 
 
 def join_neighbours(vectors: DataFrame, lists: DataFrame, partners: int) -> DataFrame:
     """Candidate pairs among each vector and its neighbours: the neighbours of neighbours.
 
     ``lists`` has ``a`` and the array ``near`` of ids.  Of all pairs in a list
-    each member passes on its ``partners`` most similar ones, in both directions.
+    each member passes on its ``partners`` most similar ones of other groups, in
+    both directions; members of one group (``component``) are linked already.
     """
     unit = F.transform("unit", lambda x: x.cast("float")).alias("unit")
-    members = lists.select("a", F.explode(F.array_append("near", F.col("a"))).alias("head")).join(vectors.select("head", unit), "head")
-    gathered = members.groupBy("a").agg(F.collect_list(F.struct("head", "unit")).alias("list"))
+    members = lists.select("a", F.explode(F.array_append("near", F.col("a"))).alias("head")).join(vectors.select("head", "component", unit), "head")
+    gathered = members.groupBy("a").agg(F.collect_list(F.struct("head", "component", "unit")).alias("list"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0)
             sizes, flat = np.diff(rows.offsets.to_numpy()), rows.flatten()
-            ids, unit = flat.field(0).to_numpy(), matrix(flat.field(1), len(flat))
+            ids, group, unit = flat.field(0).to_numpy(), flat.field(1).to_numpy(), matrix(flat.field(2), len(flat))
             starts, found = np.cumsum(sizes) - sizes, []
             for size in np.unique(sizes[sizes > 1]):
                 at = starts[sizes == size][:, None] + np.arange(size)
                 similarity = unit[at] @ unit[at].transpose(0, 2, 1)
-                similarity[:, np.arange(size), np.arange(size)] = -2
+                similarity[group[at][:, :, None] == group[at][:, None]] = -2
                 take = min(partners, size - 1)
                 best = np.argpartition(-similarity, take - 1, axis=2)[:, :, :take]
                 score = np.take_along_axis(similarity, best, 2).ravel()
                 one = np.repeat(ids[at].ravel(), take)
                 other = np.take_along_axis(np.broadcast_to(ids[at][:, None], similarity.shape), best, 2).ravel()
+                one, other, score = (x[score > -2] for x in (one, other, score))
                 found.append((np.r_[one, other], np.r_[other, one], np.r_[score, score]))
             if found:
                 a, b, score = (np.concatenate(x) for x in zip(*found))
@@ -135,9 +158,11 @@ def similar_embeddings(
     each vector's neighbours with one another (NN-descent).  After each round
     the links found are audited against a brute-force comparison of 256 vectors
     with all rows; rounds go on until ``recall`` is reached.  A neighbour list
-    that holds nothing but links is saturated and may miss some, so lists are
-    then enlarged to the whole linked group: its members are compared block by
-    block in double precision, and only links of ``similarity`` or more stay.
+    that holds nothing but links is saturated and may miss some.  So each round
+    takes new orderings and keeps ``neighbours`` places of a list for vectors
+    outside the linked group found so far.  In the end the members of each group
+    are compared block by block in double precision, and only links of
+    ``similarity`` or more stay.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest ``vec_id`` reachable by links) and ``kept`` for
@@ -147,17 +172,18 @@ def similar_embeddings(
     """
     rows = embeddings.select("vec_id", "label", "embedding")
     vectors = stored(usable_vectors(rows), "vectors")
-    pairs = first_neighbours(vectors, tables, near=4)
-    lists = pairs.groupBy("a").agg(F.collect_set("b").alias("near"))
-    known = None
-    for _ in range(rounds):
-        found = join_neighbours(vectors, lists, partners=4)
-        known = stored(nearest(found if known is None else known.unionByName(found), neighbours)
-                       .select("a", F.inline("near")).select("a", "b", "similarity"), "neighbours")
-        links = connected_components(known.where(F.col("similarity") >= similarity - 1e-5).select("a", "b"))
+    known = links = None
+    for turn in range(rounds):
+        grouped = with_groups(vectors, links)
+        pairs = first_neighbours(grouped, range(turn * tables, (turn + 1) * tables), near=4)
+        pairs = pairs if known is None else pairs.unionByName(known.select("a", "b"))
+        found = join_neighbours(grouped, pairs.groupBy("a").agg(F.collect_set("b").alias("near")), partners=4)
+        found = found if known is None else found.unionByName(known)
+        known = stored(nearest(found, grouped, neighbours).select("a", F.inline("near")).select("a", "b", "similarity"), "neighbours")
+        close = known.where(F.col("similarity") >= similarity - 1e-5).select("a", "b")
+        links = connected_components(close if links is None else close.unionByName(links.toDF("a", "b")))
         if sampled_recall(vectors, links, similarity, 256) >= recall:
             break
-        lists = known.groupBy("a").agg(F.collect_list("b").alias("near"))
 
     members = vectors.select("head", "copies", "unit").join(links.withColumnRenamed("node", "head"), "head")
 

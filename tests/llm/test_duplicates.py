@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from playpulse.llm.embedding_dedup import first_neighbours, similar_embeddings, usable_vectors
+from playpulse.llm.embedding_dedup import first_neighbours, similar_embeddings, usable_vectors, with_groups
 from playpulse.llm.exact_dedup import exact_duplicates
 from playpulse.llm.graphs import connected_components
 from playpulse.llm.line_dedup import drop_repeated_lines
@@ -94,6 +94,24 @@ def test_similar_documents_of_an_empty_table(spark):
     assert similar_documents(frame(spark, ["a"]).limit(0)).count() == 0
 
 
+def groups_by_brute_force(rows):
+    """Links, component and whether it is kept of each (id, vector, label); ids count from 0."""
+    unit = np.array([r[1] for r in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    label = np.array([r[2] for r in rows])
+    linked = (unit @ unit.T >= 0.98) & (label[:, None] == label)
+    np.fill_diagonal(linked, False)
+    group, before = np.arange(len(rows)), None
+    while before is None or (group != before).any():
+        before, group = group, np.minimum(group, np.where(linked, group, len(rows)).min(axis=1))
+    return {i: (int(linked[i].sum()), int(group[i]), bool(group[i] == i)) for i in range(len(rows))}
+
+
+def groups_found(spark, rows):
+    got = similar_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    return {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got.collect()}
+
+
 def test_similar_embeddings_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr("playpulse.llm.embedding_dedup.BLOCK", 16)
     rng = np.random.default_rng(2)
@@ -101,18 +119,20 @@ def test_similar_embeddings_equal_brute_force(spark, monkeypatch):
     vectors += [vectors[0] + 0.02 * rng.standard_normal(32) for _ in range(60)] + [vectors[1]] * 5 + [vectors[2] * 3]
     rows = [(i, [float(np.float32(x)) for x in v], i % 2 if i < 200 else 0) for i, v in enumerate(vectors)]
     odd = [(900, None, 0), (901, [0.0] * 32, 0), (902, [float("nan")] * 32, 0), (903, rows[0][1], None), (904, [None] * 32, 0), (905, [], 0)]
-    got = similar_embeddings(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int"))
-    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got.collect()}
-    unit = np.array([r[1] for r in rows])
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    label = np.array([r[2] for r in rows])
-    linked = (unit @ unit.T >= 0.98) & (label[:, None] == label)
-    np.fill_diagonal(linked, False)
-    group = np.arange(len(rows))
-    for _ in rows:
-        group = np.minimum(group, np.where(linked, group, len(rows)).min(axis=1))
-    want = {i: (int(linked[i].sum()), int(group[i]), bool(group[i] == i)) for i in range(len(rows))}
-    assert got == want | {i: (0, i, True) for i, _, _ in odd}
+    assert groups_found(spark, rows + odd) == groups_by_brute_force(rows) | {i: (0, i, True) for i, _, _ in odd}
+
+
+def test_links_between_tight_clumps_are_found(spark):
+    """Pairs of clumps: cosine of about 0.999 inside each, 0.985 across."""
+    rng, vectors = np.random.default_rng(8), []
+    for _ in range(12):
+        centre, aside = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+        for middle in (centre, 0.986 * centre + (1 - 0.986**2) ** 0.5 * aside):
+            vectors += [middle + 0.03 / 8 * rng.standard_normal(64) for _ in range(40)]
+    rows = [(i, [float(np.float32(x)) for x in v], 0) for i, v in enumerate(vectors)]
+    want = groups_by_brute_force(rows)
+    assert sum(kept for _, _, kept in want.values()) == 12
+    assert groups_found(spark, rows) == want
 
 
 def test_first_neighbours_do_not_depend_on_other_labels(spark):
@@ -121,7 +141,7 @@ def test_first_neighbours_do_not_depend_on_other_labels(spark):
 
     def pairs(rows):
         table = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
-        return {tuple(r) for r in first_neighbours(table, 2, near=4).where("a < 100").collect()}
+        return {tuple(r) for r in first_neighbours(with_groups(table, None), range(2), near=4).where("a < 100").collect()}
 
     assert pairs(rows) == pairs(rows[:100])
 
