@@ -16,6 +16,9 @@ from playpulse.llm.storage import stored
 #: Rows of a block in a large group of linked vectors.
 BLOCK = 1024
 
+#: Vectors that the audit compares with a batch of rows at a time.
+SAMPLE = 256
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """Distinct vectors of each label as unit vectors: ``head`` (smallest id), ``copies``, ``label``, ``unit``."""
@@ -127,22 +130,48 @@ def join_neighbours(vectors: DataFrame, lists: DataFrame, partners: int) -> Data
     return gathered.select("list").mapInArrow(compare, "a long, b long, similarity float")
 
 
-def sampled_recall(vectors: DataFrame, links: DataFrame, similarity: float, sample: int) -> float:
-    """Share of the true links of ``sample`` vectors, found by comparing them with all rows, that ``links`` joins."""
-    asked = vectors.orderBy(F.xxhash64("head"), "head").limit(sample).select("head", "label", "unit").toArrow()
-    if not len(asked):
-        return 1.0
+def links_of(vectors: DataFrame, asked: pa.Table, similarity: float) -> pa.Table:
+    """One true link ``a``, ``b``, drawn at random, of each vector ``a`` in ``asked`` that has any."""
     ids, label, unit = asked["head"].to_numpy(), asked["label"].to_numpy(), matrix(asked["unit"], len(asked))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            other = batch.column("head").to_numpy()
-            linked = matrix(batch.column("unit"), batch.num_rows) @ unit.T >= similarity
-            linked &= (batch.column("label").to_numpy()[:, None] == label) & (other[:, None] != ids)
-            row, column = np.nonzero(linked)
-            yield pa.RecordBatch.from_arrays([pa.array(other[row]), pa.array(ids[column])], ["a", "b"])
-
-    true = vectors.select("head", "label", "unit").mapInArrow(scan, "a long, b long")
+            other, of, rows = batch.column("head").to_numpy(), batch.column("label").to_numpy(), matrix(batch.column("unit"), batch.num_rows)
+            for at in range(0, len(ids), SAMPLE):
+                part = slice(at, at + SAMPLE)
+                row, column = np.nonzero(rows @ unit[part].T >= similarity)
+                one, two = ids[part][column], other[row]
+                true = (label[part][column] == of[row]) & (one != two)
+                one, two = one[true], two[true]
+                draw = ((one * 0x9E3779B1) ^ two) * 0x5851F42D4C957F2D
+                draw ^= draw >> 29
+                order = np.lexsort((draw, one))
+                first = order[np.unique(one[order], return_index=True)[1]]
+                yield pa.RecordBatch.from_arrays([pa.array(x[first]) for x in (one, two, draw)], ["a", "b", "draw"])
+
+    found = vectors.select("head", "label", "unit").mapInArrow(scan, "a long, b long, draw long")
+    return found.groupBy("a").agg(F.min_by("b", "draw").alias("b")).toArrow()
+
+
+def sampled_links(vectors: DataFrame, similarity: float, wanted: int = 500, most: int = 64) -> DataFrame:
+    """True links ``a``, ``b`` of sampled vectors, found by comparing them with all rows.
+
+    The sample grows until ``wanted`` of its vectors have links, the table ends
+    or it holds ``most`` times ``SAMPLE`` vectors.
+    """
+    parts = max(1, -(-vectors.count() // SAMPLE))
+    part, done, found = F.pmod(F.xxhash64("head"), F.lit(parts)), 0, []
+    while done < min(parts, most) and sum(map(len, found)) < wanted:
+        until = min(max(1, 4 * done), most)
+        asked = vectors.where((part >= done) & (part < until)).select("head", "label", "unit").toArrow()
+        found += [links_of(vectors, asked, similarity)] if len(asked) else []
+        done = until
+    rows = [(a, b) for table in found for a, b in zip(*(table[x].to_pylist() for x in "ab"))]
+    return vectors.sparkSession.createDataFrame(rows, "a long, b long")
+
+
+def joined_share(true: DataFrame, links: DataFrame) -> float:
+    """Share of the ``true`` links whose ends are in one component of ``links``; 1 when there are none."""
     one = links.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
     other = links.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
     joined = true.join(one, "a", "left").join(other, "b", "left")
@@ -150,14 +179,16 @@ def sampled_recall(vectors: DataFrame, links: DataFrame, similarity: float, samp
 
 
 def similar_embeddings(
-    embeddings: DataFrame, similarity: float = 0.98, neighbours: int = 10, tables: int = 8, recall: float = 0.99, rounds: int = 6
+    embeddings: DataFrame, similarity: float = 0.98, neighbours: int = 10, tables: int = 8, recall: float = 0.99, rounds: int = 20
 ) -> DataFrame:
     """Vectors of the same label whose cosine is ``similarity`` or more.
 
     A neighbour graph starts from random orderings and is refined by joining
     each vector's neighbours with one another (NN-descent).  After each round
-    the links found are audited against a brute-force comparison of 256 vectors
-    with all rows; rounds go on until ``recall`` is reached.  A neighbour list
+    the links found are audited against true links of sampled vectors, which are
+    compared with all rows.  Rounds go on until ``recall`` is reached and a round
+    joins nothing more; when ``rounds`` of them miss the recall, an error is
+    raised.  A neighbour list
     that holds nothing but links is saturated and may miss some.  So each round
     takes new orderings and keeps ``neighbours`` places of a list for vectors
     outside the linked group found so far.  In the end the members of each group
@@ -172,7 +203,8 @@ def similar_embeddings(
     """
     rows = embeddings.select("vec_id", "label", "embedding")
     vectors = stored(usable_vectors(rows), "vectors")
-    known = links = None
+    true = sampled_links(vectors, similarity)
+    known, links, before = None, None, 0
     for turn in range(rounds):
         grouped = with_groups(vectors, links)
         pairs = first_neighbours(grouped, range(turn * tables, (turn + 1) * tables), near=4)
@@ -182,8 +214,14 @@ def similar_embeddings(
         known = stored(nearest(found, grouped, neighbours).select("a", F.inline("near")).select("a", "b", "similarity"), "neighbours")
         close = known.where(F.col("similarity") >= similarity - 1e-5).select("a", "b")
         links = connected_components(close if links is None else close.unionByName(links.toDF("a", "b")))
-        if sampled_recall(vectors, links, similarity, 256) >= recall:
+        share, joins = joined_share(true, links), links.where("node <> component").count()
+        if share >= recall and joins == before:
             break
+        before = joins
+    if share < recall:
+        raise RuntimeError(f"{rounds} rounds found {share:.1%} of the sampled links, fewer than {recall:.1%}")
+    if share < 1:
+        links = connected_components(links.toDF("a", "b").unionByName(true))
 
     members = vectors.select("head", "copies", "unit").join(links.withColumnRenamed("node", "head"), "head")
 

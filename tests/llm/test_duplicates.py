@@ -146,5 +146,17 @@ def test_first_neighbours_do_not_depend_on_other_labels(spark):
     assert pairs(rows) == pairs(rows[:100])
 
 
+def test_rare_links_are_audited_and_a_missed_recall_is_an_error(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    vectors = list(rng.standard_normal((3000, 16)))
+    vectors += [v + 0.01 * rng.standard_normal(16) for v in vectors[:12]]
+    rows = [(i, [float(np.float32(x)) for x in v], 0) for i, v in enumerate(vectors)]
+    assert groups_found(spark, rows) == groups_by_brute_force(rows)
+    monkeypatch.setattr("playpulse.llm.embedding_dedup.first_neighbours", lambda *_, **__: spark.createDataFrame([(0, 1)], "a long, b long"))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    with pytest.raises(RuntimeError, match="sampled links"):
+        similar_embeddings(table, rounds=1)
+
+
 def test_similar_embeddings_of_an_empty_table(spark):
     assert similar_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
