@@ -19,25 +19,33 @@ EQUIVALENT = {
     "https": "http",
 }
 
-#: Lines that name the owner and differ from copy to copy.
-OWNER_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+#: Words that follow an owner's name on the same line when a licence is not broken into lines.
+AFTER_OWNER = (
+    "all rights reserved|permission is |permission to use|redistribution and use|this software is provided|"
+    "this work is licensed|licensed under|released under|everyone is permitted|spdx-license"
+)
+
+#: Statements that name the owner and differ from copy to copy, up to the end of the line or of the statement.
+OWNER = rf"(copyright[^\S\n]*(\(c\)|©|[<\[{{]|[0-9]{{4}})|\(c\)[^\S\n]*([<\[{{]|[0-9]{{4}})|©)[^\n]*?(?=\n|$|{AFTER_OWNER})|all rights reserved"
 
 
 def canonical(text: Column) -> Column:
-    """``text`` in lower case, without copyright lines and punctuation, in one spelling.
+    """``text`` in lower case, without copyright statements and punctuation, in one spelling.
 
-    Lines stay apart; words are separated by one space.
+    Lines stay apart, without blank ones; words are separated by one space.
     """
-    out = F.regexp_replace(F.lower(text), OWNER_LINE, "")
+    out = F.regexp_replace(F.lower(text), OWNER, "")
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
+    out = F.regexp_replace(out, r" ?\n[ \n]*", "\n")
     for spelling, usual in EQUIVALENT.items():
-        out = F.replace(out, F.lit(spelling), F.lit(usual))
+        for gap in " \n" if " " in spelling else " ":
+            out = F.replace(out, F.lit(spelling.replace(" ", gap)), F.lit(usual.replace(" ", gap)))
     return out
 
 
 def digest(canonical_text: Column) -> Column:
     """SHA-256 of a canonical text, wherever its lines break; null when it has no words."""
-    words = F.trim(F.regexp_replace(canonical_text, r"\s+", " "))
+    words = F.trim(F.translate(canonical_text, "\n", " "))
     return F.when(words != "", F.sha2(words, 256))
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -98,6 +99,21 @@ def test_licenses_in_other_spellings(spark):
     assert got == {0: ("MIT", []), 1: (None, []), 2: (None, []), 3: (None, []), 4: (None, ["MIT"])}
 
 
+def test_licenses_wrapped_at_any_width(spark):
+    known = known_licenses(spark)
+    texts, names = [], []
+    for license, text in known.collect():
+        for width in (45, 60, 72, 79, 100, 10**6):
+            parts = text.split("\n\n")
+            texts.append("\n\n".join(p if re.search(r"(?i)copyright *(\(c\)|[<\[0-9])", p) else textwrap.fill(p, width) for p in parts))
+            names.append(license)
+        if license in ("MIT", "ISC") and "Permission" in text:
+            texts.append(" ".join(re.sub("<copyright holders>|<owner>", "Made Up Ltd.", text).replace("<year>", "2001").split()))
+            names.append(license)
+    got = {r.doc_id: r.license for r in scan_licenses(frame(spark, texts), known).collect()}
+    assert [got[i] for i in range(len(names))] == names
+
+
 BASE = {
     1: r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     2: r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
