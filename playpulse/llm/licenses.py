@@ -49,10 +49,18 @@ def digest(canonical_text: Column) -> Column:
     return F.when(words != "", F.sha2(words, 256))
 
 
+#: Last line of a licence that an appendix follows.
+END = "END OF TERMS AND CONDITIONS"
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` (SPDX name) and ``text`` of the licences and notices that come with this module."""
+    """``license`` (SPDX name) and ``text`` of the licences and notices that come with this module.
+
+    A licence with an appendix on how to apply it is also known without that.
+    """
     folder = Path(__file__).with_name("license_texts")
     rows = [(p.stem, text) for p in sorted(folder.glob("*.txt")) for text in p.read_text().split("\n====\n")]
+    rows += [(name, text.split(END)[0] + END) for name, text in rows if END in text]
     return spark.createDataFrame(rows, "license string, text string")
 
 

@@ -99,13 +99,21 @@ def test_licenses_in_other_spellings(spark):
     assert got == {0: ("MIT", []), 1: (None, []), 2: (None, []), 3: (None, []), 4: (None, ["MIT"])}
 
 
+def test_entire_licenses_are_known(spark):
+    known = known_licenses(spark)
+    entire = {r.license for r in known.collect() if len(r.text) > 5000}
+    assert entire >= {"Apache-2.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"}
+    bsd = next(r.text for r in known.collect() if r.license == "BSD-3-Clause" and "COPYRIGHT HOLDER" in r.text)
+    assert scan_licenses(frame(spark, [bsd.replace("<year> <owner>", "(c) 2001, Made Up Ltd.")]), known).first().license == "BSD-3-Clause"
+
+
 def test_licenses_wrapped_at_any_width(spark):
     known = known_licenses(spark)
     texts, names = [], []
     for license, text in known.collect():
         for width in (45, 60, 72, 79, 100, 10**6):
             parts = text.split("\n\n")
-            texts.append("\n\n".join(p if re.search(r"(?i)copyright *(\(c\)|[<\[0-9])", p) else textwrap.fill(p, width) for p in parts))
+            texts.append("\n\n".join(p if re.search(r"(?i)copyright *(\(c\)|[<\[0-9])", p) else textwrap.fill(p, width, break_long_words=False) for p in parts))
             names.append(license)
         if license in ("MIT", "ISC") and "Permission" in text:
             texts.append(" ".join(re.sub("<copyright holders>|<owner>", "Made Up Ltd.", text).replace("<year>", "2001").split()))
