@@ -66,6 +66,13 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert drop_repeated_lines(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_long_lines_go_alone(spark, words):
+    long, short = words(50), words(49)
+    texts = [f"a\n{long}\nb", f"c\n {long}\nd\n{short}", long, short, f"{short}\n{long}\n{long}"]
+    rows = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(frame(spark, texts)).collect()}
+    assert rows == {0: (texts[0], 0), 1: (f"c\nd\n{short}", 1), 2: ("", 1), 3: (short, 0), 4: (short, 2)}
+
+
 def test_bands_reach_the_recall():
     for similarity, recall in ((0.8, 0.999), (0.5, 0.9), (0.95, 0.99)):
         bands, rows = choose_bands(similarity, recall)
