@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.llm.pieces import SPACE, PieceModel, piece_model
 
 
+#: Characters of a word above which its segmentations are not remembered.
+LONG = 32
+
+
 class DropoutEncoder:
     """Byte-pair merges in the model's order, each skipped with probability ``rate``.
 
-    Whether a merge is skipped follows from a hash keyed by the seed, the
-    variant, the word and the two symbols, so an encoding can be repeated at any
-    time and on any machine.  Each of ``variants`` segments words in its own way.
-    Up to ``most`` words are remembered (about 200 bytes each).
+    Every occurrence of a word has draws of its own, which follow from the seed,
+    the text's key and the place, so an encoding can be repeated at any time and
+    on any machine.  What is remembered is the result of skipping given merges of
+    a word, for up to about ``most`` of them.
     """
 
-    def __init__(self, model: PieceModel, rate: float, seed: int, most: int = 2_000_000):
-        self.model, self.rate, self.seed, self.most = model, int(rate * 2**64), seed, most
+    def __init__(self, model: PieceModel, rate: float, seed: int, most: int = 1_000_000):
+        self.model, self.rate, self.seed, self.most = model, rate, seed, most
         score = model.processor.get_score
         self.rank = {p: (-score(i), i) for i, p in enumerate(model.pieces) if model.is_text(i)}
         self.bytes = [model.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -34,12 +37,16 @@ class DropoutEncoder:
             bytes([int(p[3:5], 16)]) if model.processor.is_byte(i) else p.replace(SPACE, " ").encode() if model.is_text(i) else b""
             for i, p in enumerate(model.pieces)
         ]
-        self.seen: dict[int, dict[str, bytes]] = defaultdict(dict)
+        self.seen: dict[str, bytes] = {}
+        self.steps: dict[str, int] = {}
+        self.cut: dict[tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
 
-    def segment(self, word: str, variant: int) -> list[int]:
-        """Ids of one pre-token, whose spaces are already space marks."""
-        rank, symbols = self.rank, list(word)
-        key = xxhash.xxh3_64_intdigest(word, self.seed * 1_000_003 + variant)
+    def segment(self, word: str, skips: Collection[int]) -> tuple[list[int], int]:
+        """Ids of one pre-token, whose spaces are already space marks, and the number of merges that came up.
+
+        Merges are numbered in the order they come up; those in ``skips`` are left out.
+        """
+        rank, symbols, step = self.rank, list(word), -1
         after, before = [*range(1, len(word)), -1], [*range(-1, len(word) - 1)]
         agenda = []
         for i in range(len(word) - 1):
@@ -51,8 +58,8 @@ class DropoutEncoder:
             _, i, pair, j = heappop(agenda)
             if not symbols[i] or after[i] != j or symbols[i] + symbols[j] != pair:
                 continue
-            draw = (key ^ (i << 32 | len(pair) << 16 | len(symbols[i]))) * 0x9E3779B97F4A7C15
-            if ((draw ^ draw >> 29) * 0xBF58476D1CE4E5B9 & 0xFFFFFFFFFFFFFFFF) < self.rate:
+            step += 1
+            if step in skips:
                 continue
             symbols[i], symbols[j] = pair, ""
             after[i] = k = after[j]
@@ -66,25 +73,49 @@ class DropoutEncoder:
         for symbol in filter(None, symbols):
             found = rank.get(symbol)
             ids += [found[1]] if found else [self.bytes[b] for b in symbol.encode()]
-        return ids
+        return ids, step + 1
 
-    def encode(self, text: str, variant: int = 0) -> bytes:
+    def encode(self, text: str, key: int = 0) -> bytes:
         """Ids of a text as 32-bit numbers; a space mark that the text itself holds is spelled in bytes."""
         words = self.model.pretokens(text)
         if SPACE in text:
             parts = (" " + text).split(SPACE)
             words = self.model.split(parts[0]) + [w for part in parts[1:] for w in (SPACE, *self.model.split(part))]
-        seen = self.seen[variant]
-        for word in set(words).difference(seen):
-            seen[word] = self.whole(word, variant)
-        ids = b"".join(map(seen.__getitem__, words))
-        if sum(map(len, self.seen.values())) > self.most:
-            self.seen.clear()
-        return ids
-
-    def whole(self, word: str, variant: int) -> bytes:
-        ids = [self.bytes[b] for b in SPACE.encode()] if word == SPACE else self.segment(word.replace(" ", SPACE), variant)
-        return np.array(ids, np.int32).tobytes()
+        for word in set(words).difference(self.seen):
+            self.seen[word], self.steps[word] = self.whole(word)
+        parts = list(map(self.seen.__getitem__, words))
+        if self.rate:
+            self.vary(words, parts, np.random.default_rng([self.seed % 2**64, key % 2**64]))
+        if len(self.seen) + len(self.cut) > self.most:
+            for memory in (self.seen, self.steps, self.cut):
+                memory.clear()
+        return b"".join(parts)
+
+    def vary(self, words: list[str], parts: list[bytes], rng: np.random.Generator) -> None:
+        """Replace the ids in ``parts`` of all words that skip a merge; every occurrence has its own draws."""
+        steps = np.fromiter(map(self.steps.__getitem__, words), np.int64, len(words))
+        first = rng.geometric(self.rate, len(words)) - 1
+        gaps = chain.from_iterable(rng.geometric(self.rate, 256).tolist() for _ in repeat(None))
+        for i in np.flatnonzero(first < steps).tolist():
+            word, at, skips = words[i], int(first[i]), ()
+            if len(word) > LONG:
+                drawn = set()
+                while at < 3 * len(word):
+                    drawn.add(at)
+                    at += next(gaps)
+                parts[i] = self.whole(word, drawn)[0]
+                continue
+            n = at + 1
+            while at < n:
+                skips += (at,)
+                if (found := self.cut.get((word, skips))) is None:
+                    found = self.cut[word, skips] = self.whole(word, skips)
+                parts[i], n = found
+                at += next(gaps)
+
+    def whole(self, word: str, skips: Collection[int] = ()) -> tuple[bytes, int]:
+        ids, steps = ([self.bytes[b] for b in SPACE.encode()], 0) if word == SPACE else self.segment(word.replace(" ", SPACE), skips)
+        return np.array(ids, np.int32).tobytes(), steps
 
     def decode(self, ids: bytes) -> str:
         """The text that ``ids`` were made from, whichever merges were skipped."""
@@ -96,12 +127,12 @@ def dropout_encoder(path: str, rate: float, seed: int) -> DropoutEncoder:
     return DropoutEncoder(piece_model(path), rate, seed)
 
 
-def encode_with_dropout(docs: DataFrame, model_path: str, rate: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
+def encode_with_dropout(docs: DataFrame, model_path: str, rate: float = 0.1, seed: int = 0) -> DataFrame:
     """Subword ids of every text with some merges skipped, and whether they decode to the text again.
 
     Another ``seed`` gives another segmentation, for instance one for each
-    epoch.  Under one seed a document takes one of ``variants`` by a hash of its
-    id, so a common word is cut in several ways across the corpus.  ``rate`` 0
+    epoch.  Under one seed each occurrence of a word is cut independently, by its
+    document's id and its place.  ``rate`` 0
     gives the model's own encoding.
 
     Returns ``doc_id``, ``ids``, ``n_tokens`` and ``lossless`` for every row; a
@@ -112,14 +143,13 @@ def encode_with_dropout(docs: DataFrame, model_path: str, rate: float = 0.1, see
         encoder = dropout_encoder(model_path, rate, seed)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            ids = [encoder.encode(text, variant) for text, variant in zip(texts, batch.column(2).to_pylist())]
+            ids = [encoder.encode(text, key or 0) for text, key in zip(texts, batch.column(0).to_pylist())]
             lossless = [encoder.decode(row) == text for row, text in zip(ids, texts)]
             ends = np.cumsum([0, *(len(row) // 4 for row in ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
             columns = [batch.column(0), lists, pa.array(lossless, pa.bool_())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "lossless"])
 
-    variant = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(variants)).cast("int")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", variant.alias("variant"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     out = rows.mapInArrow(encode, "doc_id long, ids array<int>, lossless boolean")
     return out.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "lossless")

@@ -48,6 +48,18 @@ def test_without_dropout_the_model_encoding_comes_out():
         assert np.frombuffer(encoder.encode(text), np.int32).tolist() == encoder.model.processor.encode(text)
 
 
+def test_every_occurrence_of_a_word_is_cut_on_its_own():
+    encoder = DropoutEncoder(piece_model(PIECES), 0.1, 0)
+    text = "word " * 20000
+    word = encoder.model.pretokens(text)[1]
+    ids, whole = encoder.encode(text, 7), encoder.whole(word)
+    share = np.frombuffer(ids, np.int32).tolist().count(np.frombuffer(whole[0], np.int32)[0]) / 20000
+    rng = random.Random(2)
+    drawn = [encoder.whole(word, {step for step in range(3 * len(word)) if rng.random() < 0.1}) for _ in range(20000)]
+    assert len(whole[0]) == 4 and abs(share - sum(ids == whole[0] for ids, _ in drawn) / 20000) < 0.015
+    assert encoder.decode(ids) == text and encoder.encode(text, 8) != ids == encoder.encode(text, 7)
+
+
 def test_pieces_hold_the_library_ids_and_fill_sequences(spark):
     from tokenizers import Tokenizer
 
