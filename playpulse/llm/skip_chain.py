@@ -22,7 +22,7 @@ LOOKS = [
         r"^\W*\+[0-9]",
         r"\([0-9]+\)",
         r"[0-9]-[0-9]",
-        r"([0-9]+\.){3}[0-9]",
+        r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]",
         r"[^\W0-9_]",
         r"[0-9][^\W0-9_]|[^\W0-9_][0-9]",
         r"^\W*[0-9]{1,2}\W*$",
@@ -73,7 +73,7 @@ def candidate_tokens(texts: Sequence[str], spans: Sequence[list[tuple[int, int,
                     label = known[at][2] if at < len(known) and known[at][0] < end else 0
                     i = len(rows)
                     rows.append((number, start, end, label))
-                    looks.append([bool(look.search(token[:200])) for look in LOOKS])
+                    looks.append([bool(look.search(token)) for look in LOOKS])
                     if word and place == word - 1:
                         edges.append((i - 1, i))
                         skips.append(False)

@@ -14,6 +14,7 @@ from playpulse.llm.packing import pack, plan_sequences, token_pieces
 from playpulse.llm.personal_data import find_personal_data, mask_personal_data, plain_spans
 from playpulse.llm.pieces import piece_model
 from playpulse.llm.quality import score_quality
+from playpulse.llm.skip_chain import candidate_tokens
 from playpulse.llm.token_counts import count_tokens
 from playpulse.llm.token_ids import byte_encoder
 
@@ -155,6 +156,13 @@ def test_plain_spans_equal_the_patterns():
             assert [(a, b) for k, a, b in got if k == label] == want, text
 
 
+def test_looks_cover_the_whole_token():
+    """Made-up tokens: what tells their kind comes after 300 other characters, or never."""
+    late, never = (candidate_tokens(["1" + "x" * 300 + end], [[]]).looks[0] for end in ("@mail.example", ""))
+    assert late[1] == late[2] == 1 and never[1] == never[2] == 0
+    assert candidate_tokens(["7" * 300_000], [[]]).looks[0][6] == 0
+
+
 def test_personal_data_without_its_usual_form(spark):
     """Made-up people: a number that is a phone number in one place is also found without its plus sign."""
     rng, texts = random.Random(4), []
