@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playpulse.llm.byte_pieces import decode_bytes, encode_bytes
 from playpulse.llm.embedding_dedup import similar_embeddings
 from playpulse.llm.exact_dedup import exact_duplicates
 from playpulse.llm.licenses import known_licenses, scan_licenses
@@ -97,3 +98,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages that an earlier one holds."""
     return drop_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text", "n_removed")
+
+
+def byte_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as byte-level BPE ids and decoded again, both as digests."""
+    encoded = encode_bytes(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+    listed = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
+    decoded = decode_bytes(encoded.withColumn("ids_sha256", listed), vocabulary("byte_bpe_50k.tiktoken"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
