@@ -45,6 +45,16 @@ class ByteEncoder:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.asarray(ids, "<u4").tobytes()
 
+    def plain_ids(self, text: str) -> np.ndarray:
+        """The ids of a text in which strings of special tokens are ordinary text."""
+        try:
+            return self.encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            self.tokenizer.encode_special_tokens = True
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.tokenizer.encode_special_tokens = False
+            return np.asarray(ids, np.uint32)
+
 
 @lru_cache(maxsize=4)
 def byte_encoder(path: str) -> ByteEncoder:
