@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +20,7 @@ from tiktoken import Encoding
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of pre-tokens that a worker remembers with their ids.
-HELD = 20_000_000
+HELD = 8_000_000
 
 #: A private character, which is neither letter, digit nor space.
 NO_CLASS = "\ue000"
@@ -82,11 +83,14 @@ class BytePieces:
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit numbers."""
         words = self.pretokens(text)
-        new = list(set(words).difference(self.known))
-        for word, ids in zip(new, self.processor.encode([as_text(word.encode()) for word in new], num_threads=1)):
-            self.known[word] = np.array(ids, np.int32).tobytes()
-        self.held += sum(map(len, new))
-        ids = b"".join(map(self.known.__getitem__, words))
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = list({word for word, ids in zip(words, found) if ids is None})
+            for word, ids in zip(new, self.processor.encode([as_text(word.encode()) for word in new], num_threads=1)):
+                self.known[word] = array("i", ids).tobytes()
+            self.held += sum(map(len, new))
+            found = map(self.known.__getitem__, words)
+        ids = b"".join(found)
         if self.held > HELD:
             self.known, self.held = {}, 0
         return ids

@@ -23,7 +23,8 @@ from playpulse.llm.packing import pack, token_pieces
 from playpulse.llm.personal_data import find_personal_data
 from playpulse.llm.quality import score_quality
 from playpulse.llm.skip_chain import KINDS
-from playpulse.llm.token_alignment import align_tokens, link_scores
+from playpulse.llm.storage import stored
+from playpulse.llm.token_alignment import LINKED, align_tokens, link_scores
 from playpulse.llm.token_counts import count_tokens
 
 
@@ -113,15 +114,9 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies cover every document, and how common their links are in all documents."""
     docs = table(spark, folder, "documents")
     aligned = align_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
-
-    def listed(ids: Column) -> Column:
-        return F.array_join(ids.cast("array<string>"), ",")
-
-    groups = F.array_join(F.transform("groups", lambda g: F.concat(listed(g["first"]), F.lit("|"), listed(g["second"]))), ";")
-    rows = aligned.select(
-        "row", "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
-        F.when(F.col("n_groups") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"),
-    )
-    return rows.join(link_scores(aligned), "row").select(
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counts = [F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links"]
+    rows = stored(aligned.select("row", "doc_id", *counts, digest, *LINKED), "aligned")
+    return rows.join(link_scores(rows), "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

@@ -21,7 +21,7 @@ from playpulse.llm.storage import stored
 from playpulse.llm.token_ids import byte_encoder
 
 #: Characters of the texts that are aligned at a time; a longer text is taken alone.
-SLICE = 2_000_000
+SLICE = 200_000
 
 #: Rows that a join within groups may give at a time.
 JOINED = 2_000_000
@@ -29,11 +29,9 @@ JOINED = 2_000_000
 #: Pairs of ids whose partial counts a task holds before it passes them on.
 HELD = 1_000_000
 
-IDS = pa.list_(pa.int32())
-GROUPS = pa.list_(pa.struct([("first", IDS), ("second", IDS)]))
-LINKS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int64())]))
-ALIGNED = "row long, doc_id long, n_first long, n_second long, n_groups long, n_links long"
-ALIGNED += ", groups array<struct<first: array<int>, second: array<int>>>, links array<struct<a: int, b: int, times: long>>"
+ALIGNED = "row long, doc_id long, n_first long, n_second long, n_groups long, n_links long, groups string"
+ALIGNED += ", linked_first array<int>, linked_second array<int>, linked_times array<long>"
+LINKED = ["linked_first", "linked_second", "linked_times"]
 
 
 @lru_cache(maxsize=2)
@@ -63,33 +61,35 @@ def token_ends(tokens: pa.ListArray, spelled: pa.Array) -> pa.Table:
 def linked_ids(first: pa.ListArray, second: pa.ListArray, of: pa.Array) -> pa.Table:
     """How many ``times`` each id ``a`` of the first tokens shares a group with ``b`` of the second, by text ``of``.
 
-    Equal ids of a group are counted before the join, and groups are joined in
-    slices, so that one very long group needs no more memory than others.
+    Most groups hold one token of each.  In the others equal ids are counted
+    before the join, which takes the groups in slices, so that one very long
+    group needs no more memory than others.
     """
-    sides = [
-        pa.table({"group": pc.list_parent_indices(ids), name: ids.flatten()}).group_by(["group", name], use_threads=False).aggregate([([], "count_all")])
+    single = pc.and_(pc.equal(pc.list_value_length(first), 1), pc.equal(pc.list_value_length(second), 1))
+    ids = [pc.filter(side, single).flatten() for side in (first, second)]
+    done = [pa.table([pc.filter(of, single), *ids, pa.array(np.ones(len(ids[0]), np.int64))], ["of", "a", "b", "times"])]
+    first, second, of = (pc.filter(x, pc.invert(single)) for x in (first, second, of))
+    left, right = (
+        pa.table({"group": pc.list_parent_indices(ids), name: ids.flatten()})
+        .group_by(["group", name], use_threads=False).aggregate([([], "count_all")]).rename_columns(["group", name, f"n_{name}"])
         for ids, name in ((first, "a"), (second, "b"))
-    ]
-    left, right = (side.rename_columns(["group", name, f"n_{name}"]) for side, name in zip(sides, "ab"))
+    )
     partners = np.bincount(right["group"].to_numpy(), minlength=len(first))
     part = np.cumsum(partners[left["group"].to_numpy()]) // JOINED
-    cuts, done = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)], []
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     for start, end in zip(cuts, cuts[1:]):
         pairs = left.slice(start, end - start).join(right, "group", join_type="inner", use_threads=False)
-        pairs = pa.table({"of": pc.take(of, pairs["group"]), "a": pairs["a"], "b": pairs["b"], "times": pc.multiply(pairs["n_a"], pairs["n_b"])})
-        done.append(pairs.group_by(["of", "a", "b"], use_threads=False).aggregate([("times", "sum")]))
-    together = pa.concat_tables(done)
-    if len(done) > 1:
-        together = together.rename_columns(["of", "a", "b", "times"]).group_by(["of", "a", "b"], use_threads=False).aggregate([("times", "sum")])
-    return together.rename_columns(["of", "a", "b", "times"]).sort_by([("of", "ascending"), ("a", "ascending"), ("b", "ascending")])
+        times = pc.multiply(pairs["n_a"], pairs["n_b"])
+        done.append(summed_links(pa.table([pc.take(of, pairs["group"]), pairs["a"], pairs["b"], times], ["of", "a", "b", "times"])))
+    return summed_links(pa.concat_tables(done)).sort_by("of")
 
 
-def counted(of: pa.Array | pa.ChunkedArray, texts: int) -> np.ndarray:
-    return np.bincount(of.to_numpy(zero_copy_only=False) if isinstance(of, pa.Array) else of.to_numpy(), minlength=texts)
+def summed_links(links: pa.Table) -> pa.Table:
+    return links.group_by(["of", "a", "b"], use_threads=False).aggregate([("times", "sum")]).rename_columns(["of", "a", "b", "times"])
 
 
-def nested(counts: np.ndarray, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), values)
+def as_text(ids: pa.ListArray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, ids.flatten().cast(pa.string())), ",")
 
 
 def align(texts: list[str | None], bytes_path: str, pieces_path: str) -> list[pa.Array]:
@@ -104,9 +104,7 @@ def align(texts: list[str | None], bytes_path: str, pieces_path: str) -> list[pa
     same = [pc.equal(pc.binary_join(pa.ListArray.from_arrays(t.offsets, pc.take(s, t.flatten())), b""), source) for t, s in zip(tokens, spelled)]
     usable = pc.fill_null(pc.and_(*same), False)
     if not pc.all(usable, min_count=0).as_py():
-        empty = pa.scalar([], IDS)
-        tokens = [pc.if_else(usable, t, empty) for t in tokens]
-    n = len(texts)
+        tokens = [pc.if_else(usable, t, pa.scalar([], t.type)) for t in tokens]
     first, second = (token_ends(t, s) for t, s in zip(tokens, spelled))
     cuts = first.join(second, ["of", "end"], join_type="inner", right_suffix="_second", use_threads=False).sort_by("at")
     groups = [
@@ -115,12 +113,16 @@ def align(texts: list[str | None], bytes_path: str, pieces_path: str) -> list[pa
     ]
     of = cuts["of"].combine_chunks()
     links = linked_ids(*groups, of)
-    together = pa.StructArray.from_arrays(groups, fields=list(GROUPS.value_type))
-    pairs = pa.StructArray.from_arrays([links[c].combine_chunks() for c in ("a", "b", "times")], fields=list(LINKS.value_type))
-    ends = np.cumsum([0, *counted(links["of"], n)])
+
+    def per_text(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return np.bincount(np.asarray(column), minlength=len(texts))
+
+    listed = pc.binary_join_element_wise(*map(as_text, groups), "|")
+    text = pc.binary_join(pa.ListArray.from_arrays(np.cumsum([0, *per_text(of)], dtype=np.int32), listed), ";")
+    ends = np.cumsum([0, *per_text(links["of"])], dtype=np.int32)
     total = np.r_[0, np.cumsum(links["times"].to_numpy())]
-    counts = [counted(side["of"], n) for side in (first, second)] + [counted(of, n), total[ends[1:]] - total[ends[:-1]]]
-    return [*map(pa.array, counts), nested(counts[2], together), nested(np.diff(ends), pairs)]
+    counts = [per_text(first["of"]), per_text(second["of"]), per_text(of), total[ends[1:]] - total[ends[:-1]]]
+    return [*map(pa.array, counts), text, *(pa.ListArray.from_arrays(ends, links[c].combine_chunks()) for c in ("a", "b", "times"))]
 
 
 def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
@@ -130,8 +132,9 @@ def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFram
     text; strings of special tokens are plain text.  A group ends at every byte
     where a token of both ends.  Returns for every row ``row`` (a number of its
     own), ``doc_id``, ``n_first``, ``n_second``, ``n_groups``, ``n_links`` (pairs
-    of tokens that share a group), ``groups`` (ids of each in order) and
-    ``links`` (distinct id pairs, each with its ``times``).
+    of tokens that share a group), ``groups`` (the ids of each in order, as in
+    ``12,7|9;4|5``) and the distinct linked id pairs as the arrays
+    ``linked_first``, ``linked_second`` and ``linked_times``.
 
     Null and empty texts have no tokens, nor have texts that a vocabulary
     alters: their counts are 0 and their lists empty.  Repeated ``doc_id`` are
@@ -139,7 +142,7 @@ def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFram
     """
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [part.split()[0] for part in ALIGNED.split(", ", 7)]
+        names = [column.split()[0] for column in ALIGNED.split(", ")]
         for batch in batches:
             sizes = pc.fill_null(pc.utf8_length(batch.column(2)), 0).to_numpy()
             part = np.cumsum(sizes, dtype=np.int64) // SLICE
@@ -151,7 +154,7 @@ def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFram
                     yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), *columns], names)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return stored(rows.mapInArrow(aligned, ALIGNED), "aligned")
+    return rows.mapInArrow(aligned, ALIGNED)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -160,8 +163,8 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            pairs = batch.column(0).flatten()
-            new = pa.table({"a": pairs.field("a"), "b": pairs.field("b"), "documents": pa.array(np.ones(len(pairs), np.int64))})
+            a, b = (column.flatten() for column in batch.columns)
+            new = pa.table({"a": a, "b": b, "documents": pa.array(np.ones(len(a), np.int64))})
             held = new if held is None else pa.concat_tables([held, new])
             held = held.group_by(["a", "b"], use_threads=False).aggregate([("documents", "sum")]).rename_columns(["a", "b", "documents"])
             if len(held) > HELD:
@@ -170,7 +173,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
         if held is not None:
             yield from held.to_batches()
 
-    counts = aligned.select("links").mapInArrow(partial, "a int, b int, documents long")
+    counts = aligned.select(LINKED[:2]).mapInArrow(partial, "a int, b int, documents long")
     counts = counts.groupBy("a", "b").agg(F.sum("documents").alias("documents"))
     # An id has at most as many partners as the other vocabulary has ids.
     highest = F.max("documents").over(Window.partitionBy("a"))
@@ -178,7 +181,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
 
 def link_scores(aligned: DataFrame, common: int = 500_000) -> DataFrame:
-    """For each ``row`` of ``align_tokens`` how common its links are in all texts.
+    """For each ``row`` of a stored result of ``align_tokens`` how common its links are in all texts.
 
     ``n_best`` counts the links to a partner that no other partner of the first
     id exceeds in documents, and ``count_sum`` adds up the documents over all
@@ -201,9 +204,8 @@ def link_scores(aligned: DataFrame, common: int = 500_000) -> DataFrame:
         """One row with the known sums of each text, and one for each other pair in it."""
         keys, documents, best = known.value
         for batch in batches:
-            lists = batch.column(1)
-            links, of = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-            a, b, times = (links.field(name).to_numpy() for name in ("a", "b", "times"))
+            of = pc.list_parent_indices(batch.column(1)).to_numpy()
+            a, b, times = (column.flatten().to_numpy() for column in batch.columns[1:])
             key = a.astype(np.int64) << 32 | b
             at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
             found = keys[at] == key if len(keys) else np.zeros(len(key), bool)
@@ -217,7 +219,7 @@ def link_scores(aligned: DataFrame, common: int = 500_000) -> DataFrame:
             masks = ~np.r_[none, np.ones(rare.sum(), bool)]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *(pa.array(x, mask=masks) for x in others)], SUMMED)
 
-    parts = stored(aligned.select("row", "links").mapInArrow(summed, "row long, n_best long, count_sum long, a int, b int, times long"), "sums")
+    parts = stored(aligned.select("row", *LINKED).mapInArrow(summed, "row long, n_best long, count_sum long, a int, b int, times long"), "sums")
     rare = parts.where("a is not null").select("row", "a", "b", "times").join(pairs, ["a", "b"])
     rare = rare.select("row", (F.col("times") * F.col("best").cast("long")).alias("n_best"), (F.col("times") * F.col("documents")).alias("count_sum"))
     sums = parts.where("a is null").select("row", "n_best", "count_sum").unionByName(rare)

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from playpulse.llm import token_alignment
 from playpulse.llm.queries import token_alignment as aligned_documents
+from playpulse.llm.storage import stored
 from playpulse.llm.token_alignment import align_tokens, link_scores
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -76,7 +77,7 @@ def test_documents_equal_a_plain_loop(spark, tmp_path):
 @pytest.mark.parametrize("common", [0, 5])
 def test_rare_pairs_are_counted_like_common_ones(spark, common):
     docs = spark.createDataFrame([(1, text) for text in TEXTS], "doc_id long, text string")
-    aligned = align_tokens(docs, *PATHS)
+    aligned = stored(align_tokens(docs, *PATHS), "aligned")
     scores = {r.row: r[1:] for r in link_scores(aligned, common).collect()}
     got = Counter((r.n_links, *scores[r.row]) for r in aligned.select("row", "n_links").collect())
     assert got == Counter(row[3:6] for row in brute_force(TEXTS))
@@ -85,7 +86,9 @@ def test_rare_pairs_are_counted_like_common_ones(spark, common):
 def test_long_groups_are_joined_in_slices(monkeypatch):
     whole = token_alignment.align(TEXTS, *PATHS)
     monkeypatch.setattr(token_alignment, "JOINED", 7)
-    assert token_alignment.align(TEXTS, *PATHS)[-1].to_pylist() == whole[-1].to_pylist()
+    sliced = token_alignment.align(TEXTS, *PATHS)
+    pairs = [[sorted(zip(*row)) for row in zip(*(column.to_pylist() for column in result[-3:]))] for result in (whole, sliced)]
+    assert pairs[0] == pairs[1]
 
 
 def test_an_empty_table_gives_no_rows(spark):
