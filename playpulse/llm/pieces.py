@@ -37,6 +37,10 @@ class PieceModel:
         """The text's pre-tokens, the first with the space that the model puts before a text."""
         return self.split(" " + text.replace(SPACE, " ")) if text else []
 
+    def encode(self, pretokens: list[str]) -> list[list[int]]:
+        """The ids of each pre-token by itself."""
+        return [ids[2:] for ids in self.processor.encode(["\n" + x for x in pretokens], num_threads=1)]
+
     def count(self, pretokens: list[str]) -> list[int]:
         """How many pieces each pre-token has.
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from playpulse.llm.licenses import known_licenses, scan_licenses
-from playpulse.llm.merge_dropout import DropoutEncoder, encode_with_dropout
+from playpulse.llm.merge_dropout import STEP, DropoutEncoder, encode_with_dropout, mixed
 from playpulse.llm.packing import pack, plan_sequences, token_pieces
 from playpulse.llm.personal_data import find_personal_data, mask_personal_data, plain_spans
 from playpulse.llm.pieces import piece_model
@@ -49,6 +49,17 @@ def test_without_dropout_the_model_encoding_comes_out():
         assert np.frombuffer(encoder.encode(text), np.int32).tolist() == encoder.model.processor.encode(text)
 
 
+def test_merges_of_many_words_equal_one_word_at_a_time():
+    encoder = DropoutEncoder(piece_model(PIECES), 0.3, 4)
+    texts = [t or "" for t in ODD[:-1]] + ["unbelievable tokenisation of " + "averyverylongwordwithoutanyspaces" * 3 + " x" * 50]
+    for key, (text, ids) in enumerate(zip(texts, encoder.encode_all(texts, list(range(len(texts)))))):
+        alone, first = b"", mixed(key ^ mixed(4))
+        for place, word in enumerate(encoder.words_of(text)):
+            base = mixed((first + place * STEP) % 2**64)
+            alone += encoder.whole(word, {i for i in range(3 * len(word)) if mixed((base + i * STEP) % 2**64) < 0.3 * 2**64})[0]
+        assert ids == alone, text
+
+
 def test_every_occurrence_of_a_word_is_cut_on_its_own():
     encoder = DropoutEncoder(piece_model(PIECES), 0.1, 0)
     text = "word " * 20000
