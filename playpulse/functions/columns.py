@@ -17,6 +17,9 @@ CUTOFF = "2020-01-01 00:00:00"
 # Event time is sent as UTC text; the fraction of a second is optional.
 EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"
 
+# Digits with an optional sign, point and exponent, and white space around them.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # Text form used when event times are published or shown.
 TEXT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
@@ -112,6 +115,15 @@ def json_integer(doc: Column, path: str) -> Column:
     return F.when(is_int, F.try_variant_get(doc, path, "int"))
 
 
+def number(text: str | Column) -> Column:
+    """Decimal number text as a double, else NULL.
+
+    The cast alone would also take words such as ``NaN`` and the hexadecimal
+    and suffixed forms of Java, as in ``0x1p3`` and ``4.99d``.
+    """
+    return F.when(col(text).rlike(NUMBER), col(text).try_cast("double"))
+
+
 def json_number(doc: Column, path: str) -> Column:
     """The member as a double when it is a JSON number or numeric text, else NULL."""
     kind = json_kind(doc, path)
@@ -119,9 +131,7 @@ def json_number(doc: Column, path: str) -> Column:
         "DECIMAL"
     )
     as_text = F.try_variant_get(doc, path, "string")
-    return F.when(is_number, as_text.try_cast("double")).when(
-        kind == F.lit("STRING"), as_text.try_cast("double")
-    )
+    return F.when(is_number, as_text.try_cast("double")).when(kind == F.lit("STRING"), number(as_text))
 
 
 def total_money(total: Column) -> Column:
@@ -140,9 +150,7 @@ def truncated_amount(text: str | Column) -> Column:
     decimal range.  19.99 becomes 19.9899 because 19.99 * 10000 is just below
     199900 in double precision.
     """
-    # The cast alone would also take a Java type letter after the number, as in "4.99d".
-    number = F.when(col(text).rlike(r"[0-9.]\s*$"), col(text).try_cast("double"))
-    amount = F.coalesce(number, F.lit(0.0))
+    amount = F.coalesce(number(text), F.lit(0.0))
     scaled = (amount * F.lit(10000.0)).try_cast("long")
     exact = scaled.cast("decimal(20,0)") * F.lit(0.0001).cast("decimal(5,4)")
     return F.coalesce(exact.try_cast(MONEY), F.lit(0).cast(MONEY))

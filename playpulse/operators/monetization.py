@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.columns import total_money
+from playpulse.functions.columns import number, total_money
 from playpulse.schemas import MONEY
 
 # Purchases per (player, second) chunk bound the work of one ordering task; the
@@ -159,7 +159,7 @@ def price_check(purchases: DataFrame, store_items: DataFrame) -> DataFrame:
     joined = per_price.join(catalogue, "item_id", "left")
     paid = F.col("revenue_usd").try_cast("decimal(38,10)")
     off = F.col("_known").isNotNull() & (paid.isNull() | (paid != F.col("list_price")))
-    as_double = F.col("revenue_usd").try_cast("double")
+    as_double = number("revenue_usd")
     return joined.groupBy("item_id").agg(
         F.sum("n").cast("long").alias("purchases"),
         F.max(F.col("_known").isNotNull()).alias("in_catalogue"),

@@ -22,7 +22,7 @@ from playpulse.functions.columns import (
     truncated_amount,
     with_json_doc,
 )
-from playpulse.schemas import MONEY, REVENUE_KEY
+from playpulse.schemas import MONEY, REVENUE_KEY, WIDE_MONEY
 
 
 def is_purchase_event() -> Column:
@@ -92,14 +92,20 @@ def revenue_deltas(purchase_rows: DataFrame, carry: list[str] | None = None) ->
     )
 
 
-def rollup(rows: DataFrame) -> DataFrame:
-    """Partial or full sums per (country, user_id, platform); the greatest username.
+def partial_sums(rows: DataFrame) -> DataFrame:
+    """Sums per (country, user_id, platform) and the greatest username, to be stored and summed again.
 
     Additive, so it can run per micro-batch and again over the stored batches:
-    partial aggregation happens before the shuffle on the key.
+    partial aggregation happens before the shuffle on the key.  Sums stay
+    exact, however large, so any split into batches gives the same totals.
     """
     return rows.groupBy(*REVENUE_KEY).agg(
         F.max("username").alias("username"),
-        total_money(F.sum("total_revenue_usd")).alias("total_revenue_usd"),
+        F.sum(F.col("total_revenue_usd").cast(WIDE_MONEY)).alias("total_revenue_usd"),
         F.sum("purchase_count").cast("long").alias("purchase_count"),
     ).select("user_id", "username", "country", "platform", "total_revenue_usd", "purchase_count")
+
+
+def rollup(rows: DataFrame) -> DataFrame:
+    """The totals as a reader sees them: the whole sums, within the range of the amounts."""
+    return partial_sums(rows).withColumn("total_revenue_usd", total_money(F.col("total_revenue_usd")))

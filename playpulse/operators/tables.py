@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playpulse.functions.columns import wrap_uint16
+from playpulse.functions.columns import total_money, wrap_uint16
 from playpulse.operators import revenue as revenue_ops
 from playpulse.schemas import (
     DEAD_LETTER_SCHEMA,
@@ -38,6 +38,7 @@ from playpulse.schemas import (
     RAW_EVENTS_SCHEMA,
     REVENUE_KEY,
     REVENUE_SCHEMA,
+    STORED_REVENUE_SCHEMA,
 )
 
 
@@ -71,7 +72,7 @@ SESSION_METRICS = TableSpec(
 )
 PLAYER_REVENUE = TableSpec(
     "player_revenue",
-    REVENUE_SCHEMA,
+    STORED_REVENUE_SCHEMA,
     "sum",
     "country",
     None,
@@ -255,10 +256,10 @@ class BatchTable:
         """The table as a reader sees it, merged by the table's rule."""
         rows = self._tagged_rows()
         if rows is None:
-            return self._empty()
+            rows = self._empty().withColumn("batch_id", F.lit(0).cast("long"))
         return self._merge(rows)
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
+    def _merge(self, rows: DataFrame, to_store: bool = False) -> DataFrame:
         names = [f.name for f in self.spec.schema.fields]
         if self.spec.merge == "append":
             return rows.select(*names)
@@ -269,7 +270,7 @@ class BatchTable:
         if self.spec.merge == "sum":
             # An empty country partition value reads back as NULL; it was ''.
             fixed = rows.withColumn("country", F.coalesce(F.col("country"), F.lit("")))
-            return revenue_ops.rollup(fixed)
+            return revenue_ops.partial_sums(fixed) if to_store else revenue_ops.rollup(fixed)
         raise ValueError(self.spec.merge)
 
     def compact(self) -> DataFrame:
@@ -284,11 +285,13 @@ class BatchTable:
             path = snapshot[1]
         else:
             path = f"{self.root}/snapshot/upto={newer[-1][0] if newer else -1}"
-            self._write(self._stored_form(self.read()), path)
+            rows = self._tagged_rows()
+            self._write(self._stored_form(self._empty() if rows is None else self._merge(rows, to_store=True)), path)
         names = [f.name for f in self.spec.schema.fields]
         snap = self._read_folder(path).select(*names)
         if self.spec.name == "player_revenue":
-            snap = snap.withColumn("country", F.coalesce(F.col("country"), F.lit("")))
+            total = total_money(F.col("total_revenue_usd"))
+            snap = snap.withColumns({"country": F.coalesce("country", F.lit("")), "total_revenue_usd": total})
         return snap
 
 

@@ -122,7 +122,7 @@ def session_metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_rows(spark: SparkSession, tables_dir: str, exact: bool = False) -> DataFrame:
     """Per-key partial sums of one batch of purchases."""
-    return revenue.rollup(revenue.revenue_deltas(inputs.purchases(spark, tables_dir, exact=exact)))
+    return revenue.partial_sums(revenue.revenue_deltas(inputs.purchases(spark, tables_dir, exact=exact)))
 
 
 def player_revenue_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def revenue_table_compaction(spark: SparkSession, tables_dir: str, batches: int
     )
     for batch_id in range(batches):
         part = deltas.where(F.pmod(F.col("kafka_partition"), F.lit(batches)) == batch_id)
-        table.write_batch(revenue.rollup(part.drop("kafka_partition")), batch_id)
+        table.write_batch(revenue.partial_sums(part.drop("kafka_partition")), batch_id)
     return table.compact()
 
 

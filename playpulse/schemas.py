@@ -30,6 +30,9 @@ MESSAGE_SCHEMA = T.StructType(
 
 MONEY = T.DecimalType(18, 4)
 
+# Sums are stored wide: a part may leave the range that the whole comes back to.
+WIDE_MONEY = T.DecimalType(38, 4)
+
 RAW_EVENTS_COLUMNS = [
     "event_timestamp",
     "event_date",
@@ -89,6 +92,10 @@ REVENUE_SCHEMA = T.StructType(
     ]
 )
 
+STORED_REVENUE_SCHEMA = T.StructType(
+    [T.StructField(f.name, WIDE_MONEY) if f.name == "total_revenue_usd" else f for f in REVENUE_SCHEMA.fields]
+)
+
 DEAD_LETTER_SCHEMA = T.StructType(
     [
         T.StructField("received_at", T.TimestampType()),

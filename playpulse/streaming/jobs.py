@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playpulse.functions.columns import total_money
 from playpulse.operators import metrics, quality, revenue, tables
 from playpulse.sources.messages import decode_messages
 
@@ -93,7 +94,7 @@ def revenue_query(records: DataFrame, root: str, trigger: Trigger = Trigger()) -
     checkpoint = f"{root}/_checkpoints/player_revenue"
     table = tables.table(records.sparkSession, root, "player_revenue", owner=checkpoint)
     rows = revenue.revenue_deltas(revenue.purchases(decode_messages(records)))
-    return start_query(rows, "player_revenue", checkpoint, batch_writer(table, revenue.rollup), trigger)
+    return start_query(rows, "player_revenue", checkpoint, batch_writer(table, revenue.partial_sums), trigger)
 
 
 def metrics_stream(records: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def running_revenue_stream(records: DataFrame) -> DataFrame:
     """Per player: revenue and purchases so far; in update mode only changed players are emitted."""
     bought = revenue.purchases(decode_messages(records))
     return bought.groupBy("user_id").agg(
-        F.sum("amount").alias("total_revenue_usd"),
+        total_money(F.sum("amount")).alias("total_revenue_usd"),
         F.count(F.lit(1)).alias("purchase_count"),
     )
 
