@@ -121,6 +121,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 class BatchTable:
     """One stored table in a folder, with per-batch idempotent writes."""
 

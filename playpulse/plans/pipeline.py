@@ -7,13 +7,18 @@ and returns the table as a reader sees it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from playpulse.functions.columns import time_text
 from pyspark.sql import functions as F
 
+from playpulse.functions.columns import time_text, truncated_amount
+
 from playpulse.operators import broker, metrics, quality, reports, revenue, tables
 from playpulse.plans import inputs
-from playpulse.schemas import PROCESSED_DEAD_LETTER_SCHEMA, PROCESSED_RAW_SCHEMA, PROCESSED_REVENUE_SCHEMA
+from playpulse.schemas import (
+    PROCESSED_DEAD_LETTER_SCHEMA,
+    PROCESSED_METRICS_SCHEMA,
+    PROCESSED_RAW_SCHEMA,
+    PROCESSED_REVENUE_SCHEMA,
+)
 from playpulse.session import run_folder
 from playpulse.sources import topics
 from playpulse.sources.messages import decode_messages, decoded_events, stream_landed
@@ -74,10 +79,7 @@ def dead_letter_rows(spark: SparkSession, tables_dir: str, **options) -> DataFra
 
 def dead_letter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected events with the first failing rule, published to their topic and from there appended to dead_letter_events."""
-    folder = f"{run_folder(spark, 'dead_letters')}/processed_dead_letter"
-    topics.publish(dead_letter_rows(spark, tables_dir).withColumn("received_at", time_text("received_at")), folder)
-    rows = topics.ingest(spark, folder, PROCESSED_DEAD_LETTER_SCHEMA, ["received_at"])
-    return _write_and_read(spark, "dead_letter_events", rows, "dead_letter_events")
+    return _write_and_read(spark, "dead_letter_events", dead_letter_topic_ingest(spark, tables_dir), "dead_letter_events")
 
 
 def rejects_with_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,6 +179,28 @@ def processed_topic_round_trip(spark: SparkSession, tables_dir: str) -> DataFram
     return topics.ingest(spark, folder, PROCESSED_RAW_SCHEMA, ["event_timestamp"])
 
 
+def purchase_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases published to their topic, then read back with column defaults and the amount as a number."""
+    folder = f"{run_folder(spark, 'purchase_topic')}/processed_player_revenue"
+    topics.publish(revenue.published_purchases(inputs.decoded(spark, tables_dir)), folder)
+    rows = topics.ingest(spark, folder, PROCESSED_REVENUE_SCHEMA, ["event_timestamp"])
+    return rows.withColumn("amount", truncated_amount("revenue_usd"))
+
+
+def metrics_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window metrics published to their topic, then read back with column defaults; nothing is merged yet."""
+    folder = f"{run_folder(spark, 'metrics_topic')}/processed_session_metrics"
+    topics.publish(metrics.published_metrics(session_metrics_batch(spark, tables_dir)), folder)
+    return topics.ingest(spark, folder, PROCESSED_METRICS_SCHEMA, ["window_start", "window_end"])
+
+
+def dead_letter_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected events published to their topic, then read back as typed rows."""
+    folder = f"{run_folder(spark, 'dead_letter_topic')}/processed_dead_letter"
+    topics.publish(dead_letter_rows(spark, tables_dir).withColumn("received_at", time_text("received_at")), folder)
+    return topics.ingest(spark, folder, PROCESSED_DEAD_LETTER_SCHEMA, ["received_at"])
+
+
 def replay_idempotent_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the same purchase batch twice as batch 0; the table is unchanged by the retry."""
     root = run_folder(spark, "replay_revenue")

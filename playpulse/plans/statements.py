@@ -144,9 +144,28 @@ WHERE coalesce(user_id, '') = '' OR coalesce(event_name, '') = '' OR coalesce(pl
    OR event_timestamp <= TIMESTAMP '2020-01-01 00:00:00' OR event_timestamp IS NULL
 """)
 
+# Purchases as read back from their topic: NULL text as '', with the amount as a number.
+PURCHASES_INGESTED = _with("""
+SELECT date_trunc('second', event_timestamp) AS event_timestamp, user_id, coalesce(username, '') AS username,
+       coalesce(country, '') AS country, platform, revenue_usd, coalesce(item_id, '') AS item_id, amount
+FROM pur
+""")
+
+# Window metrics as read back from their topic: a NULL and a '' group stay two rows.
+METRICS_INGESTED = _with("""
+SELECT time_bucket(INTERVAL 1 MINUTE, event_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, event_timestamp) + INTERVAL 1 MINUTE AS window_end,
+       coalesce(any_value(event_name), '') AS event_name, platform, coalesce(any_value(country), '') AS country,
+       count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+       count(DISTINCT session_id) AS unique_sessions
+FROM metric_rows m
+GROUP BY time_bucket(INTERVAL 1 MINUTE, event_timestamp), m.event_name, platform, m.country
+""")
+
 # Dead-letter jobs, compared on every column but the receipt time (the wall clock).
 REJECTS_BY_QUERY = {
     "dead_letter_events": DEAD_LETTER_REASONS,
+    "dead_letter_topic_ingest": DEAD_LETTER_REASONS,
     "stream_dead_letters": DEAD_LETTER_REASONS,
     "rejects_with_source": DEAD_LETTER_SOURCES,
     "rejects_null_timestamp": DEAD_LETTER_REASONS_WITH_NULL_TIME,
@@ -729,6 +748,18 @@ UNION ALL SELECT 'player_revenue', count(*)::BIGINT FROM player_revenue
 UNION ALL SELECT 'dead_letter_events', count(*)::BIGINT FROM rej
 """)
 
+# Messages per processed topic and rows in the table loaded from it.
+TOPICS_AND_TABLES = _with_stored_text(_STORED_CLOSED_METRICS + _STORED_REVENUE + """
+SELECT 'raw_events' AS table_name, 'processed_raw_events' AS topic, count(*)::BIGINT AS published,
+       count(*)::BIGINT AS row_count FROM valid
+UNION ALL SELECT 'session_metrics', 'processed_session_metrics',
+       (SELECT count(*) FROM (SELECT DISTINCT time_bucket(INTERVAL 1 MINUTE, event_timestamp) AS w, event_name, platform, country
+                              FROM metric_rows), mark WHERE w + INTERVAL 1 MINUTE <= wm),
+       count(*)::BIGINT FROM closed_metrics
+UNION ALL SELECT 'player_revenue', 'processed_player_revenue', (SELECT count(*) FROM pur), count(*)::BIGINT FROM player_revenue
+UNION ALL SELECT 'dead_letter_events', 'processed_dead_letter', count(*)::BIGINT, count(*)::BIGINT FROM rej
+""")
+
 # Valid events per UTC day and platform for the days a stream has closed.
 DAILY_ACTIVE_USERS_CLOSED = _with(_FINAL_WATERMARK + """
 SELECT CAST(event_timestamp AS DATE) AS day, platform,
@@ -873,6 +904,8 @@ BY_QUERY = {
     "replay_idempotent_revenue": PLAYER_REVENUE_STORED,
     "revenue_table_compaction": PLAYER_REVENUE_STORED,
     "processed_topic_round_trip": PROCESSED_RAW_ROUND_TRIP,
+    "purchase_topic_ingest": PURCHASES_INGESTED,
+    "metrics_topic_ingest": METRICS_INGESTED,
     "revenue_exact_decimal": PLAYER_REVENUE_EXACT,
     "resume_from_commits": RESUMED_RAW_EVENTS,
 }
@@ -884,6 +917,7 @@ STREAM_BY_QUERY = {
     "metrics_table_compaction": METRICS_SNAPSHOT,
     "telemetry_fanout": TABLE_ROW_COUNTS,
     "backfill_available_now": TABLE_ROW_COUNTS,
+    "stream_topics_to_tables": TOPICS_AND_TABLES,
     "stream_daily_active_users": DAILY_ACTIVE_USERS_CLOSED,
     "stream_running_revenue": RUNNING_REVENUE_TOTALS,
     "stream_raw_events": RAW_EVENTS_ROWS,

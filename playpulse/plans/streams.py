@@ -9,6 +9,8 @@ inside the session's checkpoint folder.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from playpulse.schemas import PROCESSED_METRICS_SCHEMA
 from playpulse.session import prepare, run_folder
 from playpulse.sources import topics
 from playpulse.sources.messages import land_for_replay, stream_landed, stream_messages
-from playpulse.streaming import jobs
+from playpulse.streaming import chain, jobs
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,6 +124,16 @@ def telemetry_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.table_counts(spark, root)
 
 
+def stream_topics_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four jobs publish to their topics, then four loaders fill the tables from these; messages and rows per table."""
+    root, records = run_folder(spark, "stream_topics_to_tables"), _source(spark, tables_dir)
+    for half in (partial(chain.publish_query, records, root), partial(chain.load_query, spark, root)):
+        failed = {k: v for k, v in chain.run_all(half).items() if v}
+        if failed:
+            raise RuntimeError(f"streaming jobs failed: {failed}")
+    return chain.chain_counts(spark, root)
+
+
 def backfill_available_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reprocess the whole topic with fresh checkpoints and tables in one pass."""
     root = run_folder(spark, "backfill")

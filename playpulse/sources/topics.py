@@ -53,11 +53,11 @@ def stream_to_kafka(df: DataFrame, brokers: str, topic: str, checkpoint: str) ->
 
 def read_topic(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Messages of a file-backed topic parsed with a declared schema, NULLs kept."""
-    return (
-        spark.read.text(folder)
-        .select(F.from_json("value", schema).alias("m"))
-        .select("m.*")
-    )
+    return parsed(spark.read.text(folder), schema)
+
+
+def parsed(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    return messages.select(F.from_json("value", schema).alias("m")).select("m.*")
 
 
 def with_defaults(df: DataFrame) -> DataFrame:
@@ -74,6 +74,11 @@ def with_defaults(df: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, folder: str, schema: T.StructType, times: list[str]) -> DataFrame:
-    """Messages of a topic as typed table rows: column defaults for NULLs, and ``times`` parsed from their text."""
-    rows = with_defaults(read_topic(spark, folder, schema))
+    """All messages of a file-backed topic as typed table rows."""
+    return typed_messages(spark.read.text(folder), schema, times)
+
+
+def typed_messages(messages: DataFrame, schema: T.StructType, times: list[str]) -> DataFrame:
+    """Messages, in a batch or a stream, as typed rows: column defaults for NULLs, and ``times`` parsed from their text."""
+    rows = with_defaults(parsed(messages, schema))
     return rows.withColumns({name: parse_event_time(name) for name in times})
