@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.columns import number, total_money
 from playpulse.schemas import MONEY
+from playpulse.session import materialize
 
 # Purchases per (player, second) chunk bound the work of one ordering task; the
 # chunks of one player (at most the seconds of the time span) are ordered in one.
@@ -140,6 +141,30 @@ def running_revenue(purchases: DataFrame) -> DataFrame:
     )
 
 
+def items_bought_together(purchases: DataFrame, store_items: DataFrame) -> DataFrame:
+    """Pairs of catalogue items bought by the same players, and how far that exceeds chance (``lift``).
+
+    Players who bought the same items are counted together, so a set of items
+    is paired once, however many bought it.  The pairs of one set are made per
+    first item, on different tasks: a player with the whole catalogue would
+    otherwise keep one busy.
+    """
+    bought = purchases.select("user_id", "item_id").join(store_items.select("item_id"), "item_id")
+    sets = bought.groupBy("user_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    sets = materialize(sets.groupBy("items").agg(F.count(F.lit(1)).alias("players")))
+    buyers = sets.select(F.explode("items").alias("item"), "players").groupBy("item").agg(F.sum("players").alias("buyers"))
+    firsts = sets.select(F.posexplode("items").alias("at", "item_a"), "items", "players")
+    rest = firsts.select("item_a", F.slice("items", F.col("at") + 2, F.size("items")).alias("others"), "players").where("size(others) > 0")
+    pairs = rest.repartition("item_a", "others").select("item_a", F.explode("others").alias("item_b"), "players")
+    both = pairs.groupBy("item_a", "item_b").agg(F.sum("players").alias("buyers_both"))
+    of_a, of_b = (buyers.toDF(f"item_{x}", f"buyers_{x}") for x in "ab")
+    total = sets.agg(F.sum("players")).scalar()
+    lift = F.col("buyers_both").cast("double") * total / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    return both.join(of_a, "item_a").join(of_b, "item_b").select(
+        "item_a", "item_b", "buyers_a", "buyers_b", "buyers_both", lift.alias("lift")
+    )
+
+
 def currency_mix(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("currency").agg(
         F.count(F.lit(1)).alias("purchases"),

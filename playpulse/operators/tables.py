@@ -4,10 +4,13 @@ Layout of a table folder::
 
     <root>/_owner                      checkpoint the table belongs to
     <root>/batch_id=<N>/<part>=<v>/    one folder per written batch
-    <root>/snapshot/upto=<N>/<part>=<v>/  compacted state covering batches <= N
+    <root>/snapshot/upto=<N>/<part>=<v>/  compacted state covering folders <= N
 
-A batch overwrites its own ``batch_id=N`` folder, so a retried micro-batch
-replaces its earlier attempt instead of adding to it.  Readers take only
+A batch overwrites its own folder, so a retried micro-batch
+replaces its earlier attempt instead of adding to it.  Batch ``b`` of the job
+that owns the table has the number ``(b + 1) * SLOTS``; the numbers between are
+for corrections written beside the job, each of which counts as later than the
+batches it found and earlier than the ones to come.  Readers take only
 folders with a ``_SUCCESS`` marker, the latest snapshot and the batches after
 it, and then apply the table's merge rule:
 
@@ -42,6 +45,10 @@ from playpulse.schemas import (
 )
 
 
+# Folder numbers from one batch of the owning job to the next.
+SLOTS = 1000
+
+
 @dataclass(frozen=True)
 class TableSpec:
     name: str
@@ -166,7 +173,19 @@ class BatchTable:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Write (or rewrite) batch ``batch_id``; rows sorted inside each partition."""
-        self._write(self._stored_form(df), f"{self.root}/batch_id={int(batch_id)}")
+        self.write_numbered(df, (int(batch_id) + 1) * SLOTS)
+
+    def write_numbered(self, df: DataFrame, number: int) -> None:
+        """Write (or rewrite) the folder ``number``, as given by ``next_correction``."""
+        self._write(self._stored_form(df), f"{self.root}/batch_id={number}")
+
+    def next_correction(self) -> int:
+        """The number under which a correction follows everything written so far."""
+        snapshot = self.latest_snapshot()
+        number = max([0, *self.numbers(), *([snapshot[0]] if snapshot else [])]) + 1
+        if number % SLOTS == 0:
+            raise ValueError(f"table {self.root} has {SLOTS - 1} corrections since its last batch")
+        return number
 
     def _write(self, out: DataFrame, path: str) -> None:
         """Rebalance by the partition column, then sort each task's rows and write.
@@ -207,9 +226,13 @@ class BatchTable:
                 found.append((number, full))
         return sorted(found)
 
-    def batches(self) -> list[int]:
+    def numbers(self) -> list[int]:
         return [n for n, _ in self._committed("batch_id=", self.root)]
 
+    def batches(self) -> list[int]:
+        """Batches written by the owning job."""
+        return [n // SLOTS - 1 for n in self.numbers() if n % SLOTS == 0]
+
     def latest_snapshot(self) -> tuple[int, str] | None:
         snaps = self._committed("upto=", f"{self.root}/snapshot")
         return snaps[-1] if snaps else None

@@ -11,6 +11,7 @@ from playpulse.operators import (
     audit,
     broker,
     engagement,
+    journeys,
     metrics,
     monetization,
     players,
@@ -49,6 +50,15 @@ def sessionize_by_inactivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.sessionize(inputs.valid(spark, tables_dir))
 
 
+def event_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    keep = ["kafka_partition", "kafka_offset", "topic"]
+    return journeys.event_transitions(inputs.valid(spark, tables_dir, keep))
+
+
+def peak_concurrent_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.peak_concurrent_players(inputs.valid(spark, tables_dir))
+
+
 def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.retention_cohorts(inputs.valid(spark, tables_dir))
 
@@ -102,6 +112,16 @@ def running_revenue_per_player(spark: SparkSession, tables_dir: str) -> DataFram
     return monetization.running_revenue(inputs.purchases(spark, tables_dir))
 
 
+def revenue_by_last_ad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.revenue_by_last_ad(inputs.valid(spark, tables_dir))
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monetization.items_bought_together(
+        inputs.purchases(spark, tables_dir), inputs.load(spark, tables_dir, "store_items")
+    )
+
+
 def purchase_currency_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monetization.currency_mix(inputs.purchases(spark, tables_dir))
 

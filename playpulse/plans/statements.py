@@ -452,6 +452,70 @@ SELECT currency, count(*) AS purchases, CAST(sum(amount) AS DECIMAL(18,4)) AS re
 FROM pur GROUP BY currency
 """)
 
+# Purchases credited to the latest earlier impression of the same player.
+REVENUE_BY_LAST_AD = _with("""
+, shown AS MATERIALIZED (
+    SELECT user_id, event_timestamp, kafka_partition, kafka_offset, true AS after_ad,
+           CASE WHEN json_type(ep, '$.ad_network') = 'VARCHAR' THEN json_extract_string(ep, '$.ad_network') END AS ad_network,
+           CASE WHEN json_type(ep, '$.placement') = 'VARCHAR' THEN json_extract_string(ep, '$.placement') END AS placement
+    FROM (SELECT *, CASE WHEN json_valid(event_params) THEN event_params END AS ep FROM valid WHERE event_name = 'ad_impression')
+),
+bought AS MATERIALIZED (SELECT row_number() OVER () AS id, user_id, event_timestamp, amount FROM pur),
+credited AS (
+    SELECT b.id, any_value(b.user_id) AS user_id, any_value(b.amount) AS amount,
+           arg_max(s, (s.event_timestamp, s.kafka_partition, s.kafka_offset)) AS s
+    FROM bought b LEFT JOIN shown s ON b.user_id = s.user_id AND s.event_timestamp <= b.event_timestamp
+    GROUP BY b.id
+)
+SELECT coalesce(s.after_ad, false) AS after_ad, s.ad_network AS ad_network, s.placement AS placement,
+       count(*) AS purchases, count(DISTINCT user_id) AS payers, CAST(sum(amount) AS DECIMAL(28,4)) AS revenue
+FROM credited GROUP BY 1, 2, 3
+""")
+
+# The next event of the same player within half an hour.
+EVENT_TRANSITIONS = _with_stored_text("""
+, ev AS (
+    SELECT DISTINCT kafka_partition, kafka_offset, user_id, event_timestamp, event_name FROM valid
+),
+n AS (
+    SELECT *, lead(event_timestamp) OVER w AS next_at, lead(event_name) OVER w AS next_name
+    FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp, kafka_partition, kafka_offset)
+)
+SELECT event_name, CASE WHEN epoch_us(next_at) - epoch_us(event_timestamp) <= 1800000000 THEN next_name END AS next_event_name,
+       count(*) AS transitions, count(DISTINCT user_id) AS players,
+       count(*) / sum(count(*)) OVER (PARTITION BY event_name) AS share
+FROM n GROUP BY 1, 2
+""")
+
+# Players whose session holds each instant at which some session starts, or a day begins.
+PEAK_CONCURRENT_PLAYERS = INACTIVITY_SESSIONS.replace(
+    "SELECT user_id, min(event_timestamp) AS session_start", ", sessions AS MATERIALIZED (SELECT user_id, min(event_timestamp) AS session_start"
+) + """),
+over_midnight AS (SELECT * FROM sessions WHERE CAST(session_end AS DATE) > CAST(session_start AS DATE)),
+instants AS (
+    SELECT session_start AS moment FROM sessions
+    UNION SELECT CAST(CAST(session_end AS DATE) AS TIMESTAMP) FROM over_midnight
+    UNION SELECT CAST(CAST(session_start AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) FROM over_midnight
+),
+online AS (
+    SELECT moment, (SELECT count(*) FROM sessions WHERE session_start <= moment)
+                 - (SELECT count(*) FROM sessions WHERE session_end < moment) AS players
+    FROM instants
+)
+SELECT CAST(moment AS DATE) AS day, max(players) AS peak_players, arg_max(moment, (players, -epoch_us(moment))) AS peak_at
+FROM online GROUP BY 1
+"""
+
+ITEMS_BOUGHT_TOGETHER = _with("""
+, b AS MATERIALIZED (SELECT DISTINCT user_id, item_id FROM pur WHERE item_id IN (SELECT item_id FROM store_items)),
+  n AS (SELECT item_id, count(*) AS buyers FROM b GROUP BY item_id),
+  p AS (SELECT x.item_id AS item_a, y.item_id AS item_b, count(*) AS buyers_both
+        FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id < y.item_id GROUP BY ALL)
+SELECT item_a, item_b, na.buyers AS buyers_a, nb.buyers AS buyers_b, buyers_both,
+       buyers_both * (SELECT count(DISTINCT user_id) FROM b) / (na.buyers * nb.buyers)::DOUBLE AS lift
+FROM p JOIN n na ON na.item_id = item_a JOIN n nb ON nb.item_id = item_b
+""")
+
 _PROFILES = """
 , prof AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -875,6 +939,10 @@ BY_QUERY = {
     "level_funnel": LEVEL_FUNNEL,
     "session_summary": SESSION_SUMMARY,
     "sessionize_by_inactivity": INACTIVITY_SESSIONS,
+    "event_transitions": EVENT_TRANSITIONS,
+    "peak_concurrent_players": PEAK_CONCURRENT_PLAYERS,
+    "revenue_by_last_ad": REVENUE_BY_LAST_AD,
+    "items_bought_together": ITEMS_BOUGHT_TOGETHER,
     "first_purchase_per_player": FIRST_PURCHASES,
     "running_revenue_per_player": RUNNING_REVENUE,
     "retention_cohorts": RETENTION_COHORTS,

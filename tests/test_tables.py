@@ -42,7 +42,7 @@ def test_revenue_compaction_laws(spark, sf_small):
     assert same(spark_rows(table.read()), before)
     again = table.compact()
     assert same(spark_rows(again), spark_rows(full))
-    assert table.latest_snapshot()[0] == 3
+    assert table.latest_snapshot()[0] == 4 * tables.SLOTS
 
 
 def test_batches_after_a_snapshot_stay_readable(spark, sf_small):
@@ -74,7 +74,7 @@ def test_uncommitted_batch_is_not_read(spark, sf_small):
     deltas = revenue.rollup(_deltas(spark, sf_small).drop("kafka_partition"))
     table.write_batch(deltas, 0)
     table.write_batch(deltas, 1)
-    os.remove(os.path.join(root, "player_revenue", "batch_id=1", "_SUCCESS"))
+    os.remove(os.path.join(root, "player_revenue", "batch_id=2000", "_SUCCESS"))
     assert table.batches() == [0]
     assert same(spark_rows(table.read()), spark_rows(pipeline.player_revenue_table(spark, sf_small)))
 
@@ -101,8 +101,8 @@ def test_partitioned_write_does_not_multiply_files_by_tasks(spark, sf_small):
     root = tempfile.mkdtemp(prefix="run-")
     table = tables.table(spark, root, "raw_events", owner="files")
     table.write_batch(pipeline.raw_events_rows(spark, sf_small), 0)
-    dates = glob.glob(os.path.join(root, "raw_events", "batch_id=0", "event_date=*"))
-    files = glob.glob(os.path.join(root, "raw_events", "batch_id=0", "event_date=*", "*.parquet"))
+    dates = glob.glob(os.path.join(root, "raw_events", "batch_id=1000", "event_date=*"))
+    files = glob.glob(os.path.join(root, "raw_events", "batch_id=1000", "event_date=*", "*.parquet"))
     # Small dates are merged into few tasks, so files track dates, not tasks times dates.
     assert len(dates) > 8
     assert len(files) <= 2 * len(dates)
