@@ -8,11 +8,12 @@ must see every decoded row, invalid ones included.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.columns import cutoff, present, time_text
 from playpulse.schemas import METRICS_KEY, METRICS_MEASURES
+from playpulse.session import materialize
 
 WINDOW = "1 minute"
 WATERMARK_DELAY = "5 seconds"
@@ -123,6 +124,12 @@ def hourly_rollup(rows: DataFrame) -> DataFrame:
 __all__ = ["METRICS_KEY", "metric_rows", "window_metrics", "with_watermark", "fill_keys"]
 
 
+def watermarks(per_unit: DataFrame, delay_seconds: int = 5) -> DataFrame:
+    """Per arrival unit the watermark ``wm`` in force: the largest event time ``mx`` of earlier units, less the delay."""
+    earlier = Window.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)
+    return per_unit.select("unit", (F.max("mx").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("wm"))
+
+
 def late_rows_by_arrival(decoded: DataFrame, unit: str = "minute", delay_seconds: int = 5) -> DataFrame:
     """Rows a streaming metrics job drops as late when input arrives in broker-time units.
 
@@ -137,10 +144,6 @@ def late_rows_by_arrival(decoded: DataFrame, unit: str = "minute", delay_seconds
     watermarks back onto the cells is left to adaptive execution, which
     broadcasts them once their measured size is small.
     """
-    from pyspark.sql import Window
-
-    from playpulse.session import materialize
-
     ok = F.coalesce(metrics_filter(), F.lit(False))
     window = F.window("event_timestamp", WINDOW)
     cells = decoded.select(
@@ -157,12 +160,7 @@ def late_rows_by_arrival(decoded: DataFrame, unit: str = "minute", delay_seconds
         F.max("event_timestamp").alias("mx"),
     )
     cells = materialize(cells)
-    per_unit = cells.groupBy("unit").agg(F.max("mx").alias("mx"))
-    earlier = Window.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_unit.select(
-        "unit",
-        (F.max("mx").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("wm"),
-    )
+    marks = watermarks(cells.groupBy("unit").agg(F.max("mx").alias("mx")), delay_seconds)
     late = (
         cells.where(F.col("rows") > 0)
         .join(marks, "unit")

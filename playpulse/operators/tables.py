@@ -134,6 +134,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def committed_folders(spark: SparkSession, parent: str, prefix: str) -> list[tuple[int, str]]:
+    """Numbered folders ``<parent>/<prefix><number>`` whose write has finished, by number."""
+    fs, path = _fs(spark, parent)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        number = name.removeprefix(prefix)
+        if status.isDirectory() and name != number and number.isdigit() and exists(spark, f"{parent}/{name}/_SUCCESS"):
+            found.append((int(number), f"{parent}/{name}"))
+    return sorted(found)
+
+
 class BatchTable:
     """One stored table in a folder, with per-batch idempotent writes."""
 
@@ -206,25 +220,7 @@ class BatchTable:
 
     # -- reading ---------------------------------------------------------
     def _committed(self, prefix: str, parent: str, after: int = -1) -> list[tuple[int, str]]:
-        fs, path = _fs(self.spark, parent)
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if not status.isDirectory() or not name.startswith(prefix):
-                continue
-            try:
-                number = int(name[len(prefix):])
-            except ValueError:
-                continue
-            if number <= after:
-                continue
-            full = f"{parent}/{name}"
-            marker_fs, marker = _fs(self.spark, f"{full}/_SUCCESS")
-            if marker_fs.exists(marker):
-                found.append((number, full))
-        return sorted(found)
+        return [(n, path) for n, path in committed_folders(self.spark, parent, prefix) if n > after]
 
     def numbers(self) -> list[int]:
         return [n for n, _ in self._committed("batch_id=", self.root)]

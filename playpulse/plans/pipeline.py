@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.columns import time_text, truncated_amount
 
-from playpulse.operators import broker, metrics, quality, reports, revenue, tables
+from playpulse.operators import broker, metrics, players, quality, recovery, reports, revenue, tables
 from playpulse.plans import inputs
 from playpulse.schemas import (
     PROCESSED_DEAD_LETTER_SCHEMA,
@@ -211,6 +211,20 @@ def replay_idempotent_revenue(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.read()
 
 
+def late_metrics_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute metrics that lost late events in the stream, recomputed and written over the streamed rows."""
+    root = run_folder(spark, "late_metrics_repair")
+    return recovery.repair_metrics(inputs.decoded(spark, tables_dir), tables.table(spark, root, "session_metrics"))
+
+
+def dead_letter_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected events that the player's profile gives a platform, appended to raw_events."""
+    root, position = run_folder(spark, "dead_letter_reprocess"), ["topic", "kafka_partition", "kafka_offset"]
+    profiles = players.latest_profiles(inputs.load(spark, tables_dir, "players"))
+    completed = recovery.complete_platforms(inputs.decoded(spark, tables_dir, position), profiles)
+    return recovery.reload_rejects(completed, tables.table(spark, root, "raw_events"), position).drop("topic")
+
+
 def metrics_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the metrics job into session_metrics, then compact its batches into one snapshot."""
     root = run_folder(spark, "metrics_compaction")

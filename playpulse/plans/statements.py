@@ -697,6 +697,20 @@ GROUP BY window_start
 """)
 
 
+# Window metrics of groups that lost a late row, from all their rows, with the rows that the stream counted.
+LATE_METRICS_REPAIRED = LATE_ROWS_DROPPED[: LATE_ROWS_DROPPED.index("  cells AS (")] + """
+  arrived AS (
+    SELECT *, coalesce(time_bucket(INTERVAL 1 MINUTE, event_timestamp) + INTERVAL 1 MINUTE <= wm, false) AS late
+    FROM metric_rows JOIN marks ON unit = date_trunc('minute', kafka_ts)
+)
+SELECT time_bucket(INTERVAL 1 MINUTE, event_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, event_timestamp) + INTERVAL 1 MINUTE AS window_end,
+       event_name, platform, country,
+       count(*) AS event_count, count(DISTINCT user_id) AS unique_users, count(DISTINCT session_id) AS unique_sessions,
+       count(*) FILTER (WHERE NOT late) AS streamed_events
+FROM arrived GROUP BY ALL HAVING bool_or(late)
+"""
+
 # Per event field over decodable messages: absent or JSON null, the empty
 # string, and values that are not of the field's form.
 SCHEMA_FIELD_AUDIT = _with(r"""
@@ -839,6 +853,19 @@ SELECT user_id, CAST(sum(amount) AS DECIMAL(18,4)) AS total_revenue_usd, count(*
 FROM pur GROUP BY user_id
 """)
 
+# Events rejected for a missing platform, loaded with the platform of the player's profile.
+REJECTS_RELOADED = _with(_PROFILES + """
+SELECT d.kafka_partition, d.kafka_offset, date_trunc('second', event_timestamp) AS event_timestamp,
+       CAST(event_timestamp AS DATE) AS event_date, event_name, d.user_id, '' AS username,
+       coalesce(session_id, '') AS session_id, p.platform, coalesce(d.country, '') AS country,
+       coalesce(d.game_version, '') AS game_version,
+       CAST(((coalesce(d.level, 0) % 65536) + 65536) % 65536 AS INTEGER) AS level,
+       '' AS device_model, coalesce(event_params, '') AS event_params
+FROM dec d JOIN prof p ON d.user_id = p.user_id
+WHERE d.user_id <> '' AND event_name <> '' AND coalesce(d.platform, '') = '' AND p.platform <> ''
+  AND event_timestamp > TIMESTAMP '2020-01-01 00:00:00'
+""")
+
 # The raw events load with the username and device model carried through.
 RAW_EVENTS_WITH_PROFILE = _with("""
 SELECT date_trunc('second', event_timestamp) AS event_timestamp,
@@ -967,6 +994,8 @@ BY_QUERY = {
     "purchase_price_check": PRICE_CHECK,
     "event_params_extract": EVENT_PARAMS_COLUMNS,
     "late_rows_dropped": LATE_ROWS_DROPPED,
+    "late_metrics_repair": LATE_METRICS_REPAIRED,
+    "dead_letter_reprocess": REJECTS_RELOADED,
     "schema_field_audit": SCHEMA_FIELD_AUDIT,
     "raw_events_with_profile": RAW_EVENTS_WITH_PROFILE,
     "replay_idempotent_revenue": PLAYER_REVENUE_STORED,
