@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.columns import json_integer, json_string, present, total_money, with_json_doc
+from playpulse.session import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -75,49 +76,53 @@ def session_summary(valid: DataFrame) -> DataFrame:
     )
 
 
-def sessionize(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Play sessions rebuilt from event times: a gap over ``gap_seconds`` starts a new one.
+def active_minutes(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Minutes in which players were active, each with the first minute of its play session (``session``).
 
-    A minute is shorter than the gap, so all of one player's events inside one
-    minute belong to one session.  The events are first summed per (player,
-    minute, event name) with map-side combine; sessions are then found by
-    ordering each player's rows of that grain, which are bounded by the time
-    span rather than by the player's event volume.
-
-    One ordering per player does all the work: a minute opens a session when
-    its first event comes more than ``gap_seconds`` after the last event of
-    all earlier minutes, and each row belongs to the latest opening minute at
-    or before it.  The final grouping keeps the player partitioning of that
-    ordering, so the job has one shuffle after the per-minute sums.
+    Takes rows with ``user_id``, ``minute``, and the number, first and last time
+    of some events in it (``n``, ``first``, ``last``).  A gap over
+    ``gap_seconds`` starts a new session.  A minute is shorter than the gap, so
+    all of one player's events inside it belong to one session, and only
+    minutes are ordered: their number is bounded by the time span rather than
+    by the player's event volume.
     """
     if gap_seconds < 60:
         raise ValueError("the gap must be at least one minute")
-    names = valid.groupBy(
-        "user_id", F.date_trunc("minute", "event_timestamp").alias("minute"), "event_name"
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("event_timestamp").alias("first"),
-        F.max("event_timestamp").alias("last"),
-    ).withColumn("_m", F.unix_seconds("minute"))
-    by_player = Window.partitionBy("user_id").orderBy("_m")
-    earlier_minutes = by_player.rangeBetween(Window.unboundedPreceding, -1)
-    same_minute = by_player.rangeBetween(0, 0)
-    gap = F.unix_micros(F.min("first").over(same_minute)) - F.unix_micros(
-        F.max("last").over(earlier_minutes)
+    minutes = events.groupBy("user_id", "minute").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")
     )
-    opens = names.withColumn("_opens", gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
-    tagged = opens.withColumn(
-        "_session",
-        F.max(F.when(F.col("_opens"), F.col("minute"))).over(
-            by_player.rangeBetween(Window.unboundedPreceding, 0)
-        ),
+    by_player = Window.partitionBy("user_id").orderBy("minute")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_player))
+    opens = minutes.withColumn("opens", gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
+    return opens.withColumn("session", F.max(F.when(F.col("opens"), F.col("minute"))).over(by_player)).drop("opens")
+
+
+def session_spans(minutes: DataFrame) -> DataFrame:
+    """Start, end and number of events of every play session, from its ``active_minutes``."""
+    return minutes.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").cast("long").alias("events")
+    )
+
+
+def per_minute(valid: DataFrame, *more: str) -> DataFrame:
+    """Number, first and last time of each player's events per minute, and per column in ``more``."""
+    return valid.groupBy("user_id", F.date_trunc("minute", "event_timestamp").alias("minute"), *more).agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last")
     )
-    return tagged.groupBy("user_id", "_session").agg(
-        F.min("first").alias("session_start"),
-        F.max("last").alias("session_end"),
-        F.sum("n").cast("long").alias("events"),
-        F.count_distinct("event_name").alias("distinct_event_names"),
-    ).drop("_session")
+
+
+def sessionize(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Play sessions rebuilt from event times: a gap over ``gap_seconds`` starts a new one.
+
+    Clients choose the event names, and a bot may send a new one each time.  So
+    names take no part in the ordering per player; they are counted per session
+    afterwards, spread by name.
+    """
+    named = materialize(per_minute(valid, "event_name"))
+    minutes = active_minutes(named, gap_seconds)
+    names = named.select("user_id", "minute", "event_name").join(minutes.select("user_id", "minute", "session"), ["user_id", "minute"])
+    counts = names.groupBy("user_id", "session").agg(F.count_distinct("event_name").alias("distinct_event_names"))
+    return session_spans(minutes).join(counts, ["user_id", "session"]).drop("session")
 
 
 def retention_cohorts(valid: DataFrame) -> DataFrame:

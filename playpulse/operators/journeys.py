@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.columns import json_string, with_json_doc
-from playpulse.operators.engagement import SESSION_GAP_SECONDS, sessionize
+from playpulse.operators.engagement import SESSION_GAP_SECONDS, active_minutes, per_minute, session_spans
 from playpulse.operators.revenue import tag_purchases
+from playpulse.session import materialize
 
 CHUNK = "minute"
 
@@ -47,6 +48,7 @@ def revenue_by_last_ad(valid: DataFrame) -> DataFrame:
         F.count(F.when(F.col("is_purchase"), 1)).alias("purchases"),
         F.sum("amount").alias("revenue"),
     )
+    moments = materialize(moments)
     inside = Window.partitionBy("user_id", "chunk").orderBy("event_timestamp")
     chunks = moments.groupBy("user_id", "chunk").agg(F.max("ad").alias("last"))
     earlier = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,7 +98,7 @@ def peak_concurrent_players(valid: DataFrame) -> DataFrame:
     of a day; the minutes' balances give the number online at their beginning.
     """
     day = F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end")))
-    parts = sessionize(valid).select("session_start", "session_end", day.alias("day"))
+    parts = session_spans(active_minutes(per_minute(valid))).select("session_start", "session_end", day.alias("day"))
     midnight = F.col("day").cast("timestamp")
     starts = parts.select("day", F.greatest("session_start", midnight).alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends"))
     ends = parts.where(F.to_date("session_end") == F.col("day"))

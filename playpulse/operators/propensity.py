@@ -7,8 +7,8 @@ trained with Spark ML on the earlier days, checked on the last labelled day
 (area under the ROC curve), and then scores the players active on the last
 day for the day after it.
 
-Event times far ahead of broker time come from wrong client clocks, so rows
-more than five minutes ahead are left out of the day assignment.
+Event times far ahead of broker time come from wrong client clocks; such an
+event counts on the day it arrived.
 """
 
 from __future__ import annotations
@@ -82,13 +82,17 @@ def fit_and_score(rows: DataFrame) -> DataFrame:
     """Train on all but the last two days, check on the last labelled day, score the last day.
 
     Returns ``user_id``, ``day``, ``purchase_probability`` and the held-out
-    ``holdout_auc`` (NULL when the held-out day has a single class).
+    ``holdout_auc`` (NULL when the held-out day has a single class).  With
+    fewer than three days there is nothing to learn from, and both are NULL.
     """
     last_day = rows.agg(F.max("day")).scalar()
     labelled_end = F.date_sub(last_day, 1)
     train = rows.where(F.col("day") < labelled_end)
     holdout = rows.where(F.col("day") == labelled_end)
     latest = rows.where(F.col("day") == last_day)
+    if train.isEmpty():
+        unknown = F.lit(None).cast("double")
+        return latest.select("user_id", "day", unknown.alias("purchase_probability"), unknown.alias("holdout_auc"))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),

@@ -9,6 +9,7 @@ inside the session's checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,7 +160,8 @@ def checkpoint_restart(spark: SparkSession, tables_dir: str, stop_after: float =
     messages = inputs.messages(spark, tables_dir)
     first = int(slices * stop_after)
     bounds = messages.agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi")).first()
-    cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) * (first / slices)
+    # An empty topic has no span to divide; any cut leaves both parts empty.
+    cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) * (first / slices) if bounds["lo"] else datetime(1970, 1, 1)
     land_for_replay(messages.where(F.col("kafka_ts") < F.lit(cut)), landing)
     # Stopped part-way: without the closing batch that only moves the watermark.
     closing = "spark.sql.streaming.noDataMicroBatches.enabled"

@@ -232,4 +232,7 @@ def batch_columns(rows: DataFrame) -> str:
 
 def read_deduplicated(records: DataFrame, folder: str) -> DataFrame:
     """The records that ``dedup_query`` has stored in ``folder``, in the columns of ``records``."""
-    return records.sparkSession.read.parquet(folder).select(records.columns)
+    spark = records.sparkSession
+    if not tables.exists(spark, folder):
+        return spark.createDataFrame([], records.schema)
+    return spark.read.schema(records.schema).parquet(folder)
