@@ -27,7 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those with no text left go."""
     cleaned = drop_repeated_lines(docs)
-    return sized(cleaned.where("n_removed = 0 or trim(text) <> ''").select(docs.columns))
+    return sized(cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(docs.columns))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
