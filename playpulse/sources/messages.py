@@ -8,6 +8,8 @@ level afterwards with the ``try_*`` functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,9 @@ JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
 }
 
+# Ends the frame around a message while it is parsed; drawn anew by each process.
+SEAL = secrets.token_hex(8)
+
 RECORD_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts"]
 
 
@@ -116,8 +121,8 @@ def parse_messages(
     """Parse ``value`` once into fields of ``field_type``; keep only rows that are one JSON object.
 
     The JSON reader ignores whatever follows the first value of a text.  So the
-    message is read as the first of two elements of an array, which only one
-    whole object in its place leaves intact.
+    message is read as the first of two elements of an array.  Only one whole
+    object in its place leaves the second intact, whose content a client can't know.
 
     NULL values, invalid JSON, arrays, ``null`` and bare scalars are skipped,
     unless ``keep_undecodable`` is set: then every record stays and the
@@ -128,13 +133,14 @@ def parse_messages(
     keep = RECORD_COLUMNS if keep is None else keep
     source = messages if keep_undecodable else messages.where(F.col("value").isNotNull())
     event = T.StructType([T.StructField(name, field_type) for name in EVENT_FIELDS])
-    framed = F.concat(F.lit("["), "value", F.lit(",null]"))
+    framed = F.concat(F.lit("["), "value", F.lit(f',{{"{EVENT_FIELDS[0]}":"{SEAL}"}}]'))
     parsed = source.select(
         *keep,
         F.inline_outer(F.array(F.struct(F.from_json(framed, T.ArrayType(event), JSON_OPTIONS).alias("_parts")))),
     )
     message = F.get("_parts", F.lit(0))
-    decodable = F.coalesce((F.size("_parts") == 2) & message.isNotNull(), F.lit(False))
+    sealed = F.get("_parts", F.lit(1))[EVENT_FIELDS[0]].cast("string") == SEAL
+    decodable = F.coalesce((F.size("_parts") == 2) & message.isNotNull() & sealed, F.lit(False))
     fields = [message[name].alias(name) for name in EVENT_FIELDS]
     if keep_undecodable:
         return parsed.select(*keep, *fields, decodable.alias("decodable"))

@@ -17,6 +17,8 @@ NOT_ONE_OBJECT = [
     '{"user_id":"x"}{"user_id":"y"}',
     '{"user_id":"x"},{"user_id":"y"}',
     '{"user_id":"x"}]',
+    '{"user_id":"x"},null] more',
+    '{"user_id":"x"},{"event_timestamp":"y"}] more',
     '{"user_id":"x"',
     '[{"user_id":"x"}]',
     "null",
@@ -75,12 +77,14 @@ def test_topics_are_ingested_with_column_defaults(spark, tmp_path, schema, times
 
 def test_commits_cover_records_that_gave_no_row(spark):
     records = spark.createDataFrame(
-        [("t", 0, 5, "{}"), ("t", 0, 6, "not json"), ("t", 1, 2, None), ("t", 2, 9, "{}")],
+        [("t", 0, 5, "{}"), ("t", 0, 6, "not json"), ("t", 1, 2, None), ("t", 2, 9, "{}"), ("other", 0, 1, "{}"), ("other", 0, 2, "{}")],
         "topic string, kafka_partition int, kafka_offset long, value string",
     )
-    positions = spark.createDataFrame([(0, 5), (1, 0), (2, 10)], "kafka_partition int, resume_offset long")
-    commits = broker.next_commits(broker.unread_records(records, positions), "group").collect()
-    assert {(r.kafka_partition, r.committed_offset) for r in commits} == {(0, 7), (1, 3)}
+    positions = spark.createDataFrame([("t", 0, 5), ("t", 1, 0), ("t", 2, 10), ("other", 0, 2)], "topic string, kafka_partition int, resume_offset long")
+    pending = broker.unread_records(records, positions)
+    commits = broker.next_commits(pending, "group").collect()
+    assert {(r.topic, r.kafka_partition, r.committed_offset) for r in commits} == {("t", 0, 7), ("t", 1, 3), ("other", 0, 3)}
+    assert pending.count() == 4
 
 
 def test_top_items_stay_close_with_more_items_than_counters(spark):
