@@ -229,7 +229,7 @@ def similar_embeddings(
         unit = matrix(table["unit"], len(table))
         return count_links(unit @ unit.T >= similarity, table, "head", "copies")
 
-    dealt = paired_blocks(members, "component", "head", BLOCK).groupBy("component", "left", "right")
+    dealt = paired_blocks(members, ["component"], "head", BLOCK).groupBy("component", "left", "right")
     found = stored(dealt.applyInArrow(compare, "node long, links long, reaches long"), "compared")
     joined = connected_components(found.select(F.col("node").alias("a"), F.col("reaches").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -38,15 +38,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
-def paired_blocks(members: DataFrame, group: str, node: str, size: int) -> DataFrame:
-    """``members`` dealt so that every two rows of a ``group`` meet in exactly one task group.
+def paired_blocks(members: DataFrame, group: list[str], node: str, size: int) -> DataFrame:
+    """``members`` dealt so that every two rows of a ``group`` (its key columns) meet in exactly one task group.
 
     A group of at most ``size`` rows stays whole.  A larger one is split into
     blocks of about ``size`` rows, and each pair of blocks forms a task group of
     its own, so no task holds more than about two blocks.  Adds the columns
     ``block`` (of the row), ``left`` and ``right`` (the pair of blocks).
     """
-    counts = members.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    counts = members.groupBy(*group).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
     dealt = members.join(counts, group).withColumn("block", F.pmod(F.xxhash64(node), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return dealt.select(

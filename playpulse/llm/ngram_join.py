@@ -137,14 +137,37 @@ def count_links(linked: np.ndarray, table: pa.Table, node: str, copies: str) ->
     return pa.table({"node": ids, "links": pa.array(links, pa.int64()), "reaches": lowest_reachable(linked, ids)})
 
 
+def meeting_places(heads: DataFrame, groups: DataFrame) -> DataFrame:
+    """Where documents meet to be compared: ``head``, ``component``, ``band`` and the ``earlier`` keys.
+
+    ``heads`` has the ``bands`` of each ``head``, and ``groups`` the component of
+    every one that shares a band with another.  A component meets as a whole
+    (``band`` -1), which sends each text once where its members are much alike.
+    A large one that weak matches only chain together meets in its single bands
+    instead, with the lowest member of a bucket as ``component``, when that
+    sends fewer texts.  Documents that share several bands then meet in each, so
+    they carry the keys of the earlier bands, and only their first meeting counts.
+    """
+    whole = groups.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK)
+    keys = heads.join(groups.join(whole, "component"), "head").select("*", F.posexplode("bands").alias("band", "key"))
+    buckets = keys.groupBy("component", "size", "band", "key").agg(F.min("head").alias("low"), F.count("*").alias("n")).where("n > 1")
+    sent = F.sum(F.col("n") * F.ceil(F.col("n") / BLOCK))
+    chains = buckets.groupBy("component", "size").agg(sent.alias("sent")).where(F.col("sent") < F.col("size") * F.ceil(F.col("size") / BLOCK))
+    chains = stored(chains.select("component"), "chains")
+    none = F.array().cast("array<long>")
+    together = groups.join(chains, "component", "left_anti").select("head", "component", F.lit(-1).alias("band"), none.alias("earlier"))
+    chained = keys.join(chains, "component", "left_semi").join(buckets.drop("size"), ["component", "band", "key"])
+    return together.unionByName(chained.select("head", F.col("low").alias("component"), "band", F.slice("bands", F.lit(1), F.col("band")).alias("earlier")))
+
+
 def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.999) -> DataFrame:
     """Documents whose sets of word n-grams have a Jaccard similarity of ``similarity`` or more.
 
     Texts with equal n-gram sets form one class and are compared once.  MinHash
     bands, chosen for ``recall``, bring candidate classes together in a shuffle;
-    every two classes of a candidate group are then compared on their full
-    n-gram sets.  Large groups are split into blocks and compared block by
-    block: only counts and one link a row leave a task, never all pairs.
+    every two classes that meet are then compared on their full n-gram sets.
+    Large groups are split into blocks and compared block by block: only counts
+    and one link a row leave a task, never all pairs.
 
     Returns ``doc_id``, ``n_links`` (other rows linked directly, copies
     included), ``class_id`` (smallest id reachable by links) and ``kept``
@@ -158,24 +181,26 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, reca
     classes = signed.where("set_a is not null and doc_id is not null").groupBy(same)
     classes = stored(classes.agg(F.min("doc_id").alias("head"), F.count("*").alias("copies")), "classes")
 
-    heads = signed.join(classes, same).where("doc_id = head").dropDuplicates(["head"]).select("head", F.posexplode("bands"))
-    buckets = heads.groupBy("pos", "col").agg(F.min("head").alias("low"), F.count("*").alias("n")).where("n > 1")
-    candidates = heads.join(buckets, ["pos", "col"]).select(F.col("head").alias("a"), F.col("low").alias("b"))
-    groups = connected_components(candidates).withColumnRenamed("node", "head")
-
-    groups = stored(groups, "candidates")
-    members = docs.select(F.col("doc_id").alias("head"), "text").where(may_be_among(groups, "head"))
-    members = members.join(groups, "head").dropDuplicates(["head"])
-    members = members.join(classes.select("head", "copies"), "head")
+    heads = signed.join(classes, same).where("doc_id = head").dropDuplicates(["head"]).select("head", "bands")
+    keys = heads.select("head", F.posexplode("bands"))
+    buckets = keys.groupBy("pos", "col").agg(F.min("head").alias("low"), F.count("*").alias("n")).where("n > 1")
+    candidates = keys.join(buckets, ["pos", "col"]).select(F.col("head").alias("a"), F.col("low").alias("b"))
+    groups = stored(connected_components(candidates).withColumnRenamed("node", "head"), "candidates")
+    texts = docs.select(F.col("doc_id").alias("head"), "text").where(may_be_among(groups, "head"))
+    texts = texts.join(groups, "head", "left_semi").dropDuplicates(["head"])
+    members = meeting_places(heads, groups).join(classes.select("head", "copies"), "head")
 
     def compare(table: pa.Table) -> pa.Table:
         seen = WordHashes()
         sets = [ngram_hashes(text.as_py(), n, seen) for text in table["text"]]
         sizes, shared = np.array([len(s) for s in sets]), shared_counts(sets)
         linked = shared / (sizes[:, None] + sizes - shared) >= similarity
+        for keys in np.array(table["earlier"].to_pylist(), np.int64).T:
+            linked &= keys[:, None] != keys
         return count_links(linked, table, "head", "copies")
 
-    dealt = paired_blocks(members, "component", "head", BLOCK).groupBy("component", "left", "right")
+    dealt = paired_blocks(members, ["component", "band"], "head", BLOCK).join(texts, "head")
+    dealt = dealt.groupBy("component", "band", "left", "right")
     found = stored(dealt.applyInArrow(compare, "node long, links long, reaches long"), "compared")
     linked = connected_components(found.select(F.col("node").alias("a"), F.col("reaches").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -10,7 +10,7 @@ from playpulse.llm.embedding_dedup import first_neighbours, similar_embeddings,
 from playpulse.llm.exact_dedup import exact_duplicates
 from playpulse.llm.graphs import connected_components
 from playpulse.llm.line_dedup import drop_repeated_lines
-from playpulse.llm.ngram_join import WordHashes, choose_bands, ngram_hashes, similar_documents
+from playpulse.llm.ngram_join import WordHashes, choose_bands, meeting_places, ngram_hashes, similar_documents
 
 DOCS = "doc_id long, text string, lang string, kept string"
 
@@ -79,6 +79,16 @@ def test_bands_reach_the_recall():
         assert 1 - (1 - similarity**rows) ** bands >= recall
 
 
+def documents_by_brute_force(texts):
+    """Links, class and whether it is kept of each text."""
+    sets = [set(ngram_hashes(t or "", 5, WordHashes()).tolist()) for t in texts]
+    linked = [[i != j and bool(a | b) and len(a & b) / len(a | b) >= 0.8 for j, b in enumerate(sets)] for i, a in enumerate(sets)]
+    group = list(range(len(texts)))
+    for _ in texts:
+        group = [min([group[i], *(group[j] for j, on in enumerate(row) if on)]) for i, row in enumerate(linked)]
+    return {i: (sum(row), group[i], group[i] == i) for i, row in enumerate(linked)}
+
+
 def test_similar_documents_equal_brute_force(spark, words, monkeypatch):
     monkeypatch.setattr("playpulse.llm.ngram_join.BLOCK", 8)  # large groups take several blocks
     base = words(150).split()
@@ -88,13 +98,21 @@ def test_similar_documents_equal_brute_force(spark, words, monkeypatch):
         changed[(i * 7) % 150] = f"new{i}"
         texts.append(" ".join(changed))
     texts += [texts[-1], texts[-1].upper(), " ".join(base[:100] + words(50).split())]
-    sets = [set(ngram_hashes(t or "", 5, WordHashes()).tolist()) for t in texts]
-    linked = [[i != j and bool(a | b) and len(a & b) / len(a | b) >= 0.8 for j, b in enumerate(sets)] for i, a in enumerate(sets)]
-    group = list(range(len(texts)))
-    for _ in texts:
-        group = [min([group[i], *(group[j] for j, on in enumerate(row) if on)]) for i, row in enumerate(linked)]
     got = {r.doc_id: (r.n_links, r.class_id, r.kept) for r in similar_documents(frame(spark, texts)).collect()}
-    assert got == {i: (sum(row), group[i], group[i] == i) for i, row in enumerate(linked)}
+    assert got == documents_by_brute_force(texts)
+
+
+def test_documents_chained_by_weak_matches_meet_in_their_bands(spark, words, monkeypatch):
+    """Each text shares most of its words with the next ones, so that candidates form one long chain."""
+    monkeypatch.setattr("playpulse.llm.ngram_join.BLOCK", 4)
+    places = []
+    monkeypatch.setattr("playpulse.llm.ngram_join.meeting_places", lambda *of: places.append(meeting_places(*of)) or places[-1])
+    stream = words(3000).split()
+    texts = [" ".join(stream[i * 15 : i * 15 + 150]) for i in range(180)]
+    texts += [" ".join(stream[i * 15 + 5 : i * 15 + 155]) for i in range(0, 180, 9)]
+    got = {r.doc_id: (r.n_links, r.class_id, r.kept) for r in similar_documents(frame(spark, texts)).collect()}
+    assert got == documents_by_brute_force(texts)
+    assert places[0].where("band >= 0").count() > 100
 
 
 def test_similar_documents_of_an_empty_table(spark):
@@ -126,6 +144,7 @@ def test_similar_embeddings_equal_brute_force(spark, monkeypatch):
     vectors += [vectors[0] + 0.02 * rng.standard_normal(32) for _ in range(60)] + [vectors[1]] * 5 + [vectors[2] * 3]
     rows = [(i, [float(np.float32(x)) for x in v], i % 2 if i < 200 else 0) for i, v in enumerate(vectors)]
     odd = [(900, None, 0), (901, [0.0] * 32, 0), (902, [float("nan")] * 32, 0), (903, rows[0][1], None), (904, [None] * 32, 0), (905, [], 0)]
+    odd += [(906, rows[0][1] + [0.0], 0), (907, rows[0][1][:8], 7)]
     assert groups_found(spark, rows + odd) == groups_by_brute_force(rows) | {i: (0, i, True) for i, _, _ in odd}
 
 
