@@ -16,19 +16,29 @@ from playpulse.llm.storage import stored
 #: Rows of a block in a large group of linked vectors.
 BLOCK = 1024
 
+#: By how much the rounded components of ``small`` vectors may lower a similarity near 1.
+ROUNDING = 0.003
+
 #: Vectors that the audit compares with a batch of rows at a time.
 SAMPLE = 256
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """Distinct vectors of each label as unit vectors: ``head`` (smallest id), ``copies``, ``label``, ``unit``."""
+    """Distinct vectors of each label: ``head`` (smallest id), ``copies``, ``label``, ``embedding``, and
+
+    - ``kind``: a hash of the label and the vector's length; only vectors of one kind are compared
+    - ``unit``: the vector at length 1, filled up with zeros to the longest one of the table
+    - ``small``: the same in steps of 1/127 of its largest component, an eighth of the size
+    """
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
     rows = embeddings.where("vec_id is not null and label is not null and embedding is not null").where(finite)
+    longest = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
     heads = rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("head"), F.count("*").alias("copies"))
-    norm = F.expr("sqrt(aggregate(embedding, 0D, (s, x) -> s + double(x) * double(x)))")
-    return heads.withColumn("norm", norm).select(
-        "head", "copies", "label", "embedding", F.expr("transform(embedding, x -> double(x) / norm)").alias("unit")
-    )
+    heads = heads.withColumn("norm", F.expr("sqrt(aggregate(embedding, 0D, (s, x) -> s + double(x) * double(x)))"))
+    unit = F.expr(f"concat(transform(embedding, x -> double(x) / norm), array_repeat(0D, {longest} - size(embedding)))")
+    heads = heads.withColumn("unit", unit).withColumn("top", F.expr("array_max(transform(unit, x -> abs(x)))"))
+    small = F.expr("transform(unit, x -> cast(round(127 * x / top) as tinyint))")
+    return heads.select("head", "copies", "label", "embedding", F.xxhash64("label", F.size("embedding")).alias("kind"), "unit", small.alias("small"))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
@@ -57,7 +67,7 @@ def first_neighbours(vectors: DataFrame, tables: range, near: int, cell: int = 6
     next to one another and would hide the groups beside it.
     """
     signs = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / cell))).cast("int")
-    sizes = vectors.groupBy("label").agg(signs.alias("signs"))
+    sizes = vectors.groupBy("kind").agg(signs.alias("signs"))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,31 +77,35 @@ def first_neighbours(vectors: DataFrame, tables: range, near: int, cell: int = 6
                 planes = np.random.default_rng(table).standard_normal((len(bits) + 1, unit.shape[1]))
                 side = unit @ planes.T
                 code = ((side[:, 1:] > 0) & (bits < signs[:, None])) @ (1 << bits)
-                columns = [pa.array(np.full(len(unit), table, np.int32)), batch.column("label"), pa.array(code.astype(np.int64)), pa.array(side[:, 0])]
+                columns = [pa.array(np.full(len(unit), table, np.int32)), batch.column("kind"), pa.array(code.astype(np.int64)), pa.array(side[:, 0])]
                 columns += [batch.column("head"), batch.column("component")]
-                yield pa.RecordBatch.from_arrays(columns, ["table", "label", "code", "side", "a", "component"])
+                yield pa.RecordBatch.from_arrays(columns, ["table", "kind", "code", "side", "a", "component"])
 
-    rows = vectors.join(sizes, "label").select("label", "signs", "head", "component", "unit")
-    rows = rows.mapInArrow(project, "table int, label int, code long, side double, a long, component long")
+    rows = vectors.join(sizes, "kind").select("kind", "signs", "head", "component", "unit")
+    rows = rows.mapInArrow(project, "table int, kind long, code long, side double, a long, component long")
     drawn = F.struct(F.xxhash64("a", "table"), "side", "a", "component")
-    one_each = rows.where("table % 2 = 1").groupBy("table", "label", "code", "component").agg(F.min(drawn).alias("drawn"))
-    rows = rows.where("table % 2 = 0").unionByName(one_each.select("table", "label", "code", "drawn.side", "drawn.a", "component"))
-    order = Window.partitionBy("table", "label", "code").orderBy("side", "a")
+    one_each = rows.where("table % 2 = 1").groupBy("table", "kind", "code", "component").agg(F.min(drawn).alias("drawn"))
+    rows = rows.where("table % 2 = 0").unionByName(one_each.select("table", "kind", "code", "drawn.side", "drawn.a", "component"))
+    order = Window.partitionBy("table", "kind", "code").orderBy("side", "a")
     next_ones = F.array(*(F.lead(F.struct(F.col("a").alias("b"), F.col("component").alias("of_b")), i + 1).over(order) for i in range(near)))
     pairs = rows.select("a", "component", next_ones.alias("next")).select("a", "component", F.inline("next"))
     return pairs.where("component <> of_b").select("a", "b").distinct()
 
 
-def nearest(candidates: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
-    """For every ``a`` its ``size`` most similar ``b`` of its own group and as many of others, as the array ``near``."""
-    of_a = vectors.select(F.col("head").alias("a"), F.col("component").alias("of_a"))
-    of_b = vectors.select(F.col("head").alias("b"), F.col("component").alias("of_b"))
+def nearest(candidates: DataFrame, size: int) -> DataFrame:
+    """For every ``a`` its ``size`` most similar ``b`` of its own group (``inside``) and as many of others, as the array ``near``."""
+
+    def best(among: Column) -> Column:
+        return F.slice(F.sort_array(F.collect_set(F.when(among, F.struct("similarity", "b"))), asc=False), 1, size)
+
+    return candidates.groupBy("a").agg(F.concat(best(F.col("inside")), best(~F.col("inside"))).alias("near"))
 
-    def best(among: str) -> Column:
-        return F.slice(F.sort_array(F.collect_set(F.when(F.expr(among), F.struct("similarity", "b"))), asc=False), 1, size)
 
-    joined = candidates.join(of_a, "a").join(of_b, "b")
-    return joined.groupBy("a").agg(F.concat(best("of_a = of_b"), best("of_a <> of_b")).alias("near"))
+def with_inside(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``pairs`` with ``inside``, whether both vectors are of one group by now."""
+    of_a = vectors.select(F.col("head").alias("a"), F.col("component").alias("of_a"))
+    of_b = vectors.select(F.col("head").alias("b"), F.col("component").alias("of_b"))
+    return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "similarity", F.expr("of_a = of_b").alias("inside"))
 
 
 def join_neighbours(vectors: DataFrame, lists: DataFrame, partners: int) -> DataFrame:
@@ -100,20 +114,22 @@ def join_neighbours(vectors: DataFrame, lists: DataFrame, partners: int) -> Data
     ``lists`` has ``a`` and the array ``near`` of ids.  Of all pairs in a list
     each member passes on its ``partners`` most similar ones of other groups, in
     both directions; members of one group (``component``) are linked already.
+    Similarities are those of the ``small`` vectors, so that lists stay short.
     """
-    unit = F.transform("unit", lambda x: x.cast("float")).alias("unit")
-    members = lists.select("a", F.explode(F.array_append("near", F.col("a"))).alias("head")).join(vectors.select("head", "component", unit), "head")
-    gathered = members.groupBy("a").agg(F.collect_list(F.struct("head", "component", "unit")).alias("list"))
+    members = lists.select("a", F.explode(F.array_append("near", F.col("a"))).alias("head"))
+    members = members.join(vectors.select("head", "component", "small"), "head")
+    gathered = members.groupBy("a").agg(F.collect_list(F.struct("head", "component", "small")).alias("list"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0)
             sizes, flat = np.diff(rows.offsets.to_numpy()), rows.flatten()
-            ids, group, unit = flat.field(0).to_numpy(), flat.field(1).to_numpy(), matrix(flat.field(2), len(flat))
+            ids, group, small = flat.field(0).to_numpy(), flat.field(1).to_numpy(), matrix(flat.field(2), len(flat)).astype(np.float32)
+            norm = np.linalg.norm(small, axis=1)
             starts, found = np.cumsum(sizes) - sizes, []
             for size in np.unique(sizes[sizes > 1]):
                 at = starts[sizes == size][:, None] + np.arange(size)
-                similarity = unit[at] @ unit[at].transpose(0, 2, 1)
+                similarity = small[at] @ small[at].transpose(0, 2, 1) / (norm[at][:, :, None] * norm[at][:, None])
                 similarity[group[at][:, :, None] == group[at][:, None]] = -2
                 take = min(partners, size - 1)
                 best = np.argpartition(-similarity, take - 1, axis=2)[:, :, :take]
@@ -132,16 +148,16 @@ def join_neighbours(vectors: DataFrame, lists: DataFrame, partners: int) -> Data
 
 def links_of(vectors: DataFrame, asked: pa.Table, similarity: float) -> pa.Table:
     """One true link ``a``, ``b``, drawn at random, of each vector ``a`` in ``asked`` that has any."""
-    ids, label, unit = asked["head"].to_numpy(), asked["label"].to_numpy(), matrix(asked["unit"], len(asked))
+    ids, kind, unit = asked["head"].to_numpy(), asked["kind"].to_numpy(), matrix(asked["unit"], len(asked))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            other, of, rows = batch.column("head").to_numpy(), batch.column("label").to_numpy(), matrix(batch.column("unit"), batch.num_rows)
+            other, of, rows = batch.column("head").to_numpy(), batch.column("kind").to_numpy(), matrix(batch.column("unit"), batch.num_rows)
             for at in range(0, len(ids), SAMPLE):
                 part = slice(at, at + SAMPLE)
                 row, column = np.nonzero(rows @ unit[part].T >= similarity)
                 one, two = ids[part][column], other[row]
-                true = (label[part][column] == of[row]) & (one != two)
+                true = (kind[part][column] == of[row]) & (one != two)
                 one, two = one[true], two[true]
                 draw = ((one * 0x9E3779B1) ^ two) * 0x5851F42D4C957F2D
                 draw ^= draw >> 29
@@ -149,7 +165,7 @@ def links_of(vectors: DataFrame, asked: pa.Table, similarity: float) -> pa.Table
                 first = order[np.unique(one[order], return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays([pa.array(x[first]) for x in (one, two, draw)], ["a", "b", "draw"])
 
-    found = vectors.select("head", "label", "unit").mapInArrow(scan, "a long, b long, draw long")
+    found = vectors.select("head", "kind", "unit").mapInArrow(scan, "a long, b long, draw long")
     return found.groupBy("a").agg(F.min_by("b", "draw").alias("b")).toArrow()
 
 
@@ -163,7 +179,7 @@ def sampled_links(vectors: DataFrame, similarity: float, wanted: int = 500, most
     part, done, found = F.pmod(F.xxhash64("head"), F.lit(parts)), 0, []
     while done < min(parts, most) and sum(map(len, found)) < wanted:
         until = min(max(1, 4 * done), most)
-        asked = vectors.where((part >= done) & (part < until)).select("head", "label", "unit").toArrow()
+        asked = vectors.where((part >= done) & (part < until)).select("head", "kind", "unit").toArrow()
         found += [links_of(vectors, asked, similarity)] if len(asked) else []
         done = until
     rows = [(a, b) for table in found for a, b in zip(*(table[x].to_pylist() for x in "ab"))]
@@ -186,20 +202,20 @@ def similar_embeddings(
     A neighbour graph starts from random orderings and is refined by joining
     each vector's neighbours with one another (NN-descent).  After each round
     the links found are audited against true links of sampled vectors, which are
-    compared with all rows.  Rounds go on until ``recall`` is reached and a round
-    joins nothing more; when ``rounds`` of them miss the recall, an error is
-    raised.  A neighbour list
-    that holds nothing but links is saturated and may miss some.  So each round
-    takes new orderings and keeps ``neighbours`` places of a list for vectors
-    outside the linked group found so far.  In the end the members of each group
-    are compared block by block in double precision, and only links of
-    ``similarity`` or more stay.
+    compared with all rows.  The audit only measures: rounds go on until no
+    sampled link is missing and a round joins nothing more.  When ``rounds`` of
+    them leave the share of links found below ``recall``, an error is raised.  A
+    neighbour list that holds nothing but links is saturated and may miss some.
+    So lists are enlarged by ``neighbours`` places for vectors outside the linked
+    group found so far, and each round takes new orderings.  In the end the
+    members of each group are compared block by block in double precision, and
+    only links of ``similarity`` or more stay.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest ``vec_id`` reachable by links) and ``kept`` for
     every row.  Vectors that are null, zero or hold null or non-finite
     components, and rows with a null label or id, link with nothing.  Vectors of
-    one label must have one length.  Other columns are ignored.
+    different lengths are never linked.  Other columns are ignored.
     """
     rows = embeddings.select("vec_id", "label", "embedding")
     vectors = stored(usable_vectors(rows), "vectors")
@@ -210,18 +226,17 @@ def similar_embeddings(
         pairs = first_neighbours(grouped, range(turn * tables, (turn + 1) * tables), near=4)
         pairs = pairs if known is None else pairs.unionByName(known.select("a", "b"))
         found = join_neighbours(grouped, pairs.groupBy("a").agg(F.collect_set("b").alias("near")), partners=4)
-        found = found if known is None else found.unionByName(known)
-        known = stored(nearest(found, grouped, neighbours).select("a", F.inline("near")).select("a", "b", "similarity"), "neighbours")
-        close = known.where(F.col("similarity") >= similarity - 1e-5).select("a", "b")
+        found = found.withColumn("inside", F.lit(False))
+        found = found if known is None else found.unionByName(with_inside(known, grouped))
+        known = stored(nearest(found, neighbours).select("a", F.inline("near")).select("a", "b", "similarity"), "neighbours")
+        close = known.where(F.col("similarity") >= similarity - ROUNDING).select("a", "b")
         links = connected_components(close if links is None else close.unionByName(links.toDF("a", "b")))
         share, joins = joined_share(true, links), links.where("node <> component").count()
-        if share >= recall and joins == before:
+        if share == 1 and joins == before:
             break
         before = joins
     if share < recall:
         raise RuntimeError(f"{rounds} rounds found {share:.1%} of the sampled links, fewer than {recall:.1%}")
-    if share < 1:
-        links = connected_components(links.toDF("a", "b").unionByName(true))
 
     members = vectors.select("head", "copies", "unit").join(links.withColumnRenamed("node", "head"), "head")
 
