@@ -7,10 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playpulse.llm.samples import drawn_rows
 from playpulse.llm.skip_chain import KINDS, SkipChainField, candidate_tokens, fit_field
+from playpulse.llm.storage import stored
 
 Span = tuple[int, int, int]
 
@@ -102,13 +104,21 @@ def with_echoes(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     return text, spans
 
 
-def learn_field(docs: DataFrame, max_docs: int = 5000) -> SkipChainField:
-    """The field fitted on what the fixed patterns find in at most ``max_docs`` texts, taken by a hash of their id."""
-    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+def learn_field(docs: DataFrame, max_docs: int = 5000, max_characters: int = 20_000_000) -> SkipChainField:
+    """The field fitted on what the fixed patterns find in at most ``max_docs`` texts, taken by a hash of their id.
+
+    Only lines with a digit or an at sign are read, ``max_characters`` at most;
+    texts with over a hundredth of that many in such lines teach nothing.
+    """
+    ids = drawn_rows(docs.select("doc_id").distinct(), "doc_id", max_docs)
     sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(ids), "doc_id", "left_semi")
     lines = sample.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where("line rlike '[0-9@]'")
     texts = lines.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "line"))).alias("lines"))
-    texts = texts.select(F.array_join("lines.line", "\n")).toArrow().column(0).to_pylist()
+    texts = stored(texts.select("doc_id", F.array_join("lines.line", "\n").alias("text")), "lines")
+    sizes = texts.select("doc_id", F.length("text").alias("size")).where(F.col("size") <= max_characters // 100)
+    until = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = sizes.withColumn("until", until).where(F.col("until") <= max_characters)
+    texts = texts.join(chosen, "doc_id").orderBy("until").select("text").toArrow().column(0).to_pylist()
     texts, spans = zip(*map(with_echoes, texts)) if texts else ((), ())
     return fit_field(candidate_tokens(texts, spans))
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playpulse.llm.samples import drawn_rows
 from playpulse.llm.storage import stored
 
 #: Groups of bytes whose share of a text is a feature.
@@ -144,7 +145,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     """
     measured = stored(with_statistics(docs), "statistics")
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("double").alias("quality"))
-    sample = measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = drawn_rows(known.join(measured.select("doc_id"), "doc_id"), "doc_id", max_rows).distinct()
+    sample = measured.join(drawn, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = sample.select("statistics", "quality").toArrow().combine_chunks()
     x = np.array(rows["statistics"].to_pylist(), float).reshape(len(rows), len(BYTE_GROUPS) + WORD_FEATURES)
     trees = fit_trees(x, rows["quality"].to_numpy())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.llm.pieces import piece_model
+from playpulse.llm.samples import most_frequent
 from playpulse.llm.storage import stored
 
 #: Distinct pre-tokens that a task holds before it passes them on.
@@ -20,7 +21,7 @@ def count_tokens(docs: DataFrame, model_path: str, common: int = 500_000) -> Dat
     """Number of SentencePiece tokens of every text, without building its ids.
 
     Pieces are counted once for each distinct pre-token of all texts.  The
-    counts of the ``common`` most frequent pre-tokens (a fixed bound, about
+    counts of at most ``common`` most frequent pre-tokens (a fixed bound, about
     10 MB) go to every task and are summed where the texts are read; the frequencies of
     all rarer ones are joined with their counts in a shuffle.
 
@@ -49,7 +50,7 @@ def count_tokens(docs: DataFrame, model_path: str, common: int = 500_000) -> Dat
 
     vocabulary = texts.select("text").mapInArrow(totals, "pretoken string, n long").groupBy("pretoken").agg(F.sum("n").alias("n"))
     vocabulary = stored(vocabulary.mapInArrow(pieces, "pretoken string, n long, pieces long"), "vocabulary")
-    top = vocabulary.where("n > 1 and length(pretoken) <= 32").orderBy(F.desc("n"), "pretoken").limit(common)
+    top = most_frequent(vocabulary.where("n > 1 and length(pretoken) <= 32"), "n", common)
     known = top.select("pretoken", "pieces").toArrow()
     known = spark.sparkContext.broadcast(dict(zip(*(column.to_pylist() for column in known.columns))))
 

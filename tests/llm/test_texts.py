@@ -7,6 +7,7 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playpulse.llm.licenses import known_licenses, scan_licenses
 from playpulse.llm.merge_dropout import STEP, DropoutEncoder, encode_with_dropout, mixed
@@ -14,6 +15,7 @@ from playpulse.llm.packing import pack, plan_sequences, token_pieces
 from playpulse.llm.personal_data import find_personal_data, mask_personal_data, plain_spans
 from playpulse.llm.pieces import piece_model
 from playpulse.llm.quality import score_quality
+from playpulse.llm.samples import drawn_rows, most_frequent
 from playpulse.llm.skip_chain import candidate_tokens
 from playpulse.llm.token_counts import count_tokens
 from playpulse.llm.token_ids import byte_encoder
@@ -36,6 +38,18 @@ def test_token_counts_equal_the_library(spark, common):
     assert got == {i: (len((t or "").encode()), len(encode(t or ""))) for i, t in enumerate(ODD)}
 
 
+def test_samples_keep_their_bound(spark):
+    counts = spark.createDataFrame([(i, 1000 // (i + 1) + 1) for i in range(900)], "word long, n long")
+    for most in (0, 1, 50, 900):
+        kept = sorted(r.word for r in most_frequent(counts, "n", most).collect())
+        assert kept == list(range(len(kept))) and most / 2 <= len(kept) <= most
+    assert most_frequent(counts.limit(0), "n", 5).count() == 0
+    ids = spark.range(20_000)
+    drawn = [r.id for r in drawn_rows(ids, "id", 500).collect()]
+    assert drawn == [r.id for r in ids.orderBy(F.xxhash64("id")).limit(500).collect()]
+    assert drawn_rows(ids.limit(3), "id", 500).count() == 3 and drawn_rows(ids.limit(0), "id", 500).count() == 0
+
+
 def test_merge_dropout_decodes_and_varies(spark):
     rows = {seed: encode_with_dropout(frame(spark, ODD), PIECES, 0.3, seed).orderBy("doc_id").collect() for seed in (1, 2)}
     assert all(r.lossless for seed in rows for r in rows[seed])
