@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.columns import json_integer, json_string, present, total_money, with_json_doc
-from playpulse.session import materialize
+from playpulse.session import join_sorted, materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -120,9 +120,9 @@ def sessionize(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
     """
     named = materialize(per_minute(valid, "event_name"))
     minutes = active_minutes(named, gap_seconds)
-    names = named.select("user_id", "minute", "event_name").join(minutes.select("user_id", "minute", "session"), ["user_id", "minute"])
+    names = join_sorted(named.select("user_id", "minute", "event_name"), minutes.select("user_id", "minute", "session"), ["user_id", "minute"])
     counts = names.groupBy("user_id", "session").agg(F.count_distinct("event_name").alias("distinct_event_names"))
-    return session_spans(minutes).join(counts, ["user_id", "session"]).drop("session")
+    return join_sorted(session_spans(minutes), counts, ["user_id", "session"]).drop("session")
 
 
 def retention_cohorts(valid: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playpulse.functions.columns import json_string, with_json_doc
 from playpulse.operators.engagement import SESSION_GAP_SECONDS, active_minutes, per_minute, session_spans
 from playpulse.operators.revenue import tag_purchases
-from playpulse.session import materialize
+from playpulse.session import join_sorted, materialize
 
 CHUNK = "minute"
 
@@ -53,7 +53,7 @@ def revenue_by_last_ad(valid: DataFrame) -> DataFrame:
     chunks = moments.groupBy("user_id", "chunk").agg(F.max("ad").alias("last"))
     earlier = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = chunks.select("user_id", "chunk", F.max("last").over(earlier).alias("before"))
-    seen = moments.withColumn("seen", F.max("ad").over(inside)).where("purchases > 0").join(before, ["user_id", "chunk"])
+    seen = join_sorted(moments.withColumn("seen", F.max("ad").over(inside)).where("purchases > 0"), before, ["user_id", "chunk"])
     last = F.coalesce("seen", "before")
     return seen.groupBy(
         last.isNotNull().alias("after_ad"), last["ad_network"].alias("ad_network"), last["placement"].alias("placement")
@@ -81,7 +81,7 @@ def event_transitions(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     after = F.coalesce("next", "later")
     gap = F.unix_micros(after["event_timestamp"]) - F.unix_micros("event_timestamp")
     followed = F.when(gap <= gap_seconds * 1_000_000, after["event_name"])
-    counts = local.join(later, ["user_id", "chunk"]).groupBy("event_name", followed.alias("next_event_name")).agg(
+    counts = join_sorted(local, later, ["user_id", "chunk"]).groupBy("event_name", followed.alias("next_event_name")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("user_id").alias("players")
     )
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("event_name"))
@@ -112,6 +112,6 @@ def peak_concurrent_players(valid: DataFrame) -> DataFrame:
     chunks = instants.groupBy("day", "chunk").agg(F.sum(F.col("starts") - F.col("ends")).alias("balance"))
     earlier = Window.partitionBy("day").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = chunks.select("day", "chunk", F.coalesce(F.sum("balance").over(earlier), F.lit(0)).alias("before"))
-    online = local.join(before, ["day", "chunk"]).select("day", "at", (F.col("online") + F.col("before")).alias("players"))
+    online = join_sorted(local, before, ["day", "chunk"]).select("day", "at", (F.col("online") + F.col("before")).alias("players"))
     best = F.max_by("at", F.struct("players", -F.unix_micros("at")))
     return online.groupBy("day").agg(F.max("players").alias("peak_players"), best.alias("peak_at"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.columns import number, total_money
 from playpulse.schemas import MONEY
-from playpulse.session import materialize
+from playpulse.session import join_sorted, materialize
 
 # Purchases per (player, second) chunk bound the work of one ordering task; the
 # chunks of one player (at most the seconds of the time span) are ordered in one.
@@ -129,7 +129,7 @@ def running_revenue(purchases: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
         F.coalesce(F.sum("s").over(earlier), F.lit(0)).alias("s_before"),
     )
-    joined = local.join(offsets, ["user_id", "chunk"])
+    joined = join_sorted(local, offsets, ["user_id", "chunk"])
     return joined.select(
         "user_id",
         (F.col("pos") + F.col("n_before")).cast("long").alias("purchase_number"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playpulse.session import join_sorted
+
 PROFILE_COLUMNS = [
     "user_id",
     "username",
@@ -58,7 +60,7 @@ def profile_drift(valid: DataFrame, profiles: DataFrame) -> DataFrame:
     profile = profiles.select(
         "user_id", F.col("platform").alias("p_platform"), F.col("country").alias("p_country")
     )
-    joined = seen.join(profile, "user_id")
+    joined = join_sorted(seen, profile, "user_id")
     platform_off = ~F.col("platform").eqNullSafe(F.col("p_platform"))
     country_off = ~F.col("country").eqNullSafe(F.col("p_country"))
     per_player = joined.groupBy("user_id").agg(

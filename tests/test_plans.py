@@ -96,3 +96,11 @@ def test_each_job_parses_the_topic_at_most_once_and_runs_no_python(spark, sf_tin
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("from_json(") <= 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("name", [
+    "revenue_by_last_ad", "event_transitions", "peak_concurrent_players", "running_revenue_per_player",
+    "sessionize_by_inactivity", "profile_drift",
+])
+def test_sides_that_grow_with_the_events_are_never_broadcast(spark, sf_tiny, name):
+    assert "BroadcastExchange" not in _plan(getattr(analytics, name)(spark, sf_tiny))
