@@ -267,3 +267,15 @@ def test_late_rows_formula_equals_the_engine_count(spark):
     got = sorted((r.window_start.strftime("%H:%M"), r.dropped_rows) for r in formula.collect())
     assert got == [("00:10", 1), ("00:11", 1), ("00:12", 1)]
     assert engine == [0, 2, 0, 1]
+
+
+def test_streamed_metrics_files_follow_the_dates_not_the_tasks(spark):
+    import glob
+
+    root = tempfile.mkdtemp(prefix="run-")
+    # Made-up events in every minute of an hour on three days, and one that closes their windows.
+    events = [(f"2024-01-0{day} 00:{minute:02}:00", f"u{minute}", "s") for day in (1, 2, 3) for minute in range(60)]
+    topic(spark, [_event(*e) for e in [*events, ("2024-02-01 00:00:00", "u", "s")]]).write.parquet(f"{root}/landing")
+    table = _run_job(spark, "session_metrics", stream_messages(spark, f"{root}/landing"), root)
+    assert table.count() == 180
+    assert len(glob.glob(f"{root}/session_metrics/batch_id=*/window_date=*/*.parquet")) == 3
