@@ -1,6 +1,7 @@
 """Streaming laws: watermark behaviour, restarts, retries and split independence."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playpulse.operators import metrics, quality, revenue, tables
-from playpulse.sources.messages import decode_messages, land_for_replay, read_messages, stream_messages
+from playpulse.sources.messages import decode_messages, land_for_replay, messages_with_word, read_messages, stream_messages
 from playpulse.streaming import jobs
 from tests.compare import same, spark_rows
 from tests.messages import topic
@@ -20,8 +21,6 @@ def _event(ts, user, session):
         fields["user_id"] = user
     if session is not None:
         fields["session_id"] = session
-    import json
-
     return json.dumps(fields)
 
 
@@ -279,3 +278,21 @@ def test_streamed_metrics_files_follow_the_dates_not_the_tasks(spark):
     table = _run_job(spark, "session_metrics", stream_messages(spark, f"{root}/landing"), root)
     assert table.count() == 180
     assert len(glob.glob(f"{root}/session_metrics/batch_id=*/window_date=*/*.parquet")) == 3
+
+
+def test_purchases_are_found_however_their_name_is_spelled(spark):
+    # Made-up purchases: one with an escaped letter in its name, and an event of another name.
+    plain = json.dumps({
+        "event_timestamp": "2024-01-01 00:00:10", "user_id": "a", "platform": "web", "event_name": "purchase",
+        "event_params": '{"value": 2.5}',
+    })
+    escaped = plain.replace('"purchase"', '"\\u0070urchase"')
+    root = tempfile.mkdtemp(prefix="run-")
+    topic(spark, [plain, escaped, plain.replace("purchase", "refund")]).write.parquet(f"{root}/landing")
+    jobs.revenue_query(stream_messages(spark, f"{root}/landing"), root).awaitTermination()
+    assert [r.purchase_count for r in tables.table(spark, root, "player_revenue").read().collect()] == [2]
+
+
+def test_revenue_parses_only_messages_that_can_be_purchases(spark):
+    rows = messages_with_word(topic(spark, ['{"event_name": "level_start"}', '{"event_name": "purchase"}', None]), "purchase")
+    assert [r.value for r in rows.collect()] == ['{"event_name": "purchase"}']
