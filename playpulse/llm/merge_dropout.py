@@ -6,6 +6,7 @@ from array import array
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +49,10 @@ class DropoutEncoder:
         score = model.processor.get_score
         self.rank = {p: (-score(i), i) for i, p in enumerate(model.pieces) if model.is_text(i)}
         self.bytes = [model.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.surface = [
+        self.surface = np.array([
             bytes([int(p[3:5], 16)]) if model.processor.is_byte(i) else p.replace(SPACE, " ").encode() if model.is_text(i) else b""
             for i, p in enumerate(model.pieces)
-        ]
+        ], object)
         self.limit, self.spelled = int(rate * 2**64), set(self.bytes)
         self.known: dict[str, tuple[bytes, int]] = {}
         self.held = 0
@@ -65,18 +66,20 @@ class DropoutEncoder:
         number = {c: len(names) + ord(c) for c in inner} | {p: i for p, (_, i) in self.rank.items()}
         for c in inner:
             self.symbol[ord(c)] = number[c]
-        places = {p: n for n, p in enumerate(sorted(self.rank, key=self.rank.__getitem__))}
+        ordered = sorted(self.rank, key=self.rank.__getitem__)
+        places = {p: n for n, p in enumerate(ordered)}
         pairs = sorted(
-            (number[p[:cut]] * 2**32 + number[p[cut:]], places[p], number[p])
+            (number[p[:cut]] * 2**32 + number[p[cut:]], places[p])
             for p in self.rank for cut in range(1, len(p)) if p[:cut] in number and p[cut:] in number
         )
-        self.pairs, self.places, self.merged = (np.array(column, np.int64) for column in zip(*pairs))
+        self.pairs, self.places = (np.array(column, kind) for column, kind in zip(zip(*pairs), (np.int64, np.int32)))
+        self.merged = np.array([number[p] for p in ordered], np.int64)
 
     def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The place in the model's order of the merge of two symbols, ``NONE`` where they don't merge."""
         key = left * 2**32 + right
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == key, self.places[at], NONE)
+        return np.where(self.pairs[at] == key, self.places[at], np.int32(NONE))
 
     def segment(self, word: str, skips: Collection[int]) -> tuple[list[int], int]:
         """Ids of one pre-token, whose spaces are already space marks, and the number of merges that came up.
@@ -144,10 +147,17 @@ class DropoutEncoder:
         The library gives the ids.  Each merge makes one symbol of two, so their
         number follows from the pieces, unless some characters are spelled in bytes.
         """
+        words = list(words)
         self.held += sum(map(len, words))
-        for word, ids in zip(words, self.model.encode(list(words))):
-            spelled = word == SPACE or not self.spelled.isdisjoint(ids)
-            self.known[word] = self.whole(word) if spelled else (array("i", ids).tobytes(), len(word) - len(ids))
+        lists = self.model.encode(words)
+        sizes = list(map(len, lists))
+        flat, ends = array("i", chain.from_iterable(lists)).tobytes(), list(accumulate(sizes, initial=0))
+        self.known.update(
+            (word, (flat[4 * start : 4 * end], len(word) - size)) for word, size, start, end in zip(words, sizes, ends, ends[1:])
+        )
+        for word, ids in zip(words, lists):
+            if word == SPACE or not self.spelled.isdisjoint(ids):
+                self.known[word] = self.whole(word)
 
     def skips(self, bases: np.ndarray | int, steps: np.ndarray) -> np.ndarray:
         return mixed(bases + steps.astype(np.uint64) * STEP) < self.limit
@@ -167,7 +177,7 @@ class DropoutEncoder:
                 for i, ids in zip(some.tolist(), self.merge_all([words[i] for i in some], bases[some])):
                     parts[i] = ids
 
-    def merge_all(self, words: list[str], bases: np.ndarray) -> Iterator[bytes]:
+    def merge_all(self, words: list[str], bases: np.ndarray) -> list[bytes]:
         """Ids of short words: the next merge of every word is made or skipped in the same step."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         symbols = np.full((len(words), sizes.max() + 1), NONE, np.int64)
@@ -188,8 +198,7 @@ class DropoutEncoder:
             made = np.flatnonzero(~skipped)
             if len(made):
                 i = at[made]
-                left, right = symbols[made, i], symbols[made, i + 1]
-                new = self.merged[np.searchsorted(self.pairs, left * 2**32 + right)]
+                new = self.merged[least[made]]
                 moved = np.minimum(column + (column > i[:, None]), len(column) - 1)
                 row = np.take_along_axis(symbols[made], moved, 1)
                 row[:, -1], row[np.arange(len(made)), i] = NONE, new
@@ -201,11 +210,12 @@ class DropoutEncoder:
                 symbols[made], merges[made] = row, order
             step += 1
         filled = done != NONE
-        ends = np.cumsum(filled.sum(axis=1)).tolist()
-        flat, odd = done[filled].astype(np.int32), ((done >= len(self.surface)) & filled).any(axis=1)
-        whole = flat.tobytes()
-        for start, end, spell in zip([0, *ends], ends, odd.tolist()):
-            yield self.spell(flat[start:end].tolist()) if spell else whole[4 * start : 4 * end]
+        ends = (4 * np.cumsum(filled.sum(axis=1))).tolist()
+        whole, odd = done[filled].astype(np.int32).tobytes(), ((done >= len(self.surface)) & filled).any(axis=1)
+        found = [whole[start:end] for start, end in zip([0, *ends], ends)]
+        for i in np.flatnonzero(odd).tolist():
+            found[i] = self.spell(np.frombuffer(found[i], np.int32).tolist())
+        return found
 
     def spell(self, symbols: list[int]) -> bytes:
         """Ids of symbols, of which some are characters without a piece and are spelled in bytes."""
@@ -221,7 +231,7 @@ class DropoutEncoder:
 
     def decode(self, ids: bytes) -> str:
         """The text that ``ids`` were made from, whichever merges were skipped."""
-        return b"".join(map(self.surface.__getitem__, np.frombuffer(ids, np.int32).tolist()))[1:].decode()
+        return b"".join(self.surface[np.frombuffer(ids, np.int32)].tolist())[1:].decode()
 
 
 @lru_cache(maxsize=4)
