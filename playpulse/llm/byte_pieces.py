@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +22,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters of pre-tokens that a worker remembers with their ids.
 HELD = 8_000_000
 
+#: Pre-tokens, in whole texts, that are looked up together.
+TOGETHER = 50_000
+
 #: A private character, which is neither letter, digit nor space.
 NO_CLASS = "\ue000"
 
@@ -82,18 +85,34 @@ class BytePieces:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit numbers."""
-        words = self.pretokens(text)
-        found = list(map(self.known.get, words))
-        if None in found:
-            new = list({word for word, ids in zip(words, found) if ids is None})
+        return b"".join(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as 32-bit numbers.
+
+        Calling the model costs far more than a word does, so the new
+        pre-tokens of many texts go to it together.
+        """
+        group, size = [], 0
+        for words in map(self.pretokens, texts):
+            group.append(words)
+            size += len(words)
+            if size >= TOGETHER:
+                yield from self.look_up(group)
+                group, size = [], 0
+        yield from self.look_up(group)
+
+    def look_up(self, group: list[list[str]]) -> list[bytes]:
+        """The ids of each list of pre-tokens; those not seen yet are encoded first."""
+        new = list(set().union(*group).difference(self.known))
+        if new:
             for word, ids in zip(new, self.processor.encode([as_text(word.encode()) for word in new], num_threads=1)):
                 self.known[word] = array("i", ids).tobytes()
             self.held += sum(map(len, new))
-            found = map(self.known.__getitem__, words)
-        ids = b"".join(found)
+        found = [b"".join(map(self.known.__getitem__, words)) for words in group]
         if self.held > HELD:
             self.known, self.held = {}, 0
-        return ids
+        return found
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes.__getitem__, ids))
@@ -116,7 +135,7 @@ def encode_bytes(docs: DataFrame, path: str, split: str = SPLIT) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = byte_pieces(path, split)
         for batch in batches:
-            ids = [model.encode(text.as_py() or "") for text in batch.column(1)]
+            ids = list(model.encode_all(text.as_py() or "" for text in batch.column(1)))
             ends = np.cumsum([0, *(len(row) // 4 for row in ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
@@ -132,7 +151,11 @@ def decode_bytes(encoded: DataFrame, path: str, split: str = SPLIT) -> DataFrame
         model = byte_pieces(path, split)
         for batch in batches:
             at = batch.schema.get_field_index("ids")
-            decoded = [model.decode(ids.as_py()) if ids.is_valid else None for ids in batch.column(at)]
+            column = batch.column(at)
+            numbers, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+            present = column.is_valid().to_pylist()
+            rows = zip(present, ends, ends[1:])
+            decoded = [model.decode(numbers[start:end].tolist()) if there else None for there, start, end in rows]
             yield batch.set_column(at, "decoded", pa.array(decoded, pa.binary()))
 
     fields = [("decoded", "binary") if f.name == "ids" else (f.name, f.dataType.simpleString()) for f in encoded.schema]

@@ -43,6 +43,22 @@ def test_random_strings_equal_the_library(library):
         assert model.decode(ids) == text.encode()
 
 
+def test_new_words_of_many_texts_reach_the_model_in_one_call(library):
+    class Counted:
+        def __init__(self, processor):
+            self.processor, self.calls = processor, 0
+
+        def encode(self, *args, **options):
+            self.calls += 1
+            return self.processor.encode(*args, **options)
+
+    model = BytePieces(RANKS)
+    model.processor = counted = Counted(model.processor)
+    texts = [f"text number{i} has its own word{i * i}" for i in range(300)]
+    assert [[*memoryview(ids).cast("i")] for ids in model.encode_all(texts)] == library.encode_ordinary_batch(texts)
+    assert counted.calls == 1
+
+
 def test_digests_of_ids_and_bytes(spark, library, tmp_path):
     spark.createDataFrame([(7, "two words"), (8, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in byte_encodings(spark, str(tmp_path)).collect()}
@@ -51,6 +67,14 @@ def test_digests_of_ids_and_bytes(spark, library, tmp_path):
     assert rows[8][1:] == (0, *[hashlib.sha256(b"").hexdigest()] * 2)
 
 
+def test_rows_without_ids_decode_to_null(spark):
+    rows = [(1, [72, 105]), (2, None), (3, []), (4, [33])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1)
+    model = BytePieces(RANKS)
+    decoded = {r.doc_id: r.decoded for r in decode_bytes(encoded, RANKS).collect()}
+    assert decoded == {i: None if ids is None else model.decode(ids) for i, ids in rows}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert decode_bytes(encode_bytes(empty, RANKS), RANKS).collect() == []
