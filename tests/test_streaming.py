@@ -67,6 +67,32 @@ def test_watermark_script_with_restarts(spark):
             assert dropped == 1
 
 
+def test_stored_metrics_follow_the_script_with_restarts(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    seen = []
+    for step, arrivals in enumerate(STEPS):
+        topic(spark, [_event(*a) for a in arrivals], first_offset=10 * step).write.mode("append").parquet(f"{root}/landing")
+        jobs.metrics_query(stream_messages(spark, f"{root}/landing"), root).awaitTermination()
+        rows = tables.table(spark, root, "session_metrics").read().collect()
+        stored = sorted((r.window_start.strftime("%H:%M"), r.event_count, r.unique_users, r.unique_sessions) for r in rows)
+        assert [r for r in stored if r not in seen] == EXPECTED[step], f"step {step + 1}"
+        seen = stored
+
+
+def test_events_of_an_open_window_share_state_rows(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    # Made-up events: 500 players in one minute, and one event that closes it.
+    events = [("2024-01-01 00:00:30", f"u{i}", f"s{i // 2}") for i in range(500)]
+    values = [_event(*e) for e in [*events, ("2024-01-01 01:00:00", "u", "s")]]
+    topic(spark, values, first_offset=metrics.CHUNK - 100).coalesce(1).write.parquet(f"{root}/landing")
+    query = jobs.metrics_query(stream_messages(spark, f"{root}/landing"), root)
+    query.awaitTermination()
+    updated = sum(op["numRowsUpdated"] for progress in query.recentProgress for op in progress["stateOperators"])
+    assert updated == 3  # the minute lies in two chunks of offsets
+    [row] = tables.table(spark, root, "session_metrics").read().collect()
+    assert (row.event_count, row.unique_users, row.unique_sessions) == (500, 500, 250)
+
+
 @pytest.fixture(scope="module")
 def landed(spark, sf_small):
     """The 0.01-scale topic replayed as five broker-time slices."""
